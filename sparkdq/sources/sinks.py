@@ -93,3 +93,38 @@ def enforce_contract(df: DataFrame, schema: T.StructType) -> DataFrame:
     if problems:
         raise ContractError("; ".join(problems))
     return df.select(*[F.col(n) for n in declared])
+
+
+class VersionedTable:
+    """A table whose successive states are written to ``<root>/version=<n>`` folders.
+
+    A merge or history step computes the next state from the current one; writing it
+    to a new folder means no table is ever overwritten while it is being read.  The
+    current state is the folder with the greatest version, found by reading the
+    partition column of the root.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._version: int | None = None
+
+    def version(self) -> int:
+        if self._version is None:
+            if path_exists(self.spark, self.root):
+                latest = self.spark.read.parquet(self.root).agg(F.max("version")).first()[0]
+                self._version = int(latest or 0)
+            else:
+                self._version = 0
+        return self._version
+
+    def current(self) -> DataFrame | None:
+        v = self.version()
+        return self.spark.read.parquet(f"{self.root}/version={v}") if v else None
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it as stored."""
+        nxt = self.version() + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/version={nxt}")
+        self._version = nxt
+        return self.current()
