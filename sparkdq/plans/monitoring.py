@@ -147,3 +147,53 @@ def results_report(spark: SparkSession, base_dir: str, warehouse: str | None = N
     folder = _folder(spark, warehouse, "results_report")
     results = load_check_results(spark, base_dir, f"{folder}/check_results", as_of)
     return monitoring.results_report(results)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables (views named after them) that state what the
+# jobs above return; the tests compare each job with its statement.
+
+SOURCE_FRESHNESS_CHECK_SQL = """
+WITH m AS (
+  SELECT 'raw_reviews' AS unique_id, max(date) AS max_loaded_at, 3600 AS warn_s, 86400 AS error_s
+  FROM raw_reviews
+  UNION ALL SELECT 'shop_orders', max(loaded_at), 864000, 1728000 FROM shop_orders
+  UNION ALL SELECT 'shop_customers', max(loaded_at), 864000, 1728000 FROM shop_customers
+), a AS (
+  SELECT *, epoch_us(TIMESTAMP '2026-12-01 00:00:00' - max_loaded_at) / 1e6 AS age_seconds FROM m)
+SELECT unique_id, max_loaded_at, TIMESTAMP '2026-12-01 00:00:00' AS snapshotted_at, age_seconds,
+       CASE WHEN age_seconds IS NULL OR age_seconds > error_s THEN 'error'
+            WHEN age_seconds > warn_s THEN 'warn' ELSE 'pass' END AS status
+FROM a
+"""
+
+_VALID_DOCS_SQL = """
+  SELECT line, load_ts, CAST(line AS JSON) AS j FROM {table}
+  WHERE json_valid(line) AND ltrim(line) LIKE '{{%'"""
+
+FLATTEN_LATEST_RUN_RESULTS_SQL = f"""
+WITH docs AS ({_VALID_DOCS_SQL.format(table='run_results_raw')}),
+newest AS (
+  SELECT j FROM docs WHERE json_type(j, '$.results') = 'ARRAY'
+  ORDER BY load_ts DESC, line DESC LIMIT 1),
+r AS (SELECT unnest(from_json(j -> '$.results', '["JSON"]')) AS r FROM newest)
+SELECT r ->> 'unique_id', r ->> 'status', CAST(r ->> 'execution_time' AS DOUBLE),
+       CAST(replace(r -> '$.timing' -> 0 ->> 'started_at', 'Z', '') AS TIMESTAMP),
+       CAST(replace(r -> '$.timing' -> -1 ->> 'completed_at', 'Z', '') AS TIMESTAMP)
+FROM r WHERE starts_with(r ->> 'unique_id', 'test.')
+"""
+
+INGEST_FRESHNESS_RESULTS_SQL = f"""
+WITH docs AS ({_VALID_DOCS_SQL.format(table='freshness_raw')}),
+latest AS (
+  SELECT j FROM (SELECT j, row_number() OVER (PARTITION BY j ->> '$.metadata.invocation_id'
+                                               ORDER BY load_ts DESC, line DESC) AS rn FROM docs)
+  WHERE rn = 1),
+r AS (SELECT j ->> '$.metadata.invocation_id' AS execution_id,
+             unnest(from_json(j -> '$.results', '["JSON"]')) AS r FROM latest)
+SELECT execution_id, r ->> 'unique_id',
+       CAST(replace(r ->> 'max_loaded_at', 'Z', '') AS TIMESTAMP),
+       CAST(replace(r ->> 'snapshotted_at', 'Z', '') AS TIMESTAMP),
+       CAST(r ->> 'max_loaded_at_time_ago_in_s' AS DOUBLE), r ->> 'status'
+FROM r
+"""

@@ -128,3 +128,106 @@ def approximate_top_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequent values of order status, currency and customer country with
     approximate counts from per-partition frequent-item summaries."""
     return sketches.frequent_values(_tables(spark, base_dir), DISTRIBUTION_COLUMNS)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables (views named after them) that state what the
+# jobs above return; the tests compare each job with its statement.  They are spelled
+# out per column from the declared schemas below.
+
+_COLUMNS = {
+    "shop_orders": (("order_id", "num"), ("customer_id", "num"), ("order_date", "date"),
+                    ("status", "text"), ("amount", "num"), ("currency", "text"),
+                    ("loaded_at", "ts"), ("created_at", "ts")),
+    "shop_customers": (("customer_id", "num"), ("first_name", "text"), ("last_name", "text"),
+                       ("email", "text"), ("phone_number", "text"), ("birthday", "text"),
+                       ("address", "text"), ("country", "text"), ("created_at", "ts"),
+                       ("loaded_at", "ts")),
+}
+
+
+def _union(parts) -> str:
+    return "\nUNION ALL ".join(parts)
+
+
+COMPLETENESS_PROFILE_SQL = _union(
+    f"SELECT '{t}', '{c}', count(*) FILTER (WHERE {c} IS NULL), "
+    + (f"count(*) FILTER (WHERE {c} = ''), "
+       f"count(*) FILTER (WHERE {c} IN ('N/A', 'unknown', 'TBD', 'none', '-')) "
+       if k == "text" else "0, 0 ")
+    + f"FROM {t}"
+    for t, cols in _COLUMNS.items() for c, k in cols)
+
+UNIQUENESS_PROFILE_SQL = _union(
+    f"SELECT '{t}', '{c}', count(*), count(DISTINCT {c}), count({c}) - count(DISTINCT {c}) "
+    f"FROM {t}"
+    for t, cols in _COLUMNS.items() for c, k in cols)
+
+TABLE_OVERVIEW_HISTORY_SQL = _union(
+    f"SELECT '{t}', count(*), {len(cols)}, max(created_at), TIMESTAMP '2026-12-01 00:00:00' "
+    f"FROM {t}"
+    for t, cols in _COLUMNS.items())
+
+VALUE_DISTRIBUTION_SQL = _union(
+    f"SELECT '{t}', '{c}', {c}, count(*), round(100.0 * count(*) / "
+    f"(SELECT count(*) FROM {t}), 2), TIMESTAMP '2026-12-01 00:00:00' FROM {t} GROUP BY {c}"
+    for t, cols in DISTRIBUTION_COLUMNS.items() for c in cols)
+
+PATTERN_ANALYSIS_SQL = """
+SELECT 'shop_orders', 'orphan_records', count(*) FROM shop_orders o
+ WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+UNION ALL SELECT 'shop_orders', 'date_inconsistency',
+ count(*) FILTER (WHERE order_date > CAST(created_at AS DATE)) FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'amount_outliers', count(*) FILTER (WHERE amount <= 0) FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'potential_duplicates', count(*) - (SELECT count(*) FROM (
+   SELECT DISTINCT customer_id, order_date, amount FROM shop_orders
+   WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND amount IS NOT NULL)) FROM shop_orders
+UNION ALL SELECT 'shop_customers', 'empty_strings',
+ count(*) FILTER (WHERE trim(first_name) = '' OR trim(last_name) = '') FROM shop_customers
+UNION ALL SELECT 'shop_customers', 'invalid_email',
+ count(*) FILTER (WHERE email IS NOT NULL AND email NOT LIKE '%@%.%') FROM shop_customers
+"""
+
+
+def _validity_sql(t: str, c: str, kind: str) -> str:
+    zero = "0"
+    num = kind == "num"
+    dated = kind in ("date", "ts")
+    text = kind == "text"
+    low = c.lower()
+    is_id = len(low) >= 3 and low.endswith("id")
+    fin = any(w in low for w in ("amount", "price", "cost", "total"))
+    pct = any(w in low for w in ("percent", "rate", "pct"))
+    qty = "quantity" in low
+    day = f"CAST({c} AS DATE)"
+    cols = [
+        f"count(*) FILTER (WHERE {c} < 0)" if num else zero,
+        f"count(*) FILTER (WHERE {c} = 0)" if num else zero,
+        f"count(*) FILTER (WHERE {c} > 1000000)" if num else zero,
+        (f"count(*) FILTER (WHERE {c} > TIMESTAMP '2026-12-01 00:00:00')" if kind == "ts" else
+         f"count(*) FILTER (WHERE {c} > DATE '2026-12-01')") if dated else zero,
+        f"count(*) FILTER (WHERE {day} < DATE '1900-01-01')" if dated else zero,
+        f"count(*) FILTER (WHERE dayofweek({c}) IN (0, 6))" if dated else zero,
+        f"count(*) FILTER (WHERE {c} <= 0)" if num and is_id else zero,
+        f"count(*) FILTER (WHERE {c} < 0)" if num and fin else zero,
+        f"count(*) FILTER (WHERE {c} < 0 OR {c} > 100)" if num and pct else zero,
+        f"count(*) FILTER (WHERE {c} <= 0)" if num and qty else zero,
+        f"min(length({c}))" if text else zero,
+        f"max(length({c}))" if text else zero,
+        f"CAST(round(avg(length({c}))) AS BIGINT)" if text else zero,
+        f"CAST(round(stddev_samp(length({c}))) AS BIGINT)" if text else zero,
+        f"count(*) FILTER (WHERE regexp_full_match({c}, '[0-9]+'))" if text else zero,
+        (f"count(*) FILTER (WHERE regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+         f"AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL "
+         f"OR regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+         f"AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL "
+         f"OR regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+         f"AND try_strptime({c}, '%m/%d/%Y') IS NOT NULL "
+         f"OR regexp_full_match({c}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}}') "
+         f"AND try_strptime({c}, '%d-%b-%Y') IS NOT NULL)") if text else zero,
+    ]
+    return f"SELECT '{t}', '{c}', " + ", ".join(cols) + f" FROM {t}"
+
+
+VALIDITY_PROFILE_SQL = _union(_validity_sql(t, c, k)
+                              for t, cols in _COLUMNS.items() for c, k in cols)

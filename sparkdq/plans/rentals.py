@@ -226,3 +226,75 @@ def max_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Warning row when the highest cleansed price exceeds 5000."""
     return checks.check_max_between(joined_listings(spark, base_dir), "price", None, 5000,
                                     "max_price").withColumn("severity", F.lit("warn"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables (views named after them) that state what the
+# jobs above return; the tests compare each job with its statement.
+
+CLEANSED_LISTINGS_SQL = r"""
+SELECT id AS listing_id, name AS listing_name, room_type,
+       CASE WHEN minimum_nights = 0 THEN 1 ELSE minimum_nights END AS minimum_nights, host_id,
+       CASE WHEN regexp_full_match(trim(replace(price, '$', '')), '-?[0-9]+(\.[0-9]{0,2})?')
+            THEN TRY_CAST(trim(replace(price, '$', '')) AS DECIMAL(10, 2)) END AS price,
+       created_at, updated_at
+FROM raw_listings
+"""
+
+HOST_DIMENSION_SQL = """
+SELECT id AS host_id, name AS host_name, is_superhost, created_at, updated_at FROM raw_hosts
+"""
+
+LISTINGS_WITH_HOSTS_SQL = f"""
+SELECT l.listing_id, l.listing_name, l.room_type, l.minimum_nights, l.price, l.host_id,
+       h.name AS host_name, h.is_superhost AS host_is_superhost, l.created_at,
+       CASE WHEN l.updated_at IS NOT NULL AND h.updated_at IS NOT NULL
+            THEN greatest(l.updated_at, h.updated_at) END AS updated_at
+FROM ({CLEANSED_LISTINGS_SQL}) l LEFT JOIN raw_hosts h ON l.host_id = h.id
+"""
+
+FULL_MOON_SENTIMENT_COUNTS_SQL = """
+SELECT is_full_moon, sentiment AS review_sentiment, count(*) AS reviews FROM (
+  SELECT sentiment,
+         CASE WHEN CAST(date AS DATE) IN (SELECT full_moon_date + 1 FROM full_moons)
+              THEN 'full moon' ELSE 'not full moon' END AS is_full_moon
+  FROM raw_reviews WHERE comments IS NOT NULL)
+GROUP BY is_full_moon, sentiment
+"""
+
+REVIEWS_BEFORE_LISTING_CHECK_SQL = """
+SELECT r.listing_id FROM raw_reviews r JOIN raw_listings l ON r.listing_id = l.id
+WHERE r.comments IS NOT NULL AND r.date < l.created_at
+"""
+
+MINIMUM_NIGHTS_CHECK_SQL = f"""
+SELECT listing_id, minimum_nights FROM ({CLEANSED_LISTINGS_SQL}) WHERE minimum_nights < 1
+"""
+
+MINIMUM_LISTING_COUNT_CHECK_SQL = """
+SELECT cnt, 'error' AS severity FROM (SELECT count(*) AS cnt FROM raw_listings) WHERE cnt < 1000
+"""
+
+ROOM_TYPE_DISTINCT_COUNT_SQL = """
+SELECT distinct_count FROM (SELECT count(DISTINCT room_type) AS distinct_count FROM raw_listings)
+WHERE distinct_count <> 4
+"""
+
+JOIN_ROW_COUNT_CHECK_SQL = """
+SELECT joined_count, listing_count FROM (
+  SELECT (SELECT count(*) FROM raw_listings l LEFT JOIN raw_hosts h ON l.host_id = h.id)
+           AS joined_count,
+         (SELECT count(*) FROM raw_listings) AS listing_count)
+WHERE joined_count <> listing_count
+"""
+
+PRICE_QUANTILE_CHECK_SQL = f"""
+SELECT q FROM (SELECT quantile_cont(price::DOUBLE, 0.99) AS q FROM ({CLEANSED_LISTINGS_SQL})
+               WHERE price IS NOT NULL)
+WHERE q < 50 OR q > 500
+"""
+
+MAX_PRICE_CHECK_SQL = f"""
+SELECT m, 'warn' AS severity FROM (SELECT max(price) AS m FROM ({CLEANSED_LISTINGS_SQL}))
+WHERE m > 5000
+"""

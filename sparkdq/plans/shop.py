@@ -253,3 +253,236 @@ def rows_at_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A small lookup table, marked for broadcast after its row count is checked."""
     return bounded_broadcast(read_table(spark, base_dir, name))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables (views named after them) that state what the
+# jobs above return; the tests compare each job with its statement.
+
+NOT_NULL_CHECKS_SQL = """
+SELECT table_name, column_name, failures,
+       CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status FROM (
+  SELECT 'shop_orders' AS table_name, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'status', count(*) FILTER (WHERE status IS NULL) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'amount', count(*) FILTER (WHERE amount IS NULL) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'loaded_at', count(*) FILTER (WHERE loaded_at IS NULL) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM shop_orders
+  UNION ALL SELECT 'shop_customers', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'email', count(*) FILTER (WHERE email IS NULL) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'birthday', count(*) FILTER (WHERE birthday IS NULL) FROM shop_customers
+  UNION ALL SELECT 'raw_listings', 'id', count(*) FILTER (WHERE id IS NULL) FROM raw_listings
+  UNION ALL SELECT 'raw_listings', 'host_id', count(*) FILTER (WHERE host_id IS NULL) FROM raw_listings
+  UNION ALL SELECT 'raw_hosts', 'id', count(*) FILTER (WHERE id IS NULL) FROM raw_hosts
+  UNION ALL SELECT 'raw_hosts', 'name', count(*) FILTER (WHERE name IS NULL) FROM raw_hosts
+  UNION ALL SELECT 'raw_reviews', 'listing_id', count(*) FILTER (WHERE listing_id IS NULL) FROM raw_reviews
+)
+"""
+
+UNIQUE_VALUE_CHECKS_SQL = """
+SELECT 'shop_orders', 'order_id', CAST(order_id AS VARCHAR), count(*) FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+UNION ALL SELECT 'shop_customers', 'customer_id', CAST(customer_id AS VARCHAR), count(*) FROM shop_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL SELECT 'shop_customers', 'email', email, count(*) FROM shop_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+UNION ALL SELECT 'raw_listings', 'id', CAST(id AS VARCHAR), count(*) FROM raw_listings WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'raw_hosts', 'id', CAST(id AS VARCHAR), count(*) FROM raw_hosts WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+ACCEPTED_VALUES_CHECKS_SQL = """
+SELECT 'raw_listings', 'room_type', room_type, count(*) FROM raw_listings
+ WHERE room_type NOT IN ('Entire home/apt', 'Private room', 'Shared room', 'Hotel room') GROUP BY room_type
+UNION ALL SELECT 'raw_hosts', 'is_superhost', is_superhost, count(*) FROM raw_hosts
+ WHERE is_superhost NOT IN ('t', 'f') GROUP BY is_superhost
+UNION ALL SELECT 'raw_reviews', 'sentiment', sentiment, count(*) FROM raw_reviews
+ WHERE sentiment NOT IN ('positive', 'neutral', 'negative') GROUP BY sentiment
+UNION ALL SELECT 'shop_orders', 'status', status, count(*) FROM shop_orders
+ WHERE status NOT IN ('PLACED', 'SHIPPED', 'CANCELLED', 'DELIVERED', 'REFUNDED') GROUP BY status
+UNION ALL SELECT 'shop_orders', 'currency', currency, count(*) FROM shop_orders
+ WHERE currency NOT IN ('SEK', 'CAD', 'AUD', 'GBP', 'JPY', 'CHF', 'NOK', 'DKK', 'USD', 'EUR', 'NZD')
+ GROUP BY currency
+"""
+
+RELATIONSHIP_CHECKS_SQL = """
+SELECT 'raw_listings', 'host_id', host_id FROM raw_listings l
+ WHERE host_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_hosts h WHERE h.id = l.host_id)
+UNION ALL SELECT 'raw_reviews', 'listing_id', listing_id FROM raw_reviews r
+ WHERE listing_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_listings l WHERE l.id = r.listing_id)
+UNION ALL SELECT 'shop_orders', 'customer_id', customer_id FROM shop_orders o
+ WHERE customer_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+"""
+
+RANGE_CHECKS_SQL = """
+WITH b AS (
+  SELECT CASE WHEN regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(birthday, '%Y-%m-%d')::DATE END AS d FROM shop_customers
+), counts AS (
+  SELECT 'shop_orders' AS table_name, 'order_date' AS column_name,
+         count(*) FILTER (WHERE order_date > DATE '2026-12-01') AS failures FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'amount', count(*) FILTER (WHERE amount < 0.01) FROM shop_orders
+  UNION ALL SELECT 'shop_customers', 'created_at',
+         count(*) FILTER (WHERE created_at > TIMESTAMP '2026-12-01 00:00:00') FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'birthday',
+         count(*) FILTER (WHERE d < DATE '1910-01-01' OR d > DATE '2008-12-01') FROM b
+)
+SELECT table_name, column_name, failures, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END
+FROM counts
+"""
+
+REGEX_FORMAT_CHECKS_SQL = """
+SELECT 'raw_listings', 'price', count(*) FILTER (WHERE price IS NOT NULL
+       AND NOT regexp_full_match(price, '\\$[0-9][0-9.]+')) FROM raw_listings
+UNION ALL SELECT 'shop_customers', 'email', count(*) FILTER (WHERE email IS NOT NULL
+       AND NOT regexp_full_match(email, '.+@.+[.].+')) FROM shop_customers
+UNION ALL SELECT 'shop_customers', 'birthday', count(*) FILTER (WHERE birthday IS NOT NULL
+       AND NOT regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) FROM shop_customers
+"""
+
+PHONE_FORMAT_CHECK_SQL = """
+SELECT customer_id, phone_number FROM shop_customers
+WHERE phone_number IS NOT NULL AND NOT regexp_full_match(phone_number, '[+][0-9]{5,15}')
+"""
+
+PLACED_ORDER_TIMELINESS_SQL = """
+SELECT order_id, status, order_date FROM shop_orders
+WHERE status = 'PLACED' AND order_date < DATE '2026-11-24'
+"""
+
+EMPTY_EMAIL_CHECK_SQL = """
+SELECT customer_id, email FROM shop_customers WHERE trim(email) = ''
+"""
+
+BIRTHDAY_PLACEHOLDER_CHECK_SQL = """
+SELECT failures, total_rows, failures / total_rows AS failure_fraction,
+       CASE WHEN failures / total_rows > 0.05 THEN 'fail'
+            WHEN failures / total_rows > 0.02 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT count(*) FILTER (WHERE birthday IN ('', 'N/A', 'n/a', 'NA', 'null', 'NULL', 'None',
+                                                  'unknown', 'Unknown', '0000-00-00')) AS failures,
+             count(*) AS total_rows FROM shop_customers)
+"""
+
+CURRENCY_PLACEHOLDER_CHECK_SQL = """
+SELECT order_id, currency FROM shop_orders
+WHERE lower(trim(currency)) IN ('n/a', 'unknown', 'tbd', 'none', 'null', 'na', 'not available',
+                                '-', '–', '—', '.', '...', 'empty', 'pending', 'xxx')
+"""
+
+REPEATED_DIGIT_PHONE_CHECK_SQL = """
+SELECT raw_phone, digits FROM (
+  SELECT phone_number AS raw_phone, regexp_replace(phone_number, '[^0-9]', '', 'g') AS digits
+  FROM shop_customers WHERE phone_number IS NOT NULL)
+WHERE length(digits) >= 5 AND digits = repeat(substr(digits, 1, 1), length(digits))
+"""
+
+SEED_LOOKUP_LOAD_SQL = """
+SELECT alpha_2 AS country_code, phone_prefix, numeric_code FROM country_codes
+"""
+
+PHONE_COUNTRY_PREFIX_CHECK_SQL = """
+SELECT c.phone_number, c.country, p.phone_prefix AS expected_prefix
+FROM shop_customers c JOIN country_codes p ON c.country = p.alpha_2
+WHERE c.phone_number IS NOT NULL AND p.phone_prefix IS NOT NULL
+  AND NOT starts_with(c.phone_number, p.phone_prefix)
+"""
+
+AMOUNT_OUTLIERS_BY_CURRENCY_SQL = """
+WITH f AS (
+  SELECT currency, quantile_cont(amount::DOUBLE, 0.25) AS q1,
+         quantile_cont(amount::DOUBLE, 0.75) AS q3
+  FROM shop_orders WHERE amount IS NOT NULL GROUP BY currency HAVING count(*) >= 2
+), b AS (
+  SELECT currency, round(q1 - 1.5 * (q3 - q1), 6) AS lo, round(q3 + 1.5 * (q3 - q1), 6) AS hi
+  FROM f)
+SELECT o.currency, o.amount FROM shop_orders o JOIN b ON o.currency = b.currency
+WHERE o.amount IS NOT NULL AND (o.amount::DOUBLE < b.lo OR o.amount::DOUBLE > b.hi)
+"""
+
+CATEGORY_AMOUNT_OUTLIERS_SQL = """
+WITH pos AS (SELECT * FROM category_orders WHERE order_amount > 0),
+f AS (
+  SELECT category, quantile_cont(order_amount::DOUBLE, 0.25) AS q1,
+         quantile_cont(order_amount::DOUBLE, 0.75) AS q3
+  FROM pos GROUP BY category HAVING count(*) >= 100
+), b AS (
+  SELECT category, round(q1 - 3 * (q3 - q1), 6) AS lo, round(q3 + 3 * (q3 - q1), 6) AS hi FROM f)
+SELECT p.category, p.order_amount, b.lo, b.hi FROM pos p JOIN b ON p.category = b.category
+WHERE p.order_amount::DOUBLE < b.lo OR p.order_amount::DOUBLE > b.hi
+"""
+
+ORDER_AMOUNT_OUTLIERS_SQL = """
+WITH f AS (
+  SELECT quantile_cont(order_amount::DOUBLE, 0.25) AS q1,
+         quantile_cont(order_amount::DOUBLE, 0.75) AS q3
+  FROM category_orders WHERE order_amount IS NOT NULL
+), b AS (SELECT round(q1 - 1.5 * (q3 - q1), 6) AS lo, round(q3 + 1.5 * (q3 - q1), 6) AS hi FROM f)
+SELECT o.order_id, o.order_amount, b.lo, b.hi FROM category_orders o, b
+WHERE o.order_amount::DOUBLE < b.lo OR o.order_amount::DOUBLE > b.hi
+"""
+
+DAILY_REVENUE_ANOMALIES_SQL = """
+WITH d AS (
+  SELECT order_date, count(*) AS order_count, sum(order_amount) AS daily_revenue,
+         avg(order_amount::DOUBLE) AS average_daily_order,
+         count(*) FILTER (WHERE order_amount < 0) AS negative_order_count
+  FROM category_orders GROUP BY order_date
+), f AS (
+  SELECT quantile_cont(daily_revenue::DOUBLE, 0.25) AS q1,
+         quantile_cont(daily_revenue::DOUBLE, 0.75) AS q3 FROM d
+), b AS (SELECT round(q1 - 1.5 * (q3 - q1), 6) AS lo, round(q3 + 1.5 * (q3 - q1), 6) AS hi FROM f)
+SELECT d.order_date, d.order_count, d.daily_revenue, d.average_daily_order,
+       d.negative_order_count, b.lo AS lower_fence, b.hi AS upper_fence,
+       CASE WHEN d.daily_revenue::DOUBLE < b.lo THEN 'LOW_ANOMALY'
+            WHEN d.daily_revenue::DOUBLE > b.hi THEN 'HIGH_ANOMALY' ELSE '-' END AS status
+FROM d, b
+"""
+
+DAILY_REVENUE_CHECK_SQL = f"""
+SELECT * FROM ({DAILY_REVENUE_ANOMALIES_SQL}) WHERE status IN ('LOW_ANOMALY', 'HIGH_ANOMALY')
+"""
+
+DUPLICATE_ORDERS_CHECK_SQL = """
+SELECT customer_id, order_date, amount, status, currency, count(*) AS duplicate_count
+FROM shop_orders GROUP BY customer_id, order_date, amount, status, currency HAVING count(*) >= 2
+"""
+
+CUSTOMER_CREATED_BEFORE_FIRST_ORDER_SQL = """
+WITH f AS (SELECT customer_id, min(created_at) AS first_order_at FROM shop_orders
+           WHERE customer_id IS NOT NULL GROUP BY customer_id),
+c AS (SELECT DISTINCT customer_id, created_at FROM shop_customers)
+SELECT c.customer_id, c.created_at, f.first_order_at FROM c JOIN f USING (customer_id)
+WHERE c.created_at > f.first_order_at
+"""
+
+CURRENCY_COUNTRY_CHECK_SQL = """
+SELECT o.order_id, o.currency, c.country, o.customer_id
+FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE NOT ((c.country = 'US' AND o.currency = 'USD') OR (c.country = 'GB' AND o.currency = 'GBP')
+           OR (o.currency = 'EUR' AND c.country IN ('FR', 'ES', 'IT', 'NL', 'BE', 'AT', 'DE')))
+"""
+
+KEEP_POSITIVE_AMOUNTS_SQL = "SELECT * FROM shop_orders WHERE amount > 0"
+
+DROP_EMPTY_STRING_ROWS_SQL = """
+SELECT * FROM shop_customers
+WHERE first_name <> '' AND last_name <> '' AND email <> '' AND phone_number <> ''
+  AND birthday <> '' AND address <> '' AND country <> ''
+"""
+
+ROWS_AT_LATEST_LOAD_SQL = """
+SELECT amount, order_id, status FROM shop_orders
+WHERE loaded_at = (SELECT max(loaded_at) FROM shop_orders)
+"""
+
+BIRTHDAY_BEFORE_CREATION_CHECK_SQL = """
+WITH p AS (
+  SELECT customer_id, birthday, created_at, coalesce(
+    CASE WHEN regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(birthday, '%Y-%m-%d') END,
+    CASE WHEN regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN date_trunc('day', try_strptime(birthday, '%Y-%m-%d %H:%M:%S')) END,
+    CASE WHEN regexp_full_match(birthday, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN try_strptime(birthday, '%m/%d/%Y') END,
+    CASE WHEN regexp_full_match(birthday, '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}')
+         THEN try_strptime(birthday, '%d-%b-%Y') END) AS d
+  FROM shop_customers)
+SELECT customer_id, birthday, created_at FROM p WHERE d >= created_at
+"""
