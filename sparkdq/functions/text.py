@@ -30,6 +30,15 @@ BIRTHDAY_PLACEHOLDERS = ("", "N/A", "n/a", "NA", "null", "NULL", "None", "unknow
 # Date formats tried, in this order, when text is read as a date.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy", "dd-MMM-yyyy")
 
+# The shape of text each date format can parse.  Checking it first keeps the date parser
+# (which throws internally on a mismatch) away from the many values that cannot match.
+DATE_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+    "dd-MMM-yyyy": r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z",
+}
+
 # City abbreviations expanded when a city is read from an address (exact, case-sensitive).
 CITY_ALIASES = {"NYC": "New York", "LA": "Los Angeles"}
 
@@ -44,7 +53,9 @@ def parse_date_lenient(c: str | Column, formats: Iterable[str] = DATE_FORMATS) -
     Bare digits (``'19900101'``) and impossible dates (``'1990-02-30'``) give NULL.
     """
     text = col_of(c)
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    return F.coalesce(*[
+        F.when(text.rlike(DATE_SHAPES[fmt]), F.try_to_date(text, fmt)) if fmt in DATE_SHAPES
+        else F.try_to_date(text, fmt) for fmt in formats])
 
 
 def is_iso_date_text(c: str | Column) -> Column:

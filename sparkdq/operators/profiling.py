@@ -90,18 +90,33 @@ def profile_completeness(tables: Tables) -> DataFrame:
 
 # --------------------------------------------------------------------- uniqueness
 
-def profile_uniqueness(tables: Tables, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def _sketchable(c: Column, dt: T.DataType) -> Column:
+    """A column type the HLL sketch accepts (integers and text); others as exact text."""
+    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType)):
+        return c
+    if isinstance(dt, (T.ByteType, T.ShortType)):
+        return c.cast("int")
+    return c.cast("string")
+
+
+def profile_uniqueness(tables: Tables, approximate: bool = False,
+                       lg_config_k: int = 14) -> DataFrame:
     """Per column: ``total_records``, ``unique_records`` (distinct non-NULL values) and
     ``duplicates`` (non-NULL values minus distinct ones).
 
-    Exact distinct counts share one scan (Spark expands each row once per column); with
-    ``approximate=True`` HyperLogLog++ sketches replace them and nothing is expanded.
+    Exact distinct counts share one scan (Spark expands each row once per column).  With
+    ``approximate=True`` a DataSketches HLL sketch per column replaces them: nothing is
+    expanded, the sketch is an object buffer of ``2**lg_config_k`` registers, and the
+    relative standard error is about ``1.04 / sqrt(2**lg_config_k)`` (0.8 % at 14); small
+    cardinalities are counted exactly.
     """
     def build(name: str, df: DataFrame) -> DataFrame:
         aggs, entries = [F.count(F.lit(1)).alias("_total")], []
         for i, f in enumerate(df.schema.fields):
             c = F.col(f.name)
-            distinct = F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
+            distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c, f.dataType),
+                                                               lg_config_k))
+                        if approximate else F.count_distinct(c))
             aggs += [F.count(c).alias(f"nn{i}"), distinct.alias(f"d{i}")]
             nn = F.col(f"nn{i}")
             uniq = F.least(F.col(f"d{i}"), nn) if approximate else F.col(f"d{i}")

@@ -114,8 +114,8 @@ def profiling_run(spark: SparkSession, base_dir: str, warehouse: str | None = No
 # ----------------------------------------------------------- approximate profiles
 
 def approximate_uniqueness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct values per column estimated with HyperLogLog++ (no row expansion)."""
-    return profiling.profile_uniqueness(_tables(spark, base_dir), approximate=True, rsd=0.01)
+    """Distinct values per column estimated with HLL sketches (no row expansion)."""
+    return profiling.profile_uniqueness(_tables(spark, base_dir), approximate=True)
 
 
 def approximate_amount_fences(spark: SparkSession, base_dir: str) -> DataFrame:
