@@ -91,12 +91,13 @@ def profile_completeness(tables: Tables) -> DataFrame:
 # --------------------------------------------------------------------- uniqueness
 
 def _sketchable(c: Column, dt: T.DataType) -> Column:
-    """A column type the HLL sketch accepts (integers and text); others as exact text."""
-    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType)):
+    """A column type the HLL sketch accepts: integers as they are, anything else as text
+    behind a fixed prefix (the sketch ignores empty text, which is a real value here)."""
+    if isinstance(dt, (T.IntegerType, T.LongType)):
         return c
     if isinstance(dt, (T.ByteType, T.ShortType)):
         return c.cast("int")
-    return c.cast("string")
+    return F.concat(F.lit("v:"), c.cast("string"))
 
 
 def profile_uniqueness(tables: Tables, approximate: bool = False,
