@@ -112,7 +112,10 @@ WITH {_COUNTRY_ALIASES_SQL},
 place_lookup AS (
   SELECT place, country, nom_city, country_code FROM (
     SELECT place, country, coalesce(city, town, village, 'N/A') AS nom_city, country_code,
-           row_number() OVER (PARTITION BY place ORDER BY priority, country_code) AS rn
+           row_number() OVER (PARTITION BY place ORDER BY priority, country_code,
+             CASE WHEN city IS NOT NULL THEN 0 WHEN town IS NOT NULL THEN 1
+                  WHEN village IS NOT NULL THEN 2 ELSE 3 END,
+             coalesce(city, town, village, 'N/A'), country) AS rn
     FROM places) WHERE rn = 1
 ), cust AS (
   SELECT customer_id, country AS customer_country, address AS customer_address,
