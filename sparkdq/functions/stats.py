@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fences are rounded before comparing so that a value lying on a fence passes
@@ -58,6 +58,16 @@ def quartile_fences(df: DataFrame, value_col: str, group_cols: Sequence[str] = (
                         lower.alias("lower_fence"), upper.alias("upper_fence"))
 
 
+def fence_values(fences: DataFrame) -> tuple[Column, Column]:
+    """The lower and upper fence of a one-row fence table as Columns.
+
+    Both come from one scalar subquery returning a struct, so the fences are computed
+    once and no join (or cross join) with the one-row table is needed.
+    """
+    both = fences.select(F.struct("lower_fence", "upper_fence")).scalar()
+    return both.getField("lower_fence"), both.getField("upper_fence")
+
+
 def outside_fences(value: str, lower: str = "lower_fence", upper: str = "upper_fence"):
     """Strictly below the lower or above the upper fence."""
     v = F.col(value).cast("double")

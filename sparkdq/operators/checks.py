@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkdq.functions.stats import (bounded_broadcast, outside_fences, quartile_fences)
+from sparkdq.functions.stats import (bounded_broadcast, fence_values, outside_fences,
+                                     quartile_fences)
 from sparkdq.functions.text import (PLACEHOLDERS, digits_only, is_one_repeated_digit,
                                     is_placeholder, parse_date_lenient)
 
@@ -270,8 +271,7 @@ def check_iqr_outliers(df: DataFrame, col: str, group_by: Sequence[str] = (),
     fences = quartile_fences(base, col, group_by, multiplier, min_n)
     lo_name, hi_name = bound_names
     if not group_by:
-        lo = fences.select("lower_fence").scalar()
-        hi = fences.select("upper_fence").scalar()
+        lo, hi = fence_values(fences)
         rows = base.select(F.col(col).alias("value"), lo.alias(lo_name), hi.alias(hi_name))
     else:
         rows = base.join(fences.select(*group_by, F.col("lower_fence").alias(lo_name),

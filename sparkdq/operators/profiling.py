@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkdq.functions.stats import quartile_fences
+from sparkdq.functions.stats import fence_values, quartile_fences
 from sparkdq.functions.text import (COMPLETENESS_PLACEHOLDERS, PLACEHOLDERS, name_like,
                                     parse_date_lenient)
 from sparkdq.operators.checks import type_family
@@ -373,9 +373,7 @@ def daily_revenue_anomalies(df: DataFrame, date_col: str = "order_date",
         F.sum(amt).cast("decimal(28,2)").alias("daily_revenue"),
         F.avg(amt.cast("double")).alias("average_daily_order"),
         F.count_if(amt < 0).alias("negative_order_count"))
-    fences = quartile_fences(daily, "daily_revenue", (), multiplier)
-    lo = fences.select("lower_fence").scalar()
-    hi = fences.select("upper_fence").scalar()
+    lo, hi = fence_values(quartile_fences(daily, "daily_revenue", (), multiplier))
     rev = F.col("daily_revenue").cast("double")
     return daily.select(
         date_col, "order_count", "daily_revenue", "average_daily_order",

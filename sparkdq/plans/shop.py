@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdq.functions.stats import bounded_broadcast, quartile_fences
+from sparkdq.functions.stats import bounded_broadcast, fence_values, quartile_fences
 from sparkdq.functions.text import (CURRENCY_EXTRA_PLACEHOLDERS, is_iso_date_text,
                                     is_placeholder)
 from sparkdq.operators import checks, modeling, profiling
@@ -194,9 +194,7 @@ def order_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order amounts outside the global 1.5 IQR fences, with the fences (warning)."""
     orders = read_table(spark, base_dir, "category_orders")
     base = orders.filter(F.col("order_amount").isNotNull())
-    fences = quartile_fences(base, "order_amount", (), 1.5)
-    lo = fences.select("lower_fence").scalar()
-    hi = fences.select("upper_fence").scalar()
+    lo, hi = fence_values(quartile_fences(base, "order_amount", (), 1.5))
     v = F.col("order_amount").cast("double")
     return base.filter((v < lo) | (v > hi)).select(
         "order_id", "order_amount", lo.alias("lower_fence"), hi.alias("upper_fence"))
