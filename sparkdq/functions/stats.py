@@ -74,12 +74,18 @@ def outside_fences(value: str, lower: str = "lower_fence", upper: str = "upper_f
     return (v < F.col(lower)) | (v > F.col(upper))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS,
+                      bound_by: DataFrame | None = None, rows_per_input: int = 1) -> DataFrame:
     """Mark a lookup for broadcast only when it provably has at most ``max_rows`` rows.
 
-    The bound is checked with a ``limit(max_rows + 1).count()``, which stops reading once
-    the bound is exceeded.  Beyond it the lookup is left to a shuffle join (and AQE may
-    still broadcast it from runtime statistics).
+    The bound is checked with a ``limit(...).count()``, which stops reading once the
+    bound is exceeded.  For a lookup derived from a raw table (one row per key, an
+    alias table), pass that table as ``bound_by`` with the most rows it can yield per
+    input row: the raw table is counted instead of computing the derivation twice.
+    Beyond the bound the lookup is left to a shuffle join (and AQE may still broadcast
+    it from runtime statistics).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    counted = df if bound_by is None else bound_by
+    limit = max_rows // max(rows_per_input, 1)
+    n = counted.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

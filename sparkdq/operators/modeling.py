@@ -113,7 +113,7 @@ def flag_calendar_event(facts: DataFrame, calendar: DataFrame, ts_col: str = "re
     """
     shifted = (calendar.select(F.date_add(F.col(date_col), offset_days).alias("_event_day"))
                .filter(F.col("_event_day").isNotNull()).distinct())
-    flagged = facts.join(bounded_broadcast(shifted),
+    flagged = facts.join(bounded_broadcast(shifted, bound_by=calendar),
                          F.to_date(F.col(ts_col)) == F.col("_event_day"), "left")
     return flagged.select(
         *[F.col(c) for c in facts.columns],

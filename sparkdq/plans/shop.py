@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdq.functions.stats import bounded_broadcast, fence_values, quartile_fences
+from sparkdq.functions.stats import fence_values, quartile_fences
 from sparkdq.functions.text import (CURRENCY_EXTRA_PLACEHOLDERS, is_iso_date_text,
                                     is_placeholder)
 from sparkdq.operators import checks, modeling, profiling
@@ -158,9 +158,11 @@ def repeated_digit_phone_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def phone_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phone prefix lookup: ``country_code`` (alpha-2), ``phone_prefix``,
-    ``numeric_code`` from the country lookup read with text types."""
+    ``numeric_code`` from the country lookup read with text types; empty text is NULL."""
     codes = read_table(spark, base_dir, "country_codes")
-    return codes.select(F.col("alpha_2").alias("country_code"), "phone_prefix", "numeric_code")
+    return codes.select(*[F.nullif(F.col(c), F.lit("")).alias(alias) for c, alias in
+                          (("alpha_2", "country_code"), ("phone_prefix", "phone_prefix"),
+                           ("numeric_code", "numeric_code"))])
 
 
 def seed_lookup_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,11 +250,6 @@ def rows_at_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:
                                 ["status", "amount", "order_id", "status"])
 
 
-def lookup(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A small lookup table, marked for broadcast after its row count is checked."""
-    return bounded_broadcast(read_table(spark, base_dir, name))
-
-
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the same tables (views named after them) that state what the
 # jobs above return; the tests compare each job with its statement.

@@ -9,6 +9,7 @@ their own violation query.  ``data_quality_test_run`` is the nightly entry point
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from sparkdq.session import new_run_folder
 from sparkdq.sources.sinks import append_table
 from sparkdq.sources.tables import Sources
 
+# Failing checks whose rows are written concurrently.
+STORE_PARALLELISM = 8
+
 SOURCE_TABLES = ("raw_listings", "raw_hosts", "raw_reviews", "shop_orders", "shop_customers",
                  "category_orders", "country_codes", "places", "full_moons")
 
@@ -205,12 +209,17 @@ def store_failures(spark: SparkSession, base_dir: str, folder: str,
                results.filter(F.col("test_result") != "pass")
                .select("test_name", "failure_count").collect()}
     tables = suite_tables(spark, base_dir)
-    rows = []
-    for check in declared_checks(as_of):
-        if check.name in failing:
-            path = f"{folder}/failures/{check.name}"
-            check.violations(tables).write.mode("overwrite").parquet(path)
-            rows.append((check.name, int(failing[check.name]), path))
+    to_store = [c for c in declared_checks(as_of) if c.name in failing]
+
+    def store(check: Check) -> tuple[str, int, str]:
+        path = f"{folder}/failures/{check.name}"
+        check.violations(tables).write.mode("overwrite").parquet(path)
+        return check.name, int(failing[check.name]), path
+
+    # Each check's write is an independent Spark job; submitting them from a few threads
+    # lets the scheduler run them side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=STORE_PARALLELISM) as pool:
+        rows = list(pool.map(store, to_store))
     summary = spark.createDataFrame(rows, "check_name string, failures bigint, path string")
     return append_table(summary, f"{folder}/stored_failures")
 
