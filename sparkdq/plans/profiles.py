@@ -174,18 +174,32 @@ VALUE_DISTRIBUTION_SQL = _union(
     for t, cols in DISTRIBUTION_COLUMNS.items() for c in cols)
 
 PATTERN_ANALYSIS_SQL = """
-SELECT 'shop_orders', 'orphan_records', count(*) FROM shop_orders o
- WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
-UNION ALL SELECT 'shop_orders', 'date_inconsistency',
- count(*) FILTER (WHERE order_date > CAST(created_at AS DATE)) FROM shop_orders
-UNION ALL SELECT 'shop_orders', 'amount_outliers', count(*) FILTER (WHERE amount <= 0) FROM shop_orders
-UNION ALL SELECT 'shop_orders', 'potential_duplicates', count(*) - (SELECT count(*) FROM (
-   SELECT DISTINCT customer_id, order_date, amount FROM shop_orders
-   WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND amount IS NOT NULL)) FROM shop_orders
-UNION ALL SELECT 'shop_customers', 'empty_strings',
- count(*) FILTER (WHERE trim(first_name) = '' OR trim(last_name) = '') FROM shop_customers
-UNION ALL SELECT 'shop_customers', 'invalid_email',
- count(*) FILTER (WHERE email IS NOT NULL AND email NOT LIKE '%@%.%') FROM shop_customers
+WITH counts AS (
+  SELECT 'shop_orders' AS t, 'orphan_records' AS p, count(*) AS n FROM shop_orders o
+   WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+  UNION ALL SELECT 'shop_orders', 'date_inconsistency',
+   count(*) FILTER (WHERE order_date > CAST(created_at AS DATE)) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'amount_outliers', count(*) FILTER (WHERE amount <= 0)
+   FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'potential_duplicates', count(*) - (SELECT count(*) FROM (
+     SELECT DISTINCT customer_id, order_date, amount FROM shop_orders
+     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND amount IS NOT NULL))
+   FROM shop_orders
+  UNION ALL SELECT 'shop_customers', 'empty_strings',
+   count(*) FILTER (WHERE trim(first_name) = '' OR trim(last_name) = '') FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'invalid_email',
+   count(*) FILTER (WHERE email IS NOT NULL AND email NOT LIKE '%@%.%') FROM shop_customers
+), described AS (
+  SELECT * FROM (VALUES
+    ('orphan_records', 'Orders whose customer_id matches no customer, NULL included'),
+    ('date_inconsistency', 'Orders dated after the day they were created'),
+    ('amount_outliers', 'Orders with an amount of zero or less'),
+    ('potential_duplicates', 'Orders repeating a customer, date and amount'),
+    ('empty_strings', 'Customers with a blank first or last name'),
+    ('invalid_email', 'Emails not shaped like name@domain.tld')) v(p, description)
+)
+SELECT t, counts.p, description, n, TIMESTAMP '2026-12-01 00:00:00'
+FROM counts JOIN described USING (p)
 """
 
 
