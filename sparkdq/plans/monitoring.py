@@ -191,9 +191,105 @@ latest AS (
   WHERE rn = 1),
 r AS (SELECT j ->> '$.metadata.invocation_id' AS execution_id,
              unnest(from_json(j -> '$.results', '["JSON"]')) AS r FROM latest)
-SELECT execution_id, r ->> 'unique_id',
-       CAST(replace(r ->> 'max_loaded_at', 'Z', '') AS TIMESTAMP),
-       CAST(replace(r ->> 'snapshotted_at', 'Z', '') AS TIMESTAMP),
-       CAST(r ->> 'max_loaded_at_time_ago_in_s' AS DOUBLE), r ->> 'status'
+SELECT execution_id, r ->> 'unique_id' AS unique_id,
+       CAST(replace(r ->> 'max_loaded_at', 'Z', '') AS TIMESTAMP) AS max_loaded_at,
+       CAST(replace(r ->> 'snapshotted_at', 'Z', '') AS TIMESTAMP) AS snapshotted_at,
+       CAST(r ->> 'max_loaded_at_time_ago_in_s' AS DOUBLE) AS since_last_update,
+       r ->> 'status' AS status
 FROM r
 """
+
+_LATEST_DOCS_SQL = """
+  SELECT j, load_ts FROM (
+    SELECT j, load_ts, row_number() OVER (PARTITION BY j ->> '$.metadata.invocation_id'
+                                          ORDER BY load_ts DESC, line DESC) AS rn
+    FROM ({valid})) WHERE rn = 1"""
+
+INGEST_CHECK_RESULTS_SQL = f"""
+WITH runs AS ({_LATEST_DOCS_SQL.format(valid=_VALID_DOCS_SQL.format(table='run_results_raw'))}),
+manifests AS ({_LATEST_DOCS_SQL.format(valid=_VALID_DOCS_SQL.format(table='manifests_raw'))}),
+res AS (
+  SELECT j ->> '$.metadata.invocation_id' AS inv,
+         unnest(from_json(j -> '$.results', '["JSON"]')) AS r FROM runs),
+nodes AS (
+  SELECT j ->> '$.metadata.invocation_id' AS inv, unnest(json_keys(j -> '$.nodes')) AS uid,
+         j -> '$.nodes' AS all_nodes FROM manifests),
+node AS (SELECT inv, uid, json_extract(all_nodes, '$."' || uid || '"') AS n FROM nodes),
+joined AS (
+  SELECT res.inv, r, n, n -> '$.test_metadata' -> '$.kwargs' ->> '$.model' AS model_raw,
+         r ->> 'unique_id' AS uid
+  FROM res LEFT JOIN node ON res.inv = node.inv AND r ->> 'unique_id' = node.uid
+  WHERE starts_with(r ->> 'unique_id', 'test')),
+shaped AS (
+  SELECT inv, uid, n, r, model_raw,
+         CASE WHEN model_raw IS NOT NULL
+              THEN array_to_string(regexp_extract_all(model_raw, '''([^'']*)''', 1), '.') END
+           AS model,
+         coalesce(n ->> '$.attached_node', n -> '$.config' -> '$.meta' ->> '$.model',
+                  array_to_string(from_json(n -> '$.depends_on' -> '$.nodes', '["VARCHAR"]'), ', '))
+           AS table_name,
+         list_filter(from_json(r -> '$.timing',
+                     '[{{"name": "VARCHAR", "started_at": "VARCHAR", "completed_at": "VARCHAR"}}]'),
+                     lambda t: t.name = 'execute') AS executes
+  FROM joined)
+SELECT inv AS invocation_id, TIMESTAMP '2026-12-01 00:00:00' AS generated_at,
+       uid AS test_unique_id, n ->> '$.name' AS test_name, model, model_raw, table_name,
+       CASE WHEN n IS NOT NULL THEN string_split(
+         CASE WHEN model_raw IS NOT NULL THEN model ELSE table_name END, '.')[-1] END
+         AS table_name_for_bi,
+       n ->> '$.column_name' AS column_name, from_json(n -> '$.tags', '["VARCHAR"]') AS dimension,
+       n -> '$.meta' ->> '$.description' AS description, n -> '$.meta' ->> '$.impact' AS impact,
+       r ->> 'status' AS test_result, CAST(r ->> 'failures' AS BIGINT) AS failure_count,
+       CAST(replace(executes[1].completed_at, 'Z', '') AS TIMESTAMP) AS detected_at,
+       CAST(r ->> 'execution_time' AS DOUBLE) AS execution_time
+FROM shaped
+"""
+
+_LATEST_RUN_SQL = """
+latest AS (
+  SELECT invocation_id, max(detected_at) AS last_detected_at FROM results
+  GROUP BY invocation_id HAVING max(detected_at) IS NOT NULL
+  ORDER BY last_detected_at DESC, invocation_id DESC LIMIT 1)"""
+
+QUALITY_SCORE_SQL = f"""
+WITH results AS ({INGEST_CHECK_RESULTS_SQL}), {_LATEST_RUN_SQL}
+SELECT l.invocation_id, l.last_detected_at,
+       round(100.0 * count(*) FILTER (WHERE test_result = 'pass') / count(*), 1),
+       count(*), count(*) FILTER (WHERE test_result = 'pass'),
+       count(*) FILTER (WHERE test_result IS NOT NULL AND test_result <> 'pass')
+FROM results r JOIN latest l USING (invocation_id)
+GROUP BY l.invocation_id, l.last_detected_at
+"""
+
+RESULTS_REPORT_SQL = f"""
+WITH results AS ({INGEST_CHECK_RESULTS_SQL}), {_LATEST_RUN_SQL}
+SELECT invocation_id, test_name, table_name_for_bi, column_name, dimension, description,
+       impact, test_result, failure_count, detected_at, execution_time
+FROM results WHERE invocation_id IN (SELECT invocation_id FROM latest)
+"""
+
+_COLOUR_SQL = """CASE WHEN hours_since_update <= 12 THEN 'green'
+            WHEN hours_since_update <= 24 THEN 'yellow' ELSE 'red' END"""
+
+FRESHNESS_REPORT_SQL = f"""
+WITH history AS ({INGEST_FRESHNESS_RESULTS_SQL}),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+    PARTITION BY unique_id
+    ORDER BY snapshotted_at DESC NULLS LAST, max_loaded_at DESC NULLS LAST,
+             execution_id DESC NULLS LAST) AS rn FROM history) WHERE rn = 1),
+hours AS (
+  SELECT *, date_diff('hour', date_trunc('hour', max_loaded_at),
+                      date_trunc('hour', snapshotted_at)) AS hours_since_update FROM latest)
+SELECT unique_id, max_loaded_at, hours_since_update, status, snapshotted_at, {_COLOUR_SQL}
+FROM hours
+"""
+
+SOURCE_FRESHNESS_RUN_SQL = f"""
+WITH m AS ({SOURCE_FRESHNESS_CHECK_SQL}),
+hours AS (
+  SELECT *, date_diff('hour', date_trunc('hour', max_loaded_at),
+                      date_trunc('hour', snapshotted_at)) AS hours_since_update FROM m)
+SELECT unique_id, max_loaded_at, hours_since_update, status, snapshotted_at, {_COLOUR_SQL}
+FROM hours
+"""
