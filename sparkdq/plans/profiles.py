@@ -203,7 +203,8 @@ FROM counts JOIN described USING (p)
 """
 
 
-def _validity_sql(t: str, c: str, kind: str) -> str:
+def _validity_exprs_sql(c: str, kind: str) -> list[str]:
+    """The sixteen validity metrics of one column as SQL expressions (0 if not applicable)."""
     zero = "0"
     num = kind == "num"
     dated = kind in ("date", "ts")
@@ -240,8 +241,40 @@ def _validity_sql(t: str, c: str, kind: str) -> str:
          f"OR regexp_full_match({c}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}}') "
          f"AND try_strptime({c}, '%d-%b-%Y') IS NOT NULL)") if text else zero,
     ]
-    return f"SELECT '{t}', '{c}', " + ", ".join(cols) + f" FROM {t}"
+    return cols
+
+
+def _validity_sql(t: str, c: str, kind: str) -> str:
+    return f"SELECT '{t}', '{c}', " + ", ".join(_validity_exprs_sql(c, kind)) + f" FROM {t}"
 
 
 VALIDITY_PROFILE_SQL = _union(_validity_sql(t, c, k)
                               for t, cols in _COLUMNS.items() for c, k in cols)
+
+_PLACEHOLDER_LIST_SQL = ("'n/a', 'unknown', 'tbd', 'none', 'null', 'na', 'not available', '-', "
+                         "'–', '—', '.', '...', 'empty'")
+
+
+def _column_stats_sql(t: str, c: str, kind: str) -> str:
+    text = kind == "text"
+    dtype = {"num": None, "date": "date", "ts": "timestamp_ntz", "text": "string"}[kind]
+    if dtype is None:
+        dtype = "decimal(18,2)" if c == "amount" else "bigint"
+    base = (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{dtype}' AS data_type, "
+        f"count(*) AS total_rows, count({c}) AS non_null_count, "
+        f"count(*) - count({c}) AS null_count, "
+        f"round(100.0 * (count(*) - count({c})) / count(*), 2) AS null_percent, "
+        + (f"count(*) FILTER (WHERE {c} = '') AS empty_values, "
+           f"count(*) FILTER (WHERE lower({c}) IN ({_PLACEHOLDER_LIST_SQL})) AS invalid_placeholders, "
+           if text else "0 AS empty_values, 0 AS invalid_placeholders, ")
+        + f"count(DISTINCT {c}) AS distinct_count, "
+        f"round(100.0 * count(DISTINCT {c}) / nullif(count({c}), 0), 2) AS cardinality_prcnt, "
+        + ("NULL AS min_value, NULL AS max_value, " if text else
+           f"CAST(min({c}) AS VARCHAR) AS min_value, CAST(max({c}) AS VARCHAR) AS max_value, ")
+        + "TIMESTAMP '2026-12-01 00:00:00' AS profiled_at")
+    return f"{base}, " + ", ".join(_validity_exprs_sql(c, kind)) + f" FROM {t}"
+
+
+COLUMN_STATS_HISTORY_SQL = _union(_column_stats_sql(t, c, k)
+                                  for t, cols in _COLUMNS.items() for c, k in cols)
