@@ -124,9 +124,16 @@ def name_like(name: str, sql_pattern: str) -> bool:
 
 
 def stable_key(*cols: str | Column) -> Column:
-    """A text key fixed by the given values alone: MD5 of their JSON encoding.
+    """A text key fixed by the given values alone: the MD5 of a canonical encoding.
 
-    JSON keeps NULL (field omitted) apart from empty text (``""``) and cannot confuse
-    field boundaries the way a delimiter can.
+    Each value is written as ``N`` when NULL, else ``V<length>:<text>``, and the parts
+    are joined by ``|``.  The length prefix keeps field boundaries unambiguous and NULL
+    apart from empty text; the encoding is plain text, so any SQL engine can rebuild it.
     """
-    return F.md5(F.to_json(F.struct(*[col_of(c) for c in cols])))
+    parts = []
+    for c in cols:
+        text = col_of(c).cast("string")
+        parts.append(F.when(text.isNull(), F.lit("N"))
+                     .otherwise(F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"),
+                                         text)))
+    return F.md5(F.concat_ws("|", *parts))

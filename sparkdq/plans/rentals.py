@@ -298,3 +298,20 @@ MAX_PRICE_CHECK_SQL = f"""
 SELECT m, 'warn' AS severity FROM (SELECT max(price) AS m FROM ({CLEANSED_LISTINGS_SQL}))
 WHERE m > 5000
 """
+
+_FIELD_KEY_SQL = "CASE WHEN {c} IS NULL THEN 'N' ELSE 'V' || length(CAST({c} AS VARCHAR)) || ':' || CAST({c} AS VARCHAR) END"
+
+REVIEW_ID_SQL = "md5(" + " || '|' || ".join(
+    _FIELD_KEY_SQL.format(c=c) for c in ("listing_id", "date", "reviewer_name", "comments")) + ")"
+
+REVIEW_FACT_SQL = f"""
+SELECT {REVIEW_ID_SQL} AS review_id, listing_id, date AS review_date, reviewer_name,
+       comments AS review_text, sentiment AS review_sentiment
+FROM raw_reviews WHERE comments IS NOT NULL
+"""
+
+FULL_MOON_REVIEW_MART_SQL = f"""
+SELECT *, CASE WHEN CAST(review_date AS DATE) IN (SELECT full_moon_date + 1 FROM full_moons)
+               THEN 'full moon' ELSE 'not full moon' END AS is_full_moon
+FROM ({REVIEW_FACT_SQL})
+"""
