@@ -159,3 +159,21 @@ def with_city(df: DataFrame, address_col: str = "address",
               out_col: str = "extracted_city") -> DataFrame:
     """Add the city named in the address (second comma field, abbreviations expanded)."""
     return df.withColumn(out_col, extract_city(address_col, aliases))
+
+
+def sentiment_by_listing_month(facts: DataFrame) -> DataFrame:
+    """Reviews per listing and calendar month with the sentiment mix.
+
+    ``positive``, ``neutral`` and ``negative`` count exact labels; anything else
+    (NULL, other case, ``mixed``) is ``other_sentiment``.  Grouping combines on the map
+    side, so a listing holding a large share of all reviews is reduced before the shuffle.
+    """
+    sentiment = F.col("review_sentiment")
+    return (facts.groupBy("listing_id",
+                          F.trunc(F.to_date("review_date"), "month").alias("review_month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(sentiment == "positive").alias("positive"),
+                 F.count_if(sentiment == "neutral").alias("neutral"),
+                 F.count_if(sentiment == "negative").alias("negative"),
+                 F.count_if(~F.coalesce(sentiment.isin("positive", "neutral", "negative"),
+                                        F.lit(False))).alias("other_sentiment")))

@@ -125,6 +125,11 @@ def full_moon_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.sentiment_by_event(full_moon_mart(spark, base_dir))
 
 
+def review_sentiment_by_listing_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review counts and sentiment mix per listing and month, for the rentals dashboard."""
+    return modeling.sentiment_by_listing_month(review_fact_source(spark, base_dir))
+
+
 # ----------------------------------------------------------------- nightly build
 
 MODEL_ORDER = ("dim_listings_cleansed", "dim_hosts_cleansed", "dim_listings_w_hosts",
@@ -315,3 +320,14 @@ SELECT *, CASE WHEN CAST(review_date AS DATE) IN (SELECT full_moon_date + 1 FROM
                THEN 'full moon' ELSE 'not full moon' END AS is_full_moon
 FROM ({REVIEW_FACT_SQL})
 """
+
+REVIEW_SENTIMENT_BY_LISTING_MONTH_SQL = """
+SELECT listing_id, CAST(date_trunc('month', date) AS DATE) AS review_month, count(*),
+       count(*) FILTER (WHERE sentiment = 'positive'),
+       count(*) FILTER (WHERE sentiment = 'neutral'),
+       count(*) FILTER (WHERE sentiment = 'negative'),
+       count(*) FILTER (WHERE sentiment IS NULL
+                        OR sentiment NOT IN ('positive', 'neutral', 'negative'))
+FROM raw_reviews WHERE comments IS NOT NULL
+GROUP BY listing_id, review_month
+"""
