@@ -103,3 +103,13 @@ def test_scd2_rejects_repeated_source_keys(spark):
     src = spark.createDataFrame([(1, "a"), (1, "b")], "id long, name string")
     with pytest.raises(ValueError):
         incremental.scd2_check(None, src, "id", ["name"], D(2024, 1, 1))
+
+
+def test_scd2_timestamp_null_updated_at_compares_with_valid_from(spark):
+    schema = "id long, v string, upd timestamp_ntz"
+    run1 = spark.createDataFrame([(1, "x", None)], schema)
+    run2 = spark.createDataFrame([(1, "x", D(2024, 2, 1, 12))], schema)
+    h = incremental.scd2_timestamp(None, run1, "id", "upd", D(2024, 2, 1))
+    h = incremental.scd2_timestamp(h, run2, "id", "upd", D(2024, 2, 2))
+    got = _sorted((r.valid_from, r.valid_to) for r in h.collect())
+    assert got == _sorted([(D(2024, 2, 1), D(2024, 2, 1, 12)), (D(2024, 2, 1, 12), None)])
