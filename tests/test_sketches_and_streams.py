@@ -91,3 +91,14 @@ def test_freshness_stream_grades_unseen_source_as_error(spark):
     got = {r.unique_id: (r.age_seconds, r.status)
            for r in jobs.grade_freshness(spark, latest, rules, dt.datetime(2026, 12, 1)).collect()}
     assert got == {"a": (1800.0, "pass"), "b": (None, "error")}
+
+
+def test_check_result_stream_equals_batch_ingest(spark, sf_dir):
+    from sparkdq.plans import monitoring, streams
+
+    streamed = streams.streaming_check_result_ingest(spark, sf_dir).drop("generated_at")
+    batch = monitoring.ingest_check_results(spark, sf_dir).drop("generated_at")
+    def rows(df):
+        return Counter(tuple(map(str, r)) for r in df.collect())
+
+    assert rows(streamed) == rows(batch)
