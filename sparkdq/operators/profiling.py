@@ -211,12 +211,16 @@ COLUMN_STATS_BASE = ("table_name", "column_name", "data_type", "total_rows", "no
                      "profiled_at")
 
 
-def profile_column_stats(tables: Tables, as_of: _dt.datetime) -> DataFrame:
+def profile_column_stats(tables: Tables, as_of: _dt.datetime,
+                         with_exact_placeholders: bool = False) -> DataFrame:
     """Per column, in one scan of each table: the base statistics then the validity
     metrics.
 
     ``invalid_placeholders`` lower-cases without trimming; ``min_value``/``max_value``
-    are text for numeric, date and timestamp columns and NULL for text.
+    are text for numeric, date and timestamp columns and NULL for text.  With
+    ``with_exact_placeholders`` a last column ``exact_placeholders`` carries the
+    completeness profile's case-sensitive placeholder count, so that every column
+    profile can be derived from this one result (``derive_profiles``).
     """
     def build(name: str, df: DataFrame) -> DataFrame:
         aggs, entries = [F.count(F.lit(1)).alias("_rows")], []
@@ -224,11 +228,15 @@ def profile_column_stats(tables: Tables, as_of: _dt.datetime) -> DataFrame:
         for i, f in enumerate(df.schema.fields):
             c, fam = F.col(f.name), type_family(f.dataType)
             aggs += [F.count(c).alias(f"nn{i}"), F.count_distinct(c).alias(f"d{i}")]
+            exact = _zero()
             if fam == "text":
                 aggs.append(F.count_if(c == F.lit("")).alias(f"e{i}"))
                 aggs.append(F.count_if(F.lower(c).isin(list(PLACEHOLDERS))).alias(f"p{i}"))
                 empty, ph = F.col(f"e{i}"), F.col(f"p{i}")
                 mn = mx = F.lit(None).cast("string")
+                if with_exact_placeholders:
+                    aggs.append(F.count_if(c.isin(list(COMPLETENESS_PLACEHOLDERS))).alias(f"x{i}"))
+                    exact = F.col(f"x{i}")
             else:
                 empty, ph = _zero(), _zero()
                 if fam in ("numeric", "date", "timestamp"):
@@ -251,11 +259,36 @@ def profile_column_stats(tables: Tables, as_of: _dt.datetime) -> DataFrame:
                 F.round(F.try_divide(d * 100.0, nn), 2).alias("cardinality_prcnt"),
                 mn.alias("min_value"), mx.alias("max_value"),
                 _ts(as_of).alias("profiled_at"),
-                *_validity_fields(f, i, computed)))
+                *_validity_fields(f, i, computed),
+                *([exact.alias("exact_placeholders")] if with_exact_placeholders else [])))
         return _reshape(df.agg(*aggs), entries)
     return _unpivot_per_table(tables, build)
 
 
+def derive_profiles(stats: DataFrame) -> dict[str, DataFrame]:
+    """Completeness, uniqueness, validity, column statistics and table overview, all
+    derived from one stored ``profile_column_stats(..., with_exact_placeholders=True)``
+    result: the tables are scanned once for the lot."""
+    validity = ["table_name", "column_name", *VALIDITY_METRICS]
+    last_data = F.max(F.when(F.col("column_name") == "created_at",
+                             F.col("max_value").cast(T.TimestampNTZType())))
+    return {
+        "profile_column_stats": stats.drop("exact_placeholders"),
+        "profile_completeness": stats.select(
+            "table_name", "column_name", F.col("null_count").alias("nulls_count"),
+            "empty_values", F.col("exact_placeholders").alias("invalid_placeholders")),
+        "profile_uniqueness": stats.select(
+            "table_name", "column_name", F.col("total_rows").alias("total_records"),
+            F.col("distinct_count").alias("unique_records"),
+            (F.col("non_null_count") - F.col("distinct_count")).alias("duplicates")),
+        "profile_validity": stats.select(*validity),
+        "profile_table_overview": stats.groupBy("table_name").agg(
+            F.max("total_rows").alias("row_count"),
+            F.count(F.lit(1)).cast("int").alias("column_count"),
+            last_data.alias("last_data_at"), F.max("profiled_at").alias("profiled_at")),
+    }
+
+
 # ---------------------------------------------------------------- table overview
 
 def profile_table_overview(tables: Tables, as_of: _dt.datetime,

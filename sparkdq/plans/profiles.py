@@ -87,24 +87,25 @@ def profile_executive_summary(overview_history: DataFrame) -> DataFrame:
 def profiling_run(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                   as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Scheduled pass: run every profile of orders and customers and append each to its
-    history table.  Returns one row per history table with the rows it received."""
+    history table.  Returns one row per history table with the rows it received.
+
+    The per-column profiles all come from one wide aggregate per table, stored once
+    (``profile_scan``) and reshaped; value distribution and pattern analysis add their
+    own aggregates.
+    """
     folder = warehouse or new_run_folder(spark, "profiling_run")
     tables = _tables(spark, base_dir)
-    runs = {
-        "profile_completeness": profiling.profile_completeness(tables),
-        "profile_uniqueness": profiling.profile_uniqueness(tables),
-        "profile_validity": profiling.profile_validity(tables, as_of),
-        "profile_column_stats": profiling.profile_column_stats(tables, as_of),
-        "profile_table_overview": profiling.profile_table_overview(tables, as_of),
-        "profile_value_distribution": profiling.value_distribution(
-            tables, DISTRIBUTION_COLUMNS, as_of),
-        "profile_pattern_analysis": profiling.pattern_analysis(
-            tables["shop_orders"], tables["shop_customers"], as_of),
-    }
+    scan = profiling.profile_column_stats(tables, as_of, with_exact_placeholders=True)
+    stored = append_history(scan, f"{folder}/profile_scan", as_of)
+    runs = profiling.derive_profiles(stored)
+    runs["profile_value_distribution"] = profiling.value_distribution(
+        tables, DISTRIBUTION_COLUMNS, as_of)
+    runs["profile_pattern_analysis"] = profiling.pattern_analysis(
+        tables["shop_orders"], tables["shop_customers"], as_of)
     summary = None
     for name, df in runs.items():
-        stored = append_history(df, f"{folder}/{name}", as_of)
-        part = stored.agg(F.count(F.lit(1)).alias("rows_appended")).select(
+        appended = append_history(df, f"{folder}/{name}", as_of)
+        part = appended.agg(F.count(F.lit(1)).alias("rows_appended")).select(
             F.lit(name).alias("history_table"), "rows_appended",
             F.lit(as_of).cast("timestamp_ntz").alias("profiled_at"))
         summary = part if summary is None else summary.unionByName(part)

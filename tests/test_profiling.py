@@ -112,3 +112,19 @@ def test_table_overview_and_summary(spark):
     summary = profiling.profile_summary(first.unionByName(second)).collect()
     assert [tuple(r) for r in summary] == [(2, 4, 3)]
     assert second.filter(F.col("table_name") == "b").first().last_data_at is None
+
+
+def test_derived_profiles_equal_direct_profiles(spark, sf_dir):
+    tables = {t: spark.read.parquet(f"{sf_dir}/{t}.parquet")
+              for t in ("shop_orders", "shop_customers")}
+    stats = profiling.profile_column_stats(tables, AS_OF, with_exact_placeholders=True)
+    derived = profiling.derive_profiles(stats)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(derived["profile_completeness"]) == rows(profiling.profile_completeness(tables))
+    assert rows(derived["profile_uniqueness"]) == rows(profiling.profile_uniqueness(tables))
+    assert rows(derived["profile_validity"]) == rows(profiling.profile_validity(tables, AS_OF))
+    assert rows(derived["profile_table_overview"]) == rows(
+        profiling.profile_table_overview(tables, AS_OF))
