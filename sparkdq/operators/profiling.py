@@ -211,58 +211,179 @@ COLUMN_STATS_BASE = ("table_name", "column_name", "data_type", "total_rows", "no
                      "profiled_at")
 
 
+# Count metrics of the column profile (besides the validity metrics): text only.
+TEXT_COUNT_METRICS = ("empty_values", "invalid_placeholders", "exact_placeholders")
+_EPOCH = _dt.datetime(1970, 1, 1)
+
+
+def _value_predicates(f: T.StructField, v: Column, as_of: _dt.datetime) -> dict[str, Column]:
+    """Predicates of the count metrics of one column, over one (typed) value ``v``."""
+    fam = type_family(f.dataType)
+    out: dict[str, Column] = {}
+    if fam == "numeric":
+        out["negative_values"] = v < 0
+        out["zero_values"] = v == 0
+        out["extreme_high_values"] = v > EXTREME_HIGH
+        low = f.name.lower()
+        if name_like(f.name, ID_PATTERN):
+            out["invalid_id_values"] = v <= 0
+        if any(w in low for w in FINANCIAL_WORDS):
+            out["negative_financial_values"] = v < 0
+        if any(w in low for w in PERCENT_WORDS):
+            out["invalid_percentage_values"] = (v < 0) | (v > 100)
+        if any(w in low for w in QUANTITY_WORDS):
+            out["invalid_quantity_values"] = v <= 0
+    elif fam in ("date", "timestamp"):
+        as_of_date = F.lit(as_of.date())
+        if fam == "date":
+            out["future_dates"] = v > as_of_date
+            out["ancient_dates"] = v < F.lit(ANCIENT_DATE)
+        else:
+            out["future_dates"] = v > as_of_date.cast(T.TimestampNTZType())
+            out["ancient_dates"] = v < F.lit(ANCIENT_DATE).cast(T.TimestampNTZType())
+        out["weekend_dates"] = F.dayofweek(v).isin(1, 7)
+    elif fam == "text":
+        out["looks_like_number"] = v.rlike(r"^[0-9]+\z")
+        out["looks_like_date"] = parse_date_lenient(v).isNotNull()
+        out["empty_values"] = v == F.lit("")
+        out["invalid_placeholders"] = F.lower(v).isin(list(PLACEHOLDERS))
+        out["exact_placeholders"] = v.isin(list(COMPLETENESS_PLACEHOLDERS))
+    return out
+
+
+def _sort_key(f: T.StructField, v: Column) -> Column | None:
+    """An order-preserving key for the minimum and maximum of numeric and date columns."""
+    fam = type_family(f.dataType)
+    none_d, none_x = F.lit(None).cast("decimal(38,18)"), F.lit(None).cast("double")
+    if fam == "numeric":
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            return F.struct(none_d.alias("d"), v.cast("double").alias("x"))
+        return F.struct(v.try_cast("decimal(38,18)").alias("d"), none_x.alias("x"))
+    if fam in ("date", "timestamp"):
+        micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast(T.TimestampNTZType()),
+                                  v.cast(T.TimestampNTZType()))
+        return F.struct(micros.cast("decimal(38,18)").alias("d"), none_x.alias("x"))
+    return None
+
+
+def _value_key(f: T.StructField) -> Column:
+    """The value as canonical text (equal values, equal text)."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+        c = c + F.lit(0.0)  # -0.0 and 0.0 are one value
+    return c.cast("string")
+
+
+def _column_stats_one(name: str, df: DataFrame, as_of: _dt.datetime,
+                      with_exact_placeholders: bool) -> DataFrame:
+    fields = df.schema.fields
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), _value_key(f).alias("key"))
+        for i, f in enumerate(fields)])).alias("_p")).select("_p.idx", "_p.key")
+    counted = pairs.groupBy("idx", "key").agg(F.count(F.lit(1)).alias("cnt"))
+
+    idx, key, cnt = F.col("idx"), F.col("key"), F.col("cnt")
+    typed = [key if isinstance(f.dataType, T.StringType) else key.cast(f.dataType)
+             for f in fields]
+    preds = [_value_predicates(f, typed[i], as_of) for i, f in enumerate(fields)]
+
+    def by_column(pick) -> Column | None:
+        expr = None
+        for i, f in enumerate(fields):
+            e = pick(i, f)
+            if e is None:
+                continue
+            expr = F.when(idx == i, e) if expr is None else expr.when(idx == i, e)
+        return expr
+
+    def weighted(cond: Column | None) -> Column:
+        return F.lit(0).cast("bigint") if cond is None else F.coalesce(
+            F.sum(F.when(cond, cnt)), F.lit(0).cast("bigint"))
+
+    metrics = [m for m in VALIDITY_METRICS if not m.endswith("_length")
+               and m != "length_stddev"] + list(TEXT_COUNT_METRICS)
+    sort = by_column(lambda i, f: _sort_key(f, typed[i]))
+    is_text = by_column(lambda i, f: F.lit(True) if type_family(f.dataType) == "text" else None)
+    length = F.when(key.isNotNull() & F.coalesce(is_text, F.lit(False)), F.length(key))
+    big = length.cast("decimal(38,0)")
+    aggs = [F.sum(cnt).alias("total_rows"),
+            F.coalesce(F.sum(F.when(key.isNotNull(), cnt)), F.lit(0).cast("bigint")).alias("nn"),
+            F.count(key).alias("distinct_count"),
+            *[weighted(by_column(lambda i, f, m=m: preds[i].get(m))).alias(m) for m in metrics],
+            F.min(length).cast("bigint").alias("min_length"),
+            F.max(length).cast("bigint").alias("max_length"),
+            F.sum(big * cnt).alias("_s1"), F.sum(big * big * cnt).alias("_s2"),
+            F.sum(F.when(length.isNotNull(), cnt)).alias("_n")]
+    if sort is not None:
+        keyed_sort = F.when(key.isNotNull(), sort)
+        aggs += [F.min_by(key, keyed_sort).alias("min_value"),
+                 F.max_by(key, keyed_sort).alias("max_value")]
+    else:
+        aggs += [F.lit(None).cast("string").alias("min_value"),
+                 F.lit(None).cast("string").alias("max_value")]
+    per_column = counted.groupBy("idx").agg(*aggs)
+
+    meta = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString().lower(), type_family(f.dataType) == "text")
+         for i, f in enumerate(fields)],
+        "idx int, column_name string, data_type string, is_text boolean")
+    rows = meta.join(F.broadcast(per_column), "idx", "left")
+    # Every row yields one pair per column, so each column's total is the table's rows
+    # (0 for an empty table, whose columns have no pairs at all).
+    total = F.coalesce(F.col("total_rows"), F.lit(0).cast("bigint"))
+    nn = F.coalesce(F.col("nn"), F.lit(0).cast("bigint"))
+    n_len = F.col("_n").cast("decimal(38,0)")
+    var_num = n_len * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    stddev = F.sqrt(F.try_divide(var_num.cast("double"), (n_len * (n_len - 1)).cast("double")))
+    zero = F.lit(0).cast("bigint")
+
+    def text_only(c: Column) -> Column:
+        return F.when(F.col("is_text"), c).otherwise(zero)
+
+    out = [F.lit(name).alias("table_name"), "column_name", "data_type",
+           total.alias("total_rows"), nn.alias("non_null_count"),
+           (total - nn).alias("null_count"),
+           F.round(F.try_divide((total - nn) * 100.0, total), 2).alias("null_percent"),
+           F.coalesce("empty_values", zero).alias("empty_values"),
+           F.coalesce("invalid_placeholders", zero).alias("invalid_placeholders"),
+           F.coalesce("distinct_count", zero).alias("distinct_count"),
+           F.round(F.try_divide(F.col("distinct_count") * 100.0, nn), 2).alias("cardinality_prcnt"),
+           "min_value", "max_value", _ts(as_of).alias("profiled_at")]
+    for m in VALIDITY_METRICS:
+        if m == "min_length" or m == "max_length":
+            out.append(text_only(F.col(m)).alias(m))
+        elif m == "avg_length":
+            out.append(text_only(F.round(F.try_divide(F.col("_s1"), n_len), 0).cast("bigint")).alias(m))
+        elif m == "length_stddev":
+            out.append(text_only(F.round(stddev).cast("bigint")).alias(m))
+        else:
+            out.append(F.coalesce(F.col(m), zero).alias(m))
+    if with_exact_placeholders:
+        out.append(F.coalesce("exact_placeholders", zero).alias("exact_placeholders"))
+    return rows.select(*out)
+
+
 def profile_column_stats(tables: Tables, as_of: _dt.datetime,
                          with_exact_placeholders: bool = False) -> DataFrame:
     """Per column, in one scan of each table: the base statistics then the validity
     metrics.
 
-    ``invalid_placeholders`` lower-cases without trimming; ``min_value``/``max_value``
-    are text for numeric, date and timestamp columns and NULL for text.  With
+    The table is read once and every row is exploded into narrow ``(column, value as
+    text)`` pairs, which are counted with map-side combining: a value repeated in many
+    rows travels once per partition.  Every metric is then evaluated once per distinct
+    value and weighted by its count, so regexes and date parsing run per value, not per
+    row, and exact distinct counts need no row expansion.  ``min_value``/``max_value``
+    are the text of the least and greatest value of numeric, date and timestamp columns,
+    NULL for text; ``invalid_placeholders`` lower-cases without trimming.  With
     ``with_exact_placeholders`` a last column ``exact_placeholders`` carries the
     completeness profile's case-sensitive placeholder count, so that every column
     profile can be derived from this one result (``derive_profiles``).
     """
-    def build(name: str, df: DataFrame) -> DataFrame:
-        aggs, entries = [F.count(F.lit(1)).alias("_rows")], []
-        total = F.col("_rows")
-        for i, f in enumerate(df.schema.fields):
-            c, fam = F.col(f.name), type_family(f.dataType)
-            aggs += [F.count(c).alias(f"nn{i}"), F.count_distinct(c).alias(f"d{i}")]
-            exact = _zero()
-            if fam == "text":
-                aggs.append(F.count_if(c == F.lit("")).alias(f"e{i}"))
-                aggs.append(F.count_if(F.lower(c).isin(list(PLACEHOLDERS))).alias(f"p{i}"))
-                empty, ph = F.col(f"e{i}"), F.col(f"p{i}")
-                mn = mx = F.lit(None).cast("string")
-                if with_exact_placeholders:
-                    aggs.append(F.count_if(c.isin(list(COMPLETENESS_PLACEHOLDERS))).alias(f"x{i}"))
-                    exact = F.col(f"x{i}")
-            else:
-                empty, ph = _zero(), _zero()
-                if fam in ("numeric", "date", "timestamp"):
-                    aggs += [F.min(c).cast("string").alias(f"mn{i}"),
-                             F.max(c).cast("string").alias(f"mx{i}")]
-                    mn, mx = F.col(f"mn{i}"), F.col(f"mx{i}")
-                else:
-                    mn = mx = F.lit(None).cast("string")
-            computed = _validity_exprs(f, as_of)
-            aggs += [e.alias(f"v{i}_{m}") for m, e in computed.items()]
-            nn, d = F.col(f"nn{i}"), F.col(f"d{i}")
-            nulls = total - nn
-            entries.append(F.struct(
-                F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString().lower()).alias("data_type"),
-                total.alias("total_rows"), nn.alias("non_null_count"), nulls.alias("null_count"),
-                F.round(F.try_divide(nulls * 100.0, total), 2).alias("null_percent"),
-                empty.alias("empty_values"), ph.alias("invalid_placeholders"),
-                d.alias("distinct_count"),
-                F.round(F.try_divide(d * 100.0, nn), 2).alias("cardinality_prcnt"),
-                mn.alias("min_value"), mx.alias("max_value"),
-                _ts(as_of).alias("profiled_at"),
-                *_validity_fields(f, i, computed),
-                *([exact.alias("exact_placeholders")] if with_exact_placeholders else [])))
-        return _reshape(df.agg(*aggs), entries)
-    return _unpivot_per_table(tables, build)
+    out = None
+    for name, df in tables.items():
+        part = _column_stats_one(name, df, as_of, with_exact_placeholders)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def derive_profiles(stats: DataFrame) -> dict[str, DataFrame]:
