@@ -1,10 +1,12 @@
 """Column and table profiles, and the daily revenue anomaly profile.
 
-Every per-column profile is one wide aggregate over the table: all columns' metrics are
-computed in a single scan, and the single result row is then reshaped into one row per
-column with ``inline(array(struct(...)))``.  Which metrics apply to a column is decided
-in Python from ``df.schema`` and the column's name, so the aggregate holds only real
-work and constants.
+Every per-column profile reads each table once.  Profiles without distinct counts
+(completeness, validity) are one wide aggregate whose single row is reshaped into one
+row per column with ``inline(array(struct(...)))``.  Profiles with exact distinct
+counts (uniqueness, column statistics) explode each row into narrow ``(column, value)``
+pairs and count them with map-side combining, then evaluate every metric once per
+distinct value.  Which metrics apply to a column is decided in Python from ``df.schema``
+and the column's name, so the plans hold only real work and constants.
 """
 
 from __future__ import annotations
@@ -105,12 +107,15 @@ def profile_uniqueness(tables: Tables, approximate: bool = False,
     """Per column: ``total_records``, ``unique_records`` (distinct non-NULL values) and
     ``duplicates`` (non-NULL values minus distinct ones).
 
-    Exact distinct counts share one scan (Spark expands each row once per column).  With
-    ``approximate=True`` a DataSketches HLL sketch per column replaces them: nothing is
-    expanded, the sketch is an object buffer of ``2**lg_config_k`` registers, and the
+    Exact counts read the table once and count ``(column, value)`` pairs with map-side
+    combining (see ``profile_column_stats``).  With ``approximate=True`` a DataSketches
+    HLL sketch per column replaces them: nothing is shuffled but the sketches, the sketch is an object buffer of ``2**lg_config_k`` registers, and the
     relative standard error is about ``1.04 / sqrt(2**lg_config_k)`` (0.8 % at 14); small
     cardinalities are counted exactly.
     """
+    if not approximate:
+        return _unpivot_per_table(tables, _exact_uniqueness)
+
     def build(name: str, df: DataFrame) -> DataFrame:
         aggs, entries = [F.count(F.lit(1)).alias("_total")], []
         for i, f in enumerate(df.schema.fields):
@@ -266,6 +271,33 @@ def _sort_key(f: T.StructField, v: Column) -> Column | None:
     return None
 
 
+def _value_pairs(df: DataFrame) -> DataFrame:
+    """``idx, key, cnt``: how often each value (as text) occurs in each column."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), _value_key(f).alias("key"))
+        for i, f in enumerate(df.schema.fields)])).alias("_p")).select("_p.idx", "_p.key")
+    return pairs.groupBy("idx", "key").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _column_names(df: DataFrame) -> DataFrame:
+    return df.sparkSession.createDataFrame(
+        [(i, f.name) for i, f in enumerate(df.schema.fields)], "idx int, column_name string")
+
+
+def _exact_uniqueness(name: str, df: DataFrame) -> DataFrame:
+    counted = _value_pairs(df)
+    key, cnt, zero = F.col("key"), F.col("cnt"), F.lit(0).cast("bigint")
+    per_column = counted.groupBy("idx").agg(
+        F.sum(cnt).alias("total"), F.sum(F.when(key.isNotNull(), cnt)).alias("nn"),
+        F.count(key).alias("uniq"))
+    rows = _column_names(df).join(F.broadcast(per_column), "idx", "left")
+    uniq, nn = F.coalesce("uniq", zero), F.coalesce("nn", zero)
+    return rows.select(
+        F.lit(name).alias("table_name"), "column_name",
+        F.coalesce("total", zero).alias("total_records"), uniq.alias("unique_records"),
+        (nn - uniq).alias("duplicates"))
+
+
 def _value_key(f: T.StructField) -> Column:
     """The value as canonical text (equal values, equal text)."""
     c = F.col(f.name)
@@ -277,10 +309,7 @@ def _value_key(f: T.StructField) -> Column:
 def _column_stats_one(name: str, df: DataFrame, as_of: _dt.datetime,
                       with_exact_placeholders: bool) -> DataFrame:
     fields = df.schema.fields
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("idx"), _value_key(f).alias("key"))
-        for i, f in enumerate(fields)])).alias("_p")).select("_p.idx", "_p.key")
-    counted = pairs.groupBy("idx", "key").agg(F.count(F.lit(1)).alias("cnt"))
+    counted = _value_pairs(df)
 
     idx, key, cnt = F.col("idx"), F.col("key"), F.col("cnt")
     typed = [key if isinstance(f.dataType, T.StringType) else key.cast(f.dataType)
