@@ -193,14 +193,25 @@ def default_invocation_id(as_of: _dt.datetime) -> str:
     return f"checks-{as_of:%Y%m%dT%H%M%S}"
 
 
-def check_suite_results(spark: SparkSession, base_dir: str,
-                        as_of: _dt.datetime = DEFAULT_AS_OF,
-                        invocation_id: str | None = None) -> DataFrame:
-    """Run every declared check and return one graded result row per check."""
+def graded_checks(spark: SparkSession, base_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                  invocation_id: str | None = None) -> DataFrame:
+    """Every declared check graded into one result row (lazy, not stored)."""
     return monitoring.check_results(declared_checks(as_of), suite_tables(spark, base_dir),
                                     invocation_id or default_invocation_id(as_of), as_of)
 
 
+def check_suite_results(spark: SparkSession, base_dir: str, warehouse: str | None = None,
+                        as_of: _dt.datetime = DEFAULT_AS_OF,
+                        invocation_id: str | None = None) -> DataFrame:
+    """Run every declared check and append one graded result row per check to the
+    ``check_results`` table; returns the rows of this run."""
+    folder = warehouse or new_run_folder(spark, "check_suite_results")
+    run_id = invocation_id or default_invocation_id(as_of)
+    table = append_table(graded_checks(spark, base_dir, as_of, run_id),
+                         f"{folder}/check_results")
+    return table.filter(F.col("invocation_id") == run_id)
+
+
 def store_failures(spark: SparkSession, base_dir: str, folder: str,
                    results: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Write the violating rows of every failing or warning check to its own table
@@ -228,7 +239,7 @@ def store_check_failures(spark: SparkSession, base_dir: str, warehouse: str | No
                          as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the suite and save the offending rows of each failing check."""
     folder = warehouse or new_run_folder(spark, "check_failures")
-    results = check_suite_results(spark, base_dir, as_of)
+    results = check_suite_results(spark, base_dir, folder, as_of)
     return store_failures(spark, base_dir, folder, results, as_of)
 
 
@@ -237,8 +248,7 @@ def data_quality_test_run(spark: SparkSession, base_dir: str, warehouse: str | N
     """Nightly check run: grade every check, store failures, append the results to
     ``check_results``, merge the quality score and return the results report."""
     folder = warehouse or new_run_folder(spark, "data_quality_test_run")
-    graded = append_table(check_suite_results(spark, base_dir, as_of),
-                          f"{folder}/check_results")
+    graded = check_suite_results(spark, base_dir, folder, as_of)
     store_failures(spark, base_dir, folder, graded, as_of)
     monitoring_jobs.merge_score(spark, monitoring.quality_score(graded),
                                 f"{folder}/data_quality_score")
