@@ -281,8 +281,33 @@ def check_iqr_outliers(df: DataFrame, col: str, group_by: Sequence[str] = (),
     return rows if with_bounds else rows.drop(lo_name, hi_name)
 
 
+def check_iqr_outliers_bounds(df: DataFrame, col: str, group_by: Sequence[str] = (),
+                              where: Column | None = None, multiplier: float = 1.5,
+                              min_records: int | None = 20) -> DataFrame:
+    """As ``check_iqr_outliers``, with each row's ``lower_bound`` and ``upper_bound``."""
+    return check_iqr_outliers(df, col, group_by, where, multiplier, min_records,
+                              with_bounds=True, bound_names=("lower_bound", "upper_bound"))
+
+
 # ------------------------------------------------------------------ business rules
 
+def check_amount_outliers(orders: DataFrame, id_col: str = "order_id",
+                          amount_col: str = "order_amount",
+                          multiplier: float = 1.5) -> DataFrame:
+    """``order_id, order_amount, lower_fence, upper_fence`` for amounts outside the global
+    interquartile fences (no minimum sample); NULL amounts are ignored."""
+    base = orders.filter(F.col(amount_col).isNotNull())
+    lo, hi = fence_values(quartile_fences(base, amount_col, (), multiplier))
+    v = F.col(amount_col).cast("double")
+    return base.filter((v < lo) | (v > hi)).select(
+        id_col, amount_col, lo.alias("lower_fence"), hi.alias("upper_fence"))
+
+
+def check_daily_revenue(daily: DataFrame) -> DataFrame:
+    """Days of a daily revenue profile whose status is an anomaly."""
+    return daily.filter(F.col("status").isin("LOW_ANOMALY", "HIGH_ANOMALY"))
+
+
 def check_event_after_creation(listings: DataFrame, reviews: DataFrame,
                                limit: int | None = None) -> DataFrame:
     """``listing_id`` once per review dated strictly before its listing's creation.

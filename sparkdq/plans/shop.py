@@ -11,9 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdq.functions.stats import fence_values, quartile_fences
-from sparkdq.functions.text import (CURRENCY_EXTRA_PLACEHOLDERS, is_iso_date_text,
-                                    is_placeholder)
+from sparkdq.functions.text import CURRENCY_EXTRA_PLACEHOLDERS, is_iso_date_text
 from sparkdq.operators import checks, modeling, profiling
 from sparkdq.plans import DEFAULT_AS_OF, catalog
 from sparkdq.sources.tables import Sources, read_table
@@ -186,20 +184,14 @@ def amount_outliers_by_currency(spark: SparkSession, base_dir: str) -> DataFrame
 
 def category_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive amounts outside 3 IQR of their category (groups of 100+), with bounds."""
-    return checks.check_iqr_outliers(
+    return checks.check_iqr_outliers_bounds(
         read_table(spark, base_dir, "category_orders"), "order_amount", ["category"],
-        where=F.col("order_amount") > 0, multiplier=3.0, min_n=100, with_bounds=True,
-        bound_names=("lower_bound", "upper_bound"))
+        where=F.col("order_amount") > 0, multiplier=3.0, min_records=100)
 
 
 def order_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order amounts outside the global 1.5 IQR fences, with the fences (warning)."""
-    orders = read_table(spark, base_dir, "category_orders")
-    base = orders.filter(F.col("order_amount").isNotNull())
-    lo, hi = fence_values(quartile_fences(base, "order_amount", (), 1.5))
-    v = F.col("order_amount").cast("double")
-    return base.filter((v < lo) | (v > hi)).select(
-        "order_id", "order_amount", lo.alias("lower_fence"), hi.alias("upper_fence"))
+    return checks.check_amount_outliers(read_table(spark, base_dir, "category_orders"))
 
 
 def daily_revenue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,8 +201,7 @@ def daily_revenue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_revenue_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days whose revenue is a LOW or HIGH anomaly (warning)."""
-    return daily_revenue_anomalies(spark, base_dir).filter(
-        F.col("status").isin("LOW_ANOMALY", "HIGH_ANOMALY"))
+    return checks.check_daily_revenue(daily_revenue_anomalies(spark, base_dir))
 
 
 # ----------------------------------------------------------------- business rules
