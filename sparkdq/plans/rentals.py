@@ -62,18 +62,25 @@ def host_dimension_with_contract(spark: SparkSession, base_dir: str,
     return publish(host_dimension(spark, base_dir), f"{folder}/dim_hosts_cleansed")
 
 
-def listings_with_hosts(spark: SparkSession, base_dir: str,
-                        warehouse: str | None = None) -> DataFrame:
-    """Write ``dim_listings_w_hosts`` after checking that the join did not fan out."""
-    folder = _folder(spark, warehouse, "dim_listings_w_hosts")
-    listings = cleansed_listings(spark, base_dir)
-    stored = publish(joined_listings(spark, base_dir), f"{folder}/dim_listings_w_hosts")
+def publish_listings_with_hosts(listings: DataFrame, hosts: DataFrame, path: str) -> DataFrame:
+    """Join cleansed listings to hosts, write the result to ``path`` and check that the
+    join did not fan out (the stored row count equals the listing count)."""
+    stored = publish(modeling.listings_with_hosts(listings, hosts), path)
     fanout = checks.check_equal_row_count(stored, listings).take(1)
     if fanout:
         raise ValueError(f"listing-host join changed the row count: {fanout[0].asDict()}")
     return stored
 
 
+def listings_with_hosts(spark: SparkSession, base_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
+    """Write ``dim_listings_w_hosts`` after checking that the join did not fan out."""
+    folder = _folder(spark, warehouse, "dim_listings_w_hosts")
+    hosts = modeling.stage_hosts(read_table(spark, base_dir, "raw_hosts"))
+    return publish_listings_with_hosts(cleansed_listings(spark, base_dir), hosts,
+                                       f"{folder}/dim_listings_w_hosts")
+
+
 # ----------------------------------------------------------------- review fact
 
 def review_fact_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +159,10 @@ def build_rentals_models(spark: SparkSession, base_dir: str, folder: str) -> lis
     builders = {
         "dim_listings_cleansed": lambda: stage_and_cleanse_listings(spark, base_dir, folder),
         "dim_hosts_cleansed": lambda: host_dimension_with_contract(spark, base_dir, folder),
-        "dim_listings_w_hosts": lambda: listings_with_hosts(spark, base_dir, folder),
+        "dim_listings_w_hosts": lambda: publish_listings_with_hosts(
+            spark.read.parquet(f"{folder}/dim_listings_cleansed"),
+            spark.read.parquet(f"{folder}/dim_hosts_cleansed"),
+            f"{folder}/dim_listings_w_hosts"),
         "fct_reviews": lambda: load_review_fact(spark, review_fact_source(spark, base_dir),
                                                 f"{folder}/fct_reviews"),
         "mart_fullmoon_reviews": lambda: publish(
