@@ -30,9 +30,10 @@ class Check:
 
     ``violations`` receives the mapping of table name to DataFrame.  ``predicate``, when
     set, is the row-level failure condition over ``table``: the suite then counts it in
-    the table's shared scan instead of running the violations query.  ``denominator`` is
+    the table's shared scan instead of running the violations query.  ``unit`` is
     ``'rows'`` (thresholds compare the failure count) or ``'fraction'`` (failures divided
-    by the table's rows).
+    by the table's rows); ``warn_if`` and ``error_if`` are thresholds such as ``'!= 0'``
+    or ``'> 0.05'``.
     """
 
     name: str

@@ -113,3 +113,37 @@ def test_scd2_timestamp_null_updated_at_compares_with_valid_from(spark):
     h = incremental.scd2_timestamp(h, run2, "id", "upd", D(2024, 2, 2))
     got = _sorted((r.valid_from, r.valid_to) for r in h.collect())
     assert got == _sorted([(D(2024, 2, 1), D(2024, 2, 1, 12)), (D(2024, 2, 1, 12), None)])
+
+
+def test_merge_upsert_matches_brute_force(spark):
+    hypothesis = pytest.importorskip("hypothesis")
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.sampled_from(["a", "b", None]),
+                    st.one_of(st.none(), st.integers(0, 3)))
+    schema = "k long, v string, loaded long"
+
+    def brute(batches):
+        state = {}
+        for batch in batches:
+            best = {}
+            for k, v, loaded in batch:
+                if k is None:
+                    continue
+                cand = (loaded is not None, loaded or 0, v is not None, v or "")
+                if k not in best or cand > best[k][0]:
+                    best[k] = (cand, (k, v, loaded))
+            state.update({k: r for k, (_, r) in best.items()})
+        return sorted(state.values(), key=lambda t: t[0])
+
+    @hypothesis.settings(max_examples=12, deadline=None)
+    @hypothesis.given(st.lists(st.lists(row, max_size=6), min_size=1, max_size=3))
+    def check(batches):
+        state = None
+        for batch in batches:
+            state = incremental.merge_upsert(state, spark.createDataFrame(batch, schema),
+                                             ["k"], ["loaded", "v"])
+        got = sorted((tuple(r) for r in state.collect()), key=lambda t: t[0])
+        assert got == brute(batches)
+
+    check()
