@@ -30,7 +30,10 @@ class Check:
 
     ``violations`` receives the mapping of table name to DataFrame.  ``predicate``, when
     set, is the row-level failure condition over ``table``: the suite then counts it in
-    the table's shared scan instead of running the violations query.  ``unit`` is
+    the table's shared scan instead of running the violations query.  ``value_rule``,
+    when set, fails a distinct value of ``column`` given ``(value, row count)``; the
+    failures are the number of failing distinct values, and all such checks of a table
+    share one pass of value counts.  ``unit`` is
     ``'rows'`` (thresholds compare the failure count) or ``'fraction'`` (failures divided
     by the table's rows); ``warn_if`` and ``error_if`` are thresholds such as ``'!= 0'``
     or ``'> 0.05'``.
@@ -45,6 +48,7 @@ class Check:
     description: str = ""
     impact: str | None = None
     predicate: Callable[[], Column] | None = None
+    value_rule: Callable[[Column, Column], Column] | None = None
     warn_if: str = "!= 0"
     error_if: str = "!= 0"
     unit: str = "rows"
@@ -414,3 +418,33 @@ def count_row_failures(tables: dict[str, DataFrame],
             for i, column, _ in items])))
         out = part if out is None else out.unionByName(part)
     return out.orderBy("_pos").drop("_pos")
+
+
+def count_value_failures(tables: dict[str, DataFrame],
+                         uses: Sequence[tuple[str, str, str, Callable[[Column, Column], Column]]]
+                         ) -> DataFrame:
+    """Failing distinct values of many value-level rules, one scan per table.
+
+    ``uses`` holds ``(table_name, column, check_name, rule)`` where ``rule(value, n)``
+    fails a distinct non-NULL value occurring ``n`` times.  Each table's checked columns
+    are exploded into ``(column, value)`` pairs and counted once (map-side combined);
+    the result has ``check_name, failures``.
+    """
+    by_table: dict[str, list[tuple[str, str, Callable]]] = {}
+    for table, column, name, rule in uses:
+        by_table.setdefault(table, []).append((column, name, rule))
+    out = None
+    for table, items in by_table.items():
+        columns = sorted({c for c, _, _ in items})
+        df = tables[table]
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+            for c in columns])).alias("_p")).select("_p.*").filter(F.col("value").isNotNull())
+        counted = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        aggs = [F.count_if((F.col("column") == c) & rule(F.col("value"), F.col("n"))).alias(f"f{i}")
+                for i, (c, _, rule) in enumerate(items)]
+        part = counted.agg(*aggs).select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.col(f"f{i}").alias("failures"))
+            for i, (_, name, _) in enumerate(items)])))
+        out = part if out is None else out.unionByName(part)
+    return out

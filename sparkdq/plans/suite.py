@@ -59,10 +59,12 @@ def declared_checks(as_of: _dt.datetime = DEFAULT_AS_OF) -> list[Check]:
     for table, col in catalog.UNIQUE_USES:
         out.append(Check(f"unique_{table}_{col}", table, col, "uniqueness",
                          lambda t, tb=table, c=col: checks.check_unique(t[tb], c),
+                         value_rule=lambda value, n: n > 1,
                          description=f"{col} of {table} holds no value twice"))
     for table, col, values in catalog.ACCEPTED_VALUES:
         out.append(Check(f"accepted_values_{table}_{col}", table, col, "validity",
                          lambda t, tb=table, c=col, v=values: checks.check_accepted_values(t[tb], c, v),
+                         value_rule=lambda value, n, v=values: ~value.isin(list(v)),
                          description=f"{col} of {table} is one of {', '.join(values)}"))
     for child, ccol, parent, pcol in catalog.RELATIONSHIPS:
         out.append(Check(f"relationships_{child}_{ccol}", child, ccol, "consistency",

@@ -44,6 +44,6 @@ def test_suite_counts_equal_each_checks_violations(spark, sf_dir):
     graded = {r.test_name: r.failure_count
               for r in suite.graded_checks(spark, sf_dir).collect()}
     for check in suite.declared_checks():
-        if check.predicate is not None:
+        if check.predicate is not None or check.value_rule is not None:
             assert graded[check.name] == check.violations(tables).count(), check.name
     assert len(graded) == len(suite.declared_checks())
