@@ -1,10 +1,11 @@
 """Load jobs that maintain state across runs: keyed upserts, type-2 history, backfills
 and appends with schema drift.
 
-Each run computes the next state of its table from the stored state and the new batch,
-and writes it as a new version (``sparkdq.sources.sinks.VersionedTable``), so a run
-never overwrites a table it is reading and a failed run leaves the last good version in
-place.
+Keyed upserts rewrite only the hash buckets of the key that a batch touches.  History
+and drift appends compute the next state of their table from the stored state and the
+new batch and write it as a new version (``sparkdq.sources.sinks.VersionedTable``), so
+a run never overwrites a table it is reading and a failed run leaves the last good
+version in place.
 """
 
 from __future__ import annotations
@@ -12,26 +13,63 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkdq.operators import incremental
 from sparkdq.sources.sinks import VersionedTable, append_table, read_if_exists
 
 
+BUCKET_COLUMN = "_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """The hash bucket of a key, stable across runs (``xxhash64``)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def merge_into(spark: SparkSession, batch: DataFrame, keys: Sequence[str],
+               order: Sequence[str], root: str, buckets: int = 64) -> DataFrame:
+    """Merge one batch into the keyed table at ``root``, rewriting only touched buckets.
+
+    The table is stored partitioned by a hash bucket of the key.  Target rows of the
+    buckets the batch touches are read (partition pruning), merged with the batch (a key
+    keeps its greatest row by ``order``; rows with a NULL key are left out), materialised
+    with ``checkpoint()`` in the cluster's checkpoint folder so the write does not read
+    what it overwrites, and written back with a dynamic partition overwrite.  Untouched
+    buckets are not rewritten.  A merge is idempotent, so a run interrupted during the
+    overwrite converges when it is replayed.
+    """
+    best = incremental.latest_per_key(batch, keys, order)
+    best = best.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    target = read_if_exists(spark, root)
+    if target is None:
+        best.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(root)
+        return spark.read.parquet(root).drop(BUCKET_COLUMN)
+    touched = best.select(BUCKET_COLUMN).distinct()
+    affected = target.join(touched, BUCKET_COLUMN, "left_semi")
+    aligned = incremental.align_schema(affected, best, "sync_all_columns")
+    merged = (aligned.join(best.select(*keys), list(keys), "left_anti")
+              .unionByName(best)).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(root))
+    return spark.read.parquet(root).drop(BUCKET_COLUMN)
+
+
 def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], keys: Sequence[str],
-                  order: Sequence[str], root: str) -> DataFrame:
+                  order: Sequence[str], root: str, buckets: int = 64) -> DataFrame:
     """Merge each batch into the keyed table at ``root`` (written after every batch).
 
     Within a batch a key keeps its greatest row by ``order`` (NULL lowest).  Rows with a
     NULL key cannot be merged; they are appended to ``<root>_rejected``.  Replaying a
     batch leaves the table unchanged.  Returns the final table.
     """
-    table = VersionedTable(spark, root)
+    table = None
     for batch in batches:
         rejected = incremental.null_key_rows(batch, keys)
         append_table(rejected, f"{root}_rejected")
-        table.commit(incremental.merge_upsert(table.current(), batch, keys, order))
-    return table.current()
+        table = merge_into(spark, batch, keys, order, root, buckets)
+    return table
 
 
 def snapshot_runs(spark: SparkSession, runs: Iterable[tuple[_dt.datetime, DataFrame]],
