@@ -14,8 +14,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdq.functions.text import (CURRENCY_EXTRA_PLACEHOLDERS, PLACEHOLDERS,
-                                    is_iso_date_text, is_placeholder, parse_date_lenient)
+from sparkdq.functions.text import (CURRENCY_EXTRA_PLACEHOLDERS, PLACEHOLDERS, digits_only,
+                                    is_iso_date_text, is_one_repeated_digit, is_placeholder,
+                                    parse_date_lenient)
 from sparkdq.operators import checks, geo, modeling, monitoring, profiling
 from sparkdq.operators.checks import Check
 from sparkdq.plans import DEFAULT_AS_OF, catalog
@@ -124,6 +125,8 @@ def declared_checks(as_of: _dt.datetime = DEFAULT_AS_OF) -> list[Check]:
                    description="listings ask for at least one night"),
         Check("repeated_digit_phone_shop_customers", "shop_customers", "phone_number", "validity",
               lambda t: checks.check_repeated_digit_phone(t["shop_customers"], "phone_number"),
+              predicate=lambda: F.col("phone_number").isNotNull()
+              & is_one_repeated_digit(digits_only("phone_number")),
               description="phone numbers are not one digit repeated"),
         Check("phone_country_shop_customers", "shop_customers", "phone_number", "consistency",
               lambda t: checks.check_phone_country(
