@@ -37,7 +37,7 @@ def _by_bucket(df: DataFrame, keys: Sequence[str], files_per_bucket: int) -> Dat
 
 def merge_into(spark: SparkSession, batch: DataFrame, keys: Sequence[str],
                order: Sequence[str], root: str, buckets: int = 64,
-               files_per_bucket: int = 1) -> DataFrame:
+               files_per_bucket: int = 1, bucket: Column | None = None) -> DataFrame:
     """Merge one batch into the keyed table at ``root``, rewriting only touched buckets.
 
     The table is stored partitioned by a hash bucket of the key.  Target rows of the
@@ -48,9 +48,14 @@ def merge_into(spark: SparkSession, batch: DataFrame, keys: Sequence[str],
     that each bucket is at most ``files_per_bucket`` files.  Untouched buckets are not
     rewritten.  A merge is idempotent, so a run interrupted during the
     overwrite converges when it is replayed.
+
+    ``bucket`` replaces the hash bucket with any expression that is a function of the
+    key alone, e.g. ``floor(order_id / 1e6)`` for ids issued in time order, so that a
+    day's batch touches few buckets.
     """
     best = incremental.latest_per_key(batch, keys, order)
-    best = best.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    best = best.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets) if bucket is None
+                           else bucket.cast("long"))
     target = read_if_exists(spark, root)
     if target is None:
         (_by_bucket(best, keys, files_per_bucket).write.mode("overwrite")
