@@ -147,3 +147,48 @@ def test_merge_upsert_matches_brute_force(spark):
         assert got == brute(batches)
 
     check()
+
+
+def test_scd2_invariants_over_random_extracts(spark):
+    hypothesis = pytest.importorskip("hypothesis")
+    from hypothesis import strategies as st
+
+    schema = "id long, name string, upd timestamp_ntz"
+    extract = st.dictionaries(
+        st.integers(0, 5),
+        st.tuples(st.sampled_from(["a", "b", None]),
+                  st.one_of(st.none(), st.integers(0, 5).map(lambda d: D(2024, 1, 1 + d)))),
+        max_size=5)
+
+    def invariants(h):
+        rows = h.collect()
+        opens = {}
+        for r in rows:
+            assert r.valid_to is None or r.valid_to > r.valid_from
+            if r.valid_to is None:
+                opens[r.id] = opens.get(r.id, 0) + 1
+        assert all(n == 1 for n in opens.values())
+        by_id = {}
+        for r in rows:
+            by_id.setdefault(r.id, []).append((r.valid_from, r.valid_to))
+        for spans in by_id.values():
+            spans.sort()
+            for (a_from, a_to), (b_from, _) in zip(spans, spans[1:]):
+                assert a_to is not None and a_to <= b_from
+
+    @hypothesis.settings(max_examples=8, deadline=None)
+    @hypothesis.given(st.lists(extract, min_size=1, max_size=3), st.booleans())
+    def check(extracts, by_time):
+        h = None
+        for day, ex in enumerate(extracts):
+            df = spark.createDataFrame([(k, n, u) for k, (n, u) in ex.items()], schema)
+            as_of = D(2024, 2, 1 + day)
+            h = (incremental.scd2_timestamp(h, df, "id", "upd", as_of) if by_time
+                 else incremental.scd2_check(h, df, "id", ["name"], as_of))
+            h = spark.createDataFrame(h.collect(), h.schema)
+            invariants(h)
+        replay = (incremental.scd2_timestamp(h, df, "id", "upd", as_of) if by_time
+                  else incremental.scd2_check(h, df, "id", ["name"], as_of))
+        assert _sorted(tuple(r) for r in replay.collect()) == _sorted(tuple(r) for r in h.collect())
+
+    check()
