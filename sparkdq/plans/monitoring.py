@@ -141,6 +141,15 @@ def quality_score_upsert(spark: SparkSession, base_dir: str, warehouse: str | No
     return merge_score(spark, monitoring.quality_score(results), f"{folder}/data_quality_score")
 
 
+def check_failure_trend(spark: SparkSession, base_dir: str, warehouse: str | None = None,
+                        as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Failures of every check in every ingested run, with the change since the check's
+    previous run: which checks regress from night to night."""
+    folder = _folder(spark, warehouse, "check_failure_trend")
+    results = load_check_results(spark, base_dir, f"{folder}/check_results", as_of)
+    return monitoring.failure_trend(results)
+
+
 def results_report(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                    as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The latest ingested check run, one row per check, for dashboards."""
@@ -293,3 +302,13 @@ hours AS (
 SELECT unique_id, max_loaded_at, hours_since_update, status, snapshotted_at, {_COLOUR_SQL}
 FROM hours
 """
+
+CHECK_FAILURE_TREND_SQL = f"""
+WITH results AS ({INGEST_CHECK_RESULTS_SQL}),
+run_at AS (SELECT invocation_id, max(detected_at) AS run_at FROM results GROUP BY invocation_id)
+SELECT test_unique_id, test_name, invocation_id, run_at, test_result, failure_count,
+       lag(failure_count) OVER w AS previous_failure_count,
+       failure_count - lag(failure_count) OVER w AS failure_change
+FROM results JOIN run_at USING (invocation_id)
+WINDOW w AS (PARTITION BY test_unique_id ORDER BY run_at ASC NULLS FIRST, invocation_id)
+"""
