@@ -256,27 +256,72 @@ def _value_predicates(f: T.StructField, v: Column, as_of: _dt.datetime) -> dict[
     return out
 
 
-def _sort_key(f: T.StructField, v: Column) -> Column | None:
-    """An order-preserving key for the minimum and maximum of numeric and date columns."""
-    fam = type_family(f.dataType)
-    none_d, none_x = F.lit(None).cast("decimal(38,18)"), F.lit(None).cast("double")
-    if fam == "numeric":
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            return F.struct(none_d.alias("d"), v.cast("double").alias("x"))
-        return F.struct(v.try_cast("decimal(38,18)").alias("d"), none_x.alias("x"))
-    if fam in ("date", "timestamp"):
-        micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast(T.TimestampNTZType()),
-                                  v.cast(T.TimestampNTZType()))
-        return F.struct(micros.cast("decimal(38,18)").alias("d"), none_x.alias("x"))
+_EPOCH_DAY = _dt.date(1970, 1, 1)
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _epoch_ntz() -> Column:
+    return F.lit(_EPOCH).cast(T.TimestampNTZType())
+
+
+def _long_key(f: T.StructField) -> Column | None:
+    """A 64-bit key that keeps equality and order of integral, short decimal, date and
+    timestamp values (unscaled decimal, days or microseconds since 1970); else None."""
+    c, dt = F.col(f.name), f.dataType
+    if isinstance(dt, _INTEGRAL):
+        return c.cast("long")
+    if isinstance(dt, T.DecimalType) and dt.precision <= 18:
+        return (c * F.lit(10 ** dt.scale)).cast("long")
+    if isinstance(dt, T.DateType):
+        return F.datediff(c, F.lit(_EPOCH_DAY)).cast("long")
+    if isinstance(dt, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c)
+    if isinstance(dt, T.TimestampType):
+        return F.unix_micros(c)
     return None
 
 
+def _text_key(f: T.StructField) -> Column:
+    """The value as canonical text, for types without a 64-bit key."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+        c = c + F.lit(0.0)  # -0.0 and 0.0 are one value
+    return c.cast("string")
+
+
+def _from_long(f: T.StructField, k: Column) -> Column:
+    """The value of a column back from its 64-bit key."""
+    dt = f.dataType
+    if isinstance(dt, _INTEGRAL):
+        return k.cast(dt)
+    if isinstance(dt, T.DecimalType):
+        return (k.cast(f"decimal({dt.precision},0)") / F.lit(10 ** dt.scale)).cast(dt)
+    if isinstance(dt, T.DateType):
+        return F.date_add(F.lit(_EPOCH_DAY), k.cast("int"))
+    if isinstance(dt, T.TimestampNTZType):
+        return F.timestamp_add("MICROSECOND", k, _epoch_ntz())
+    return F.timestamp_micros(k)
+
+
 def _value_pairs(df: DataFrame) -> DataFrame:
-    """``idx, key, cnt``: how often each value (as text) occurs in each column."""
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("idx"), _value_key(f).alias("key"))
-        for i, f in enumerate(df.schema.fields)])).alias("_p")).select("_p.idx", "_p.key")
-    return pairs.groupBy("idx", "key").agg(F.count(F.lit(1)).alias("cnt"))
+    """``idx, kl, ks, cnt``: how often each value occurs in each column.
+
+    A value is keyed by a 64-bit number where its type allows (``kl``), else by its
+    text (``ks``); numbers and times never pass through text on the hot path.
+    """
+    structs = []
+    for i, f in enumerate(df.schema.fields):
+        kl = _long_key(f)
+        structs.append(F.struct(
+            F.lit(i).alias("idx"),
+            (kl if kl is not None else F.lit(None).cast("long")).alias("kl"),
+            (F.lit(None).cast("string") if kl is not None else _text_key(f)).alias("ks")))
+    pairs = df.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
+    return pairs.groupBy("idx", "kl", "ks").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _present() -> Column:
+    return F.col("kl").isNotNull() | F.col("ks").isNotNull()
 
 
 def _column_names(df: DataFrame) -> DataFrame:
@@ -286,10 +331,10 @@ def _column_names(df: DataFrame) -> DataFrame:
 
 def _exact_uniqueness(name: str, df: DataFrame) -> DataFrame:
     counted = _value_pairs(df)
-    key, cnt, zero = F.col("key"), F.col("cnt"), F.lit(0).cast("bigint")
+    cnt, zero = F.col("cnt"), F.lit(0).cast("bigint")
     per_column = counted.groupBy("idx").agg(
-        F.sum(cnt).alias("total"), F.sum(F.when(key.isNotNull(), cnt)).alias("nn"),
-        F.count(key).alias("uniq"))
+        F.sum(cnt).alias("total"), F.sum(F.when(_present(), cnt)).alias("nn"),
+        F.count(F.when(_present(), F.lit(1))).alias("uniq"))
     rows = _column_names(df).join(F.broadcast(per_column), "idx", "left")
     uniq, nn = F.coalesce("uniq", zero), F.coalesce("nn", zero)
     return rows.select(
@@ -298,22 +343,16 @@ def _exact_uniqueness(name: str, df: DataFrame) -> DataFrame:
         (nn - uniq).alias("duplicates"))
 
 
-def _value_key(f: T.StructField) -> Column:
-    """The value as canonical text (equal values, equal text)."""
-    c = F.col(f.name)
-    if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-        c = c + F.lit(0.0)  # -0.0 and 0.0 are one value
-    return c.cast("string")
-
-
 def _column_stats_one(name: str, df: DataFrame, as_of: _dt.datetime,
                       with_exact_placeholders: bool) -> DataFrame:
     fields = df.schema.fields
     counted = _value_pairs(df)
 
-    idx, key, cnt = F.col("idx"), F.col("key"), F.col("cnt")
-    typed = [key if isinstance(f.dataType, T.StringType) else key.cast(f.dataType)
-             for f in fields]
+    idx, kl, ks, cnt = F.col("idx"), F.col("kl"), F.col("ks"), F.col("cnt")
+    long_keyed = [_long_key(f) is not None for f in fields]
+    typed = [_from_long(f, kl) if long_keyed[i]
+             else (ks if isinstance(f.dataType, T.StringType) else ks.cast(f.dataType))
+             for i, f in enumerate(fields)]
     preds = [_value_predicates(f, typed[i], as_of) for i, f in enumerate(fields)]
 
     def by_column(pick) -> Column | None:
@@ -331,27 +370,41 @@ def _column_stats_one(name: str, df: DataFrame, as_of: _dt.datetime,
 
     metrics = [m for m in VALIDITY_METRICS if not m.endswith("_length")
                and m != "length_stddev"] + list(TEXT_COUNT_METRICS)
-    sort = by_column(lambda i, f: _sort_key(f, typed[i]))
+    ordered = [type_family(f.dataType) in ("numeric", "date", "timestamp") for f in fields]
+    # Keys of 64-bit keyed columns sort like their values; other ordered columns (floating
+    # point, decimals over 18 digits) get their own exact minimum and maximum.
+    sort = by_column(lambda i, f: kl if long_keyed[i] and ordered[i] else None)
+    own_range = [i for i in range(len(fields)) if ordered[i] and not long_keyed[i]]
     is_text = by_column(lambda i, f: F.lit(True) if type_family(f.dataType) == "text" else None)
-    length = F.when(key.isNotNull() & F.coalesce(is_text, F.lit(False)), F.length(key))
+    is_text = F.lit(False) if is_text is None else F.coalesce(is_text, F.lit(False))
+    length = F.when(ks.isNotNull() & is_text, F.length(ks))
     big = length.cast("decimal(38,0)")
     aggs = [F.sum(cnt).alias("total_rows"),
-            F.coalesce(F.sum(F.when(key.isNotNull(), cnt)), F.lit(0).cast("bigint")).alias("nn"),
-            F.count(key).alias("distinct_count"),
+            F.coalesce(F.sum(F.when(_present(), cnt)), F.lit(0).cast("bigint")).alias("nn"),
+            F.count(F.when(_present(), F.lit(1))).alias("distinct_count"),
             *[weighted(by_column(lambda i, f, m=m: preds[i].get(m))).alias(m) for m in metrics],
             F.min(length).cast("bigint").alias("min_length"),
             F.max(length).cast("bigint").alias("max_length"),
             F.sum(big * cnt).alias("_s1"), F.sum(big * big * cnt).alias("_s2"),
             F.sum(F.when(length.isNotNull(), cnt)).alias("_n")]
     if sort is not None:
-        keyed_sort = F.when(key.isNotNull(), sort)
-        aggs += [F.min_by(key, keyed_sort).alias("min_value"),
-                 F.max_by(key, keyed_sort).alias("max_value")]
-    else:
-        aggs += [F.lit(None).cast("string").alias("min_value"),
-                 F.lit(None).cast("string").alias("max_value")]
+        aggs += [F.min(sort).alias("_min"), F.max(sort).alias("_max")]
+    for i in own_range:
+        value = F.when(idx == i, typed[i])
+        aggs += [F.min(value).alias(f"_min{i}"), F.max(value).alias(f"_max{i}")]
     per_column = counted.groupBy("idx").agg(*aggs)
 
+    def render(bound: str) -> Column:
+        """The least or greatest value as text, rebuilt once per column from its key."""
+        def pick(i: int, f: T.StructField) -> Column | None:
+            if not ordered[i]:
+                return None
+            if long_keyed[i]:
+                return _from_long(f, F.col(bound)).cast("string")
+            return F.col(f"{bound}{i}").cast("string")
+        expr = by_column(pick)
+        return F.lit(None).cast("string") if expr is None else expr
+
     meta = df.sparkSession.createDataFrame(
         [(i, f.name, f.dataType.simpleString().lower(), type_family(f.dataType) == "text")
          for i, f in enumerate(fields)],
@@ -377,7 +430,8 @@ def _column_stats_one(name: str, df: DataFrame, as_of: _dt.datetime,
            F.coalesce("invalid_placeholders", zero).alias("invalid_placeholders"),
            F.coalesce("distinct_count", zero).alias("distinct_count"),
            F.round(F.try_divide(F.col("distinct_count") * 100.0, nn), 2).alias("cardinality_prcnt"),
-           "min_value", "max_value", _ts(as_of).alias("profiled_at")]
+           render("_min").alias("min_value"), render("_max").alias("max_value"),
+           _ts(as_of).alias("profiled_at")]
     for m in VALIDITY_METRICS:
         if m == "min_length" or m == "max_length":
             out.append(text_only(F.col(m)).alias(m))
@@ -397,8 +451,9 @@ def profile_column_stats(tables: Tables, as_of: _dt.datetime,
     """Per column, in one scan of each table: the base statistics then the validity
     metrics.
 
-    The table is read once and every row is exploded into narrow ``(column, value as
-    text)`` pairs, which are counted with map-side combining: a value repeated in many
+    The table is read once and every row is exploded into narrow ``(column, value)``
+    pairs (numbers and times as 64-bit keys, other values as text), which are counted
+    with map-side combining: a value repeated in many
     rows travels once per partition.  Every metric is then evaluated once per distinct
     value and weighted by its count, so regexes and date parsing run per value, not per
     row, and exact distinct counts need no row expansion.  ``min_value``/``max_value``

@@ -128,3 +128,23 @@ def test_derived_profiles_equal_direct_profiles(spark, sf_dir):
     assert rows(derived["profile_validity"]) == rows(profiling.profile_validity(tables, AS_OF))
     assert rows(derived["profile_table_overview"]) == rows(
         profiling.profile_table_overview(tables, AS_OF))
+
+
+def test_column_stats_other_types_and_empty_table(spark):
+    rows = [(1.5, True, Decimal("12345678901234567890.1234567890"), dt.datetime(2024, 1, 6, 10)),
+            (-0.0, False, Decimal("-1.0000000000"), dt.datetime(2024, 1, 1)),
+            (0.0, True, None, None),
+            (None, None, Decimal("-1.0000000000"), dt.datetime(2024, 1, 6, 10))]
+    df = spark.createDataFrame(rows, "x double, b boolean, big decimal(38,10), ts timestamp")
+    got = _by_col(profiling.profile_column_stats({"t": df}, AS_OF))
+    assert (got["x"].distinct_count, got["x"].min_value, got["x"].max_value) == (2, "0.0", "1.5")
+    assert got["x"].negative_values == 0 and got["x"].zero_values == 2
+    assert got["b"].distinct_count == 2 and got["b"].min_value is None
+    assert got["big"].distinct_count == 2 and got["big"].min_value == "-1.0000000000"
+    assert got["big"].max_value == "12345678901234567890.1234567890"
+    assert got["ts"].distinct_count == 2 and got["ts"].weekend_dates == 2
+    empty = profiling.profile_column_stats({"e": df.limit(0)}, AS_OF).collect()
+    assert {r.column_name: (r.total_rows, r.distinct_count, r.cardinality_prcnt)
+            for r in empty} == {c: (0, 0, None) for c in ("x", "b", "big", "ts")}
+    uniq = _by_col(profiling.profile_uniqueness({"t": df}))
+    assert (uniq["x"].unique_records, uniq["x"].duplicates) == (2, 1)
