@@ -58,6 +58,17 @@ def quartile_fences(df: DataFrame, value_col: str, group_cols: Sequence[str] = (
                         lower.alias("lower_fence"), upper.alias("upper_fence"))
 
 
+def percent(part: Column, whole: Column, decimals: int) -> Column:
+    """``100 * part / whole`` rounded half up to ``decimals`` places, as a double.
+
+    The division is done in decimal arithmetic, so a value such as 12.345 rounds to
+    12.35 (a double division would land just below and round down).  NULL when
+    ``whole`` is 0 or NULL.
+    """
+    exact = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
+    return F.round(exact, decimals).cast("double")
+
+
 def fence_values(fences: DataFrame) -> tuple[Column, Column]:
     """The lower and upper fence of a one-row fence table as Columns.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkdq.functions.stats import fence_values, quartile_fences
+from sparkdq.functions.stats import fence_values, percent, quartile_fences
 from sparkdq.functions.text import (COMPLETENESS_PLACEHOLDERS, PLACEHOLDERS, name_like,
                                     parse_date_lenient)
 from sparkdq.operators.checks import type_family
@@ -425,11 +425,11 @@ def _column_stats_one(name: str, df: DataFrame, as_of: _dt.datetime,
     out = [F.lit(name).alias("table_name"), "column_name", "data_type",
            total.alias("total_rows"), nn.alias("non_null_count"),
            (total - nn).alias("null_count"),
-           F.round(F.try_divide((total - nn) * 100.0, total), 2).alias("null_percent"),
+           percent(total - nn, total, 2).alias("null_percent"),
            F.coalesce("empty_values", zero).alias("empty_values"),
            F.coalesce("invalid_placeholders", zero).alias("invalid_placeholders"),
            F.coalesce("distinct_count", zero).alias("distinct_count"),
-           F.round(F.try_divide(F.col("distinct_count") * 100.0, nn), 2).alias("cardinality_prcnt"),
+           percent(F.col("distinct_count"), nn, 2).alias("cardinality_prcnt"),
            render("_min").alias("min_value"), render("_max").alias("max_value"),
            _ts(as_of).alias("profiled_at")]
     for m in VALIDITY_METRICS:
@@ -545,7 +545,7 @@ def value_distribution(tables: Tables, columns: Mapping[str, Sequence[str]],
         counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
         part = counts.select(
             F.lit(name).alias("table_name"), "column_name", "value", "row_count",
-            F.round(F.col("row_count") * 100.0 / total, 2).alias("percent"),
+            percent(F.col("row_count"), total, 2).alias("percent"),
             _ts(as_of).alias("profiled_at"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -69,3 +69,11 @@ def test_stable_key_separates_null_from_empty(spark):
     df = spark.createDataFrame([(1, None), (1, ""), (1, None)], "a long, b string")
     keys = [r[0] for r in df.select(stable_key("a", "b")).collect()]
     assert keys[0] == keys[2] and keys[0] != keys[1]
+
+
+def test_percent_rounds_half_up_exactly(spark):
+    from sparkdq.functions.stats import percent
+
+    df = spark.createDataFrame([(2469, 20000), (1, 3), (0, 0), (1, 8)], "a long, b long")
+    got = [r[0] for r in df.select(percent(F.col("a"), F.col("b"), 2)).collect()]
+    assert got == [12.35, 33.33, None, 12.5]
