@@ -107,3 +107,17 @@ def test_address_mismatches_not_found_and_priority(spark):
     assert got == {1: ("se", "Namibia", "Springfield", "na"),
                    2: ("se", "Not Found", "Not Found", "Not Found"),
                    3: (None, "Not Found", "Not Found", "Not Found")}
+
+
+def test_nightly_build_skips_dependants_of_a_failed_model(spark, sf_dir, monkeypatch):
+    import tempfile
+
+    from sparkdq.plans import rentals
+
+    def broken(*args, **kwargs):
+        raise ContractError("host contract broken for the test")
+
+    monkeypatch.setattr(rentals, "host_dimension_with_contract", broken)
+    folder = tempfile.mkdtemp(prefix="nightly-", dir="/tmp")
+    built = rentals.build_rentals_models(spark, sf_dir, folder)
+    assert built == ["dim_listings_cleansed", "fct_reviews", "mart_fullmoon_reviews"]
