@@ -1,8 +1,10 @@
-"""Writing results: publish, append with a run stamp, audit rows, schema contracts.
+"""Writing results: publish, append with a run stamp, audit rows, schema contracts and
+versioned tables.
 
 Plain Parquet has no transactions, so a table that is rewritten from its own contents
-(a merge, a history) is written to a new location and read back, never overwritten in
-place while it is being read.
+is never overwritten while it is being read: histories are written as a new version
+(``VersionedTable``), and keyed merges materialise the buckets they rewrite first
+(``sparkdq.plans.loads.merge_into``).
 """
 
 from __future__ import annotations
