@@ -89,8 +89,8 @@ def profiling_run(spark: SparkSession, base_dir: str, warehouse: str | None = No
     """Scheduled pass: run every profile of orders and customers and append each to its
     history table.  Returns one row per history table with the rows it received.
 
-    The per-column profiles all come from one wide aggregate per table, stored once
-    (``profile_scan``) and reshaped; value distribution and pattern analysis add their
+    The per-column profiles all come from one column-statistics pass per table, stored
+    once (``profile_scan``) and reshaped; value distribution and pattern analysis add their
     own aggregates.
     """
     folder = warehouse or new_run_folder(spark, "profiling_run")
