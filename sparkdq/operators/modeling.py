@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkdq.functions.stats import bounded_broadcast
+from sparkdq.functions.stats import bounded_broadcast, percent
 from sparkdq.functions.text import CITY_ALIASES, extract_city, parse_price, stable_key
 
 # Declared column contract of the host dimension.
@@ -177,3 +177,28 @@ def sentiment_by_listing_month(facts: DataFrame) -> DataFrame:
                  F.count_if(sentiment == "negative").alias("negative"),
                  F.count_if(~F.coalesce(sentiment.isin("positive", "neutral", "negative"),
                                         F.lit(False))).alias("other_sentiment")))
+
+
+def sentiment_by_superhost(facts: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Reviews per host superhost flag and sentiment, with each sentiment's share of
+    the flag's reviews.
+
+    Reviews are first reduced to counts per (listing, sentiment) (map-side combined, so
+    a listing holding a large share of all reviews collapses before any shuffle); only
+    those counts meet the listings and hosts.  Reviews of unknown listings or hosts fall
+    under a NULL flag.
+    """
+    per_listing = (facts.groupBy("listing_id", "review_sentiment")
+                   .agg(F.count(F.lit(1)).alias("_n")))
+    lst = listings.select(F.col("listing_id").alias("_lid"), F.col("host_id").alias("_hid"))
+    hst = hosts.select(F.col("host_id").alias("_hid2"),
+                       F.col("is_superhost").alias("host_is_superhost"))
+    joined = (per_listing.join(lst, per_listing["listing_id"] == lst["_lid"], "left")
+              .join(hst, F.col("_hid") == F.col("_hid2"), "left"))
+    counts = joined.groupBy("host_is_superhost", "review_sentiment").agg(
+        F.sum("_n").alias("reviews"))
+    totals = counts.groupBy(F.col("host_is_superhost").alias("_flag")).agg(
+        F.sum("reviews").alias("_total"))
+    return (counts.join(totals, counts["host_is_superhost"].eqNullSafe(totals["_flag"]))
+            .select("host_is_superhost", "review_sentiment", "reviews",
+                    percent(F.col("reviews"), F.col("_total"), 2).alias("share_percent")))

@@ -139,6 +139,13 @@ def review_sentiment_by_listing_month(spark: SparkSession, base_dir: str) -> Dat
     return modeling.sentiment_by_listing_month(review_fact_source(spark, base_dir))
 
 
+def review_sentiment_by_superhost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review sentiment mix by host superhost flag: do superhosts get kinder reviews?"""
+    listings = modeling.stage_listings(read_table(spark, base_dir, "raw_listings"))
+    hosts = modeling.stage_hosts(read_table(spark, base_dir, "raw_hosts"))
+    return modeling.sentiment_by_superhost(review_fact_source(spark, base_dir), listings, hosts)
+
+
 # ----------------------------------------------------------------- nightly build
 
 MODEL_ORDER = ("dim_listings_cleansed", "dim_hosts_cleansed", "dim_listings_w_hosts",
@@ -345,3 +352,16 @@ SELECT listing_id, CAST(date_trunc('month', date) AS DATE) AS review_month, coun
 FROM raw_reviews WHERE comments IS NOT NULL
 GROUP BY listing_id, review_month
 """
+
+REVIEW_SENTIMENT_BY_SUPERHOST_SQL = """
+WITH c AS (
+  SELECT h.is_superhost AS host_is_superhost, r.sentiment AS review_sentiment, count(*) AS reviews
+  FROM raw_reviews r LEFT JOIN raw_listings l ON r.listing_id = l.id
+  LEFT JOIN raw_hosts h ON l.host_id = h.id
+  WHERE r.comments IS NOT NULL
+  GROUP BY h.is_superhost, r.sentiment)
+SELECT host_is_superhost, review_sentiment, reviews,
+       round(100 * CAST(reviews AS DECIMAL(38, 0))
+             / sum(reviews) OVER (PARTITION BY host_is_superhost), 2)
+FROM c
+"""
