@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,8 +197,8 @@ def sentiment_by_superhost(facts: DataFrame, listings: DataFrame, hosts: DataFra
               .join(hst, F.col("_hid") == F.col("_hid2"), "left"))
     counts = joined.groupBy("host_is_superhost", "review_sentiment").agg(
         F.sum("_n").alias("reviews"))
-    totals = counts.groupBy(F.col("host_is_superhost").alias("_flag")).agg(
-        F.sum("reviews").alias("_total"))
-    return (counts.join(totals, counts["host_is_superhost"].eqNullSafe(totals["_flag"]))
-            .select("host_is_superhost", "review_sentiment", "reviews",
-                    percent(F.col("reviews"), F.col("_total"), 2).alias("share_percent")))
+    # One row per (flag, sentiment) is left, so the per-flag total is a window over a
+    # handful of rows rather than a second pass over the reviews.
+    total = F.sum("reviews").over(Window.partitionBy("host_is_superhost"))
+    return counts.select("host_is_superhost", "review_sentiment", "reviews",
+                         percent(F.col("reviews"), total, 2).alias("share_percent"))
