@@ -65,12 +65,19 @@ def is_iso_date_text(c: str | Column) -> Column:
         text, "yyyy-MM-dd").isNotNull()
 
 
-def parse_price(c: str | Column) -> Column:
+def parse_price(c: str | Column, strict: bool = False) -> Column:
     """Price text to DECIMAL(10,2): drop every ``$`` and surrounding spaces, then accept
-    only an optional minus, digits and at most two decimals; anything else is NULL."""
+    only an optional minus, digits and at most two decimals; anything else is NULL.
+
+    With ``strict`` a malformed (non-NULL) price fails the query instead.
+    """
     cleaned = F.trim(F.regexp_replace(col_of(c), r"\$", ""))
-    return F.when(cleaned.rlike(r"^-?[0-9]+(\.[0-9]{0,2})?\z"),
-                  cleaned.try_cast("decimal(10,2)"))
+    well_formed = cleaned.rlike(r"^-?[0-9]+(\.[0-9]{0,2})?\z")
+    if strict:
+        return F.when(cleaned.isNull(), F.lit(None).cast("decimal(10,2)")).when(
+            well_formed, cleaned.cast("decimal(10,2)")).otherwise(
+            F.raise_error(F.concat(F.lit("malformed price: "), cleaned)).cast("decimal(10,2)"))
+    return F.when(well_formed, cleaned.try_cast("decimal(10,2)"))
 
 
 def extract_city(address: str | Column,

@@ -49,17 +49,18 @@ def stage_reviews(raw: DataFrame) -> DataFrame:
                       F.col("sentiment").alias("review_sentiment"))
 
 
-def cleanse_listings(staged: DataFrame) -> DataFrame:
+def cleanse_listings(staged: DataFrame, strict_prices: bool = False) -> DataFrame:
     """Cleansed listing dimension.
 
     ``minimum_nights`` 0 becomes 1 (negatives and NULL stay); ``price`` is the price text
-    parsed to DECIMAL(10,2), NULL when malformed; ``listing_url`` is dropped.
+    parsed to DECIMAL(10,2), NULL when malformed (or an error with ``strict_prices``);
+    ``listing_url`` is dropped.
     """
     nights = F.col("minimum_nights")
     return staged.select(
         "listing_id", "listing_name", "room_type",
         F.when(nights == 0, F.lit(1)).otherwise(nights).cast("int").alias("minimum_nights"),
-        "host_id", parse_price(F.col("price_str")).alias("price"),
+        "host_id", parse_price(F.col("price_str"), strict_prices).alias("price"),
         "created_at", "updated_at")
 
 

@@ -77,3 +77,12 @@ def test_percent_rounds_half_up_exactly(spark):
     df = spark.createDataFrame([(2469, 20000), (1, 3), (0, 0), (1, 8)], "a long, b long")
     got = [r[0] for r in df.select(percent(F.col("a"), F.col("b"), 2)).collect()]
     assert got == [12.35, 33.33, None, 12.5]
+
+
+def test_strict_price_parsing_fails_on_malformed_text(spark):
+    import pytest
+
+    ok = _one_col(spark, ["$90.00", None], lambda c: parse_price(c, strict=True))
+    assert [None if v is None else float(v) for v in ok] == [90.0, None]
+    with pytest.raises(Exception, match="malformed price"):
+        _one_col(spark, ["$1,200.00"], lambda c: parse_price(c, strict=True))
