@@ -102,3 +102,24 @@ def test_check_result_stream_equals_batch_ingest(spark, sf_dir):
         return Counter(tuple(map(str, r)) for r in df.collect())
 
     assert rows(streamed) == rows(batch)
+
+
+def test_freshness_stream_survives_restart(spark, data_root):
+    from sparkdq.plans import catalog
+
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    tables = {t: pq.read_table(os.path.join(data_root, "sf0.001", f"{t}.parquet"))
+              for t, _, _, _ in catalog.FRESHNESS_RULES}
+    for t, table in tables.items():
+        _land(table.slice(0, table.num_rows // 2), 0, landing, t, 1)
+    target, ckpt = os.path.join(work, "latest"), os.path.join(work, "ckpt")
+    jobs.freshness_stream(spark, landing, catalog.FRESHNESS_RULES, target, ckpt)
+    for t, table in tables.items():
+        _land(table.slice(table.num_rows // 2), 5, landing, t, 2)
+    jobs.freshness_stream(spark, landing, catalog.FRESHNESS_RULES, target, ckpt)
+    got = {r.unique_id: r.max_loaded_at for r in spark.read.parquet(target).collect()}
+    for t, col, _, _ in catalog.FRESHNESS_RULES:
+        values = [v for v in tables[t].column(col).to_pylist() if v is not None]
+        assert got[t] == max(values)
