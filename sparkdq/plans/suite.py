@@ -40,10 +40,46 @@ def suite_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     t["dim_listings_cleansed"] = listings
     t["dim_listings_w_hosts"] = modeling.listings_with_hosts(
         listings, modeling.stage_hosts(t["raw_hosts"]))
+    t["dim_hosts_cleansed"] = modeling.cleanse_hosts(modeling.stage_hosts(t["raw_hosts"]))
     t["fct_reviews"] = modeling.review_fact(modeling.stage_reviews(t["raw_reviews"]))
     return t
 
 
+def model_checks() -> list[Check]:
+    """Checks declared on the rentals models (dimensions and the review fact)."""
+    out: list[Check] = []
+    for table, col in (("dim_listings_cleansed", "listing_id"), ("dim_listings_cleansed", "host_id"),
+                       ("dim_hosts_cleansed", "host_id"), ("dim_hosts_cleansed", "host_name"),
+                       ("fct_reviews", "listing_id"), ("fct_reviews", "reviewer_name")):
+        out.append(_row_check(f"not_null_{table}_{col}", table, col, "completeness",
+                              lambda c=col: F.col(c).isNull(),
+                              description=f"{col} of {table} is never NULL"))
+    for table, col in (("dim_listings_cleansed", "listing_id"), ("dim_hosts_cleansed", "host_id")):
+        out.append(Check(f"unique_{table}_{col}", table, col, "uniqueness",
+                         lambda t, tb=table, c=col: checks.check_unique(t[tb], c),
+                         value_rule=lambda value, n: n > 1,
+                         description=f"{col} of {table} holds no value twice"))
+    for table, col, values in (
+            ("dim_listings_cleansed", "room_type", catalog.ACCEPTED_VALUES[0][2]),
+            ("dim_hosts_cleansed", "is_superhost", catalog.ACCEPTED_VALUES[1][2]),
+            ("fct_reviews", "review_sentiment", catalog.ACCEPTED_VALUES[2][2])):
+        out.append(Check(f"accepted_values_{table}_{col}", table, col, "validity",
+                         lambda t, tb=table, c=col, v=values: checks.check_accepted_values(t[tb], c, v),
+                         value_rule=lambda value, n, v=values: ~value.isin(list(v)),
+                         description=f"{col} of {table} is one of {', '.join(values)}"))
+    for child, ccol, parent, pcol in (
+            ("dim_listings_cleansed", "host_id", "dim_hosts_cleansed", "host_id"),
+            ("fct_reviews", "listing_id", "dim_listings_cleansed", "listing_id")):
+        out.append(Check(f"relationships_{child}_{ccol}", child, ccol, "consistency",
+                         lambda t, a=child, b=ccol, c=parent, d=pcol:
+                         checks.check_relationships(t[a], b, t[c], d),
+                         description=f"{ccol} of {child} points at an existing {parent}.{pcol}"))
+    out.append(_row_check("positive_dim_listings_cleansed_minimum_nights", "dim_listings_cleansed",
+                          "minimum_nights", "validity", lambda: F.col("minimum_nights") <= 0,
+                          description="minimum nights is a positive number"))
+    return out
+
+
 def _row_check(name, table, column, dimension, predicate, **kw) -> Check:
     return Check(name=name, table=table, column=column, dimension=dimension,
                  violations=lambda t, tb=table, p=predicate: t[tb].filter(p()),
@@ -191,7 +227,7 @@ def declared_checks(as_of: _dt.datetime = DEFAULT_AS_OF) -> list[Check]:
               lambda t: checks.check_max_between(t["dim_listings_w_hosts"], "price", None, 5000),
               severity="warn", description="no price exceeds 5000"),
     ]
-    return out
+    return out + model_checks()
 
 
 def default_invocation_id(as_of: _dt.datetime) -> str:
