@@ -556,14 +556,15 @@ def value_distribution(tables: Tables, columns: Mapping[str, Sequence[str]],
 def pattern_analysis(orders: DataFrame, customers: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Always six rows counting known data problems of orders and customers.
 
-    The four order counts share one scan of orders; the orphan count is an anti join of
-    orders to the distinct customer ids; the two customer counts share one scan.
+    Orders are left-joined to the distinct customer ids once, and one aggregate over
+    that join counts all four order problems (a missing match is an orphan, NULL
+    customer ids included); the two customer counts share one scan of customers.
     """
     parents = customers.select(F.col("customer_id").alias("_cid")).distinct()
-    orphans = orders.join(parents, orders["customer_id"] == parents["_cid"], "left_anti")
-    orphan_count = orphans.agg(F.count(F.lit(1)).alias("n"))
+    flagged = orders.join(parents, orders["customer_id"] == parents["_cid"], "left")
     triple = ("customer_id", "order_date", "amount")
-    o = orders.agg(
+    o = flagged.agg(
+        F.count_if(F.col("_cid").isNull()).alias("orphan_records"),
         F.count_if(F.col("order_date") > F.to_date("created_at")).alias("date_inconsistency"),
         F.count_if(F.col("amount") <= 0).alias("amount_outliers"),
         (F.count(F.lit(1)) - F.count_distinct(*[F.col(c) for c in triple])).alias("potential_duplicates"))
@@ -586,10 +587,8 @@ def pattern_analysis(orders: DataFrame, customers: DataFrame, as_of: _dt.datetim
             F.col(k).cast("bigint").alias("issue_count"),
             _ts(as_of).alias("profiled_at")) for k in kinds])))
 
-    return (rows(orphan_count.withColumnRenamed("n", "orphan_records"), "shop_orders",
-                 ["orphan_records"])
-            .unionByName(rows(o, "shop_orders", ["date_inconsistency", "amount_outliers",
-                                                 "potential_duplicates"]))
+    return (rows(o, "shop_orders", ["orphan_records", "date_inconsistency", "amount_outliers",
+                                    "potential_duplicates"])
             .unionByName(rows(c, "shop_customers", ["empty_strings", "invalid_email"])))
 
 
