@@ -262,18 +262,21 @@ def check_max_between(df: DataFrame, col: str, min_value=None, max_value=None,
 def check_iqr_outliers(df: DataFrame, col: str, group_by: Sequence[str] = (),
                        where: Column | None = None, multiplier: float = 1.5,
                        min_n: int | None = 20, with_bounds: bool = False,
-                       bound_names=("lower_fence", "upper_fence")) -> DataFrame:
+                       bound_names=("lower_fence", "upper_fence"),
+                       approximate: bool = False) -> DataFrame:
     """Rows whose value lies strictly outside its group's interquartile fences.
 
     Returns the group columns and ``value`` (plus the fences when ``with_bounds``).
     NULL values and rows failing ``where`` are removed first; groups under ``min_n``
     values are skipped.  NULL group keys never join their fences, so they never fail.
     Without groups the two fences are scalar subqueries, so no join is needed at all.
+    ``approximate`` computes the quartiles with quantile sketches, whose memory does not
+    grow with the group (for very large groups; fences may move slightly).
     """
     base = df.filter(F.col(col).isNotNull())
     if where is not None:
         base = base.filter(where)
-    fences = quartile_fences(base, col, group_by, multiplier, min_n)
+    fences = quartile_fences(base, col, group_by, multiplier, min_n, approximate=approximate)
     lo_name, hi_name = bound_names
     if not group_by:
         lo, hi = fence_values(fences)

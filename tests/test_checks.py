@@ -94,3 +94,12 @@ def test_date_before_check(spark):
          (5, None, "2000-01-01 00:00:00")], "id long, b string, c string")
     df = df.withColumn("c", F.col("c").cast("timestamp_ntz"))
     assert sorted(r.id for r in checks.check_date_before(df, "b", "c").collect()) == [1, 3]
+
+
+def test_approximate_iqr_outliers_agree_on_clear_outliers(spark):
+    rows = [("g", float(i % 100)) for i in range(5000)] + [("g", 10_000.0), ("g", -9_000.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    exact = sorted(r.value for r in checks.check_iqr_outliers(df, "v", ["g"]).collect())
+    approx = sorted(r.value for r in checks.check_iqr_outliers(df, "v", ["g"],
+                                                               approximate=True).collect())
+    assert exact == approx == [-9000.0, 10000.0]
