@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkdq.functions.text import stable_key
+from sparkdq.functions.times import ntz_lit
 
 
 class SchemaDriftError(ValueError):
@@ -23,7 +24,7 @@ class SchemaDriftError(ValueError):
 
 
 def _ts(value) -> Column:
-    return F.lit(value).cast(T.TimestampNTZType())
+    return ntz_lit(value)
 
 
 # -------------------------------------------------------------------- appends

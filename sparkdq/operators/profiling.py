@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from sparkdq.functions.stats import fence_values, percent, quartile_fences
 from sparkdq.functions.text import (COMPLETENESS_PLACEHOLDERS, PLACEHOLDERS, name_like,
                                     parse_date_lenient)
+from sparkdq.functions.times import ntz_lit
 from sparkdq.operators.checks import type_family
 
 Tables = Mapping[str, DataFrame]
@@ -46,7 +47,7 @@ VALIDITY_METRICS = (
 
 
 def _ts(value: _dt.datetime) -> Column:
-    return F.lit(value).cast(T.TimestampNTZType())
+    return ntz_lit(value)
 
 
 def _reshape(row_df: DataFrame, entries: list[Column]) -> DataFrame:
@@ -167,7 +168,7 @@ def _validity_exprs(f: T.StructField, as_of: _dt.datetime) -> dict[str, Column]:
         else:
             out["future_dates"] = F.count_if(c > as_of_date.cast(T.TimestampNTZType()))
             out["ancient_dates"] = F.count_if(
-                c < F.lit(ANCIENT_DATE).cast(T.TimestampNTZType()))
+                c < ntz_lit(ANCIENT_DATE))
         out["weekend_dates"] = F.count_if(F.dayofweek(c).isin(1, 7))
     elif fam == "text":
         n = F.length(c)
@@ -245,7 +246,7 @@ def _value_predicates(f: T.StructField, v: Column, as_of: _dt.datetime) -> dict[
             out["ancient_dates"] = v < F.lit(ANCIENT_DATE)
         else:
             out["future_dates"] = v > as_of_date.cast(T.TimestampNTZType())
-            out["ancient_dates"] = v < F.lit(ANCIENT_DATE).cast(T.TimestampNTZType())
+            out["ancient_dates"] = v < ntz_lit(ANCIENT_DATE)
         out["weekend_dates"] = F.dayofweek(v).isin(1, 7)
     elif fam == "text":
         out["looks_like_number"] = v.rlike(r"^[0-9]+\z")
@@ -261,7 +262,7 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def _epoch_ntz() -> Column:
-    return F.lit(_EPOCH).cast(T.TimestampNTZType())
+    return ntz_lit(_EPOCH)
 
 
 def _long_key(f: T.StructField) -> Column | None:

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkdq.functions.times import ntz_lit
 from sparkdq.operators import incremental, monitoring
 from sparkdq.plans import DEFAULT_AS_OF, catalog
 from sparkdq.session import new_run_folder
@@ -119,7 +120,7 @@ def source_freshness_run(spark: SparkSession, base_dir: str, warehouse: str | No
                          FRESHNESS_HISTORY_KEY)
     report = merge_report(spark, monitoring.freshness_report(history),
                           f"{folder}/source_freshness")
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_lit(as_of)
     return report.filter(F.col("snapshotted_at") == at)
 
 

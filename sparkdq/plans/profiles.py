@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkdq.functions.times import ntz_lit
 from sparkdq.operators import profiling, sketches
 from sparkdq.plans import DEFAULT_AS_OF
 from sparkdq.session import new_run_folder
@@ -107,7 +108,7 @@ def profiling_run(spark: SparkSession, base_dir: str, warehouse: str | None = No
         appended = append_history(df, f"{folder}/{name}", as_of)
         part = appended.agg(F.count(F.lit(1)).alias("rows_appended")).select(
             F.lit(name).alias("history_table"), "rows_appended",
-            F.lit(as_of).cast("timestamp_ntz").alias("profiled_at"))
+            ntz_lit(as_of).alias("profiled_at"))
         summary = part if summary is None else summary.unionByName(part)
     return append_table(summary, f"{folder}/profiling_runs")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.functions.text import CURRENCY_EXTRA_PLACEHOLDERS, is_iso_date_text
+from sparkdq.functions.times import ntz_lit
 from sparkdq.operators import checks, modeling, profiling
 from sparkdq.plans import DEFAULT_AS_OF, catalog
 from sparkdq.sources.tables import Sources, read_table
@@ -79,7 +80,7 @@ def range_checks(spark: SparkSession, base_dir: str,
         ("shop_orders", "order_date", F.col("order_date") > F.lit(as_of_date)),
         ("shop_orders", "amount", F.col("amount") < F.lit(catalog.MIN_ORDER_AMOUNT).cast("decimal(18,2)")),
         ("shop_customers", "created_at",
-         F.col("created_at") > F.lit(as_of).cast("timestamp_ntz")),
+         F.col("created_at") > ntz_lit(as_of)),
         ("shop_customers", "birthday",
          (bday < F.lit(catalog.OLDEST_BIRTHDAY)) | (bday > youngest)),
     ]

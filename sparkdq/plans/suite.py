@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparkdq.functions.text import (CURRENCY_EXTRA_PLACEHOLDERS, PLACEHOLDERS, digits_only,
                                     is_iso_date_text, is_one_repeated_digit, is_placeholder,
                                     parse_date_lenient)
+from sparkdq.functions.times import ntz_lit
 from sparkdq.operators import checks, geo, modeling, monitoring, profiling
 from sparkdq.operators.checks import Check
 from sparkdq.plans import DEFAULT_AS_OF, catalog
@@ -130,7 +131,7 @@ def declared_checks(as_of: _dt.datetime = DEFAULT_AS_OF) -> list[Check]:
                    lambda: F.col("amount") < F.lit(catalog.MIN_ORDER_AMOUNT).cast("decimal(18,2)"),
                    description="order amounts are at least 0.01"),
         _row_check("range_shop_customers_created_at", "shop_customers", "created_at", "validity",
-                   lambda: F.col("created_at") > F.lit(as_of).cast("timestamp_ntz"),
+                   lambda: F.col("created_at") > ntz_lit(as_of),
                    description="customers are not created in the future"),
         _row_check("range_shop_customers_birthday", "shop_customers", "birthday", "validity",
                    lambda: (bday() < F.lit(catalog.OLDEST_BIRTHDAY))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+
 class ContractError(ValueError):
     """A DataFrame does not match its declared column contract."""
+from sparkdq.functions.times import ntz_lit
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -60,10 +62,10 @@ def append_history(df: DataFrame, target: str, as_of: _dt.datetime,
                    stamp_col: str = "profiled_at") -> DataFrame:
     """Append a batch stamped with ``as_of``; returns the stamped batch as stored."""
     stamped = df if stamp_col in df.columns else df.withColumn(
-        stamp_col, F.lit(as_of).cast(T.TimestampNTZType()))
+        stamp_col, ntz_lit(as_of))
     stamped.write.mode("append").parquet(target)
     return (df.sparkSession.read.parquet(target)
-            .filter(F.col(stamp_col) == F.lit(as_of).cast(T.TimestampNTZType())))
+            .filter(F.col(stamp_col) == ntz_lit(as_of)))
 
 
 AUDIT_SCHEMA = T.StructType([T.StructField("model_name", T.StringType(), True),
@@ -76,7 +78,7 @@ def audit_log(spark: SparkSession, built_tables: list[str], as_of: _dt.datetime,
     rows = spark.createDataFrame([(name, as_of) for name in built_tables], AUDIT_SCHEMA)
     rows.write.mode("append").parquet(target)
     return (spark.read.parquet(target)
-            .filter(F.col("run_timestamp") == F.lit(as_of).cast(T.TimestampNTZType()))
+            .filter(F.col("run_timestamp") == ntz_lit(as_of))
             .filter(F.col("model_name").isin(built_tables)))
 
 

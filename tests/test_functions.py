@@ -86,3 +86,22 @@ def test_strict_price_parsing_fails_on_malformed_text(spark):
     assert [None if v is None else float(v) for v in ok] == [90.0, None]
     with pytest.raises(Exception, match="malformed price"):
         _one_col(spark, ["$1,200.00"], lambda c: parse_price(c, strict=True))
+
+
+def test_time_dependent_jobs_ignore_the_session_time_zone(spark, sf_dir):
+    from sparkdq.functions.times import ntz_lit
+    from sparkdq.plans import monitoring, shop
+
+    def run():
+        return (sorted(tuple(r) for r in shop.range_checks(spark, sf_dir).collect()),
+                sorted(tuple(r) for r in monitoring.source_freshness_check(spark, sf_dir).collect()),
+                spark.range(1).select(ntz_lit(dt.datetime(2026, 12, 1, 7, 30))).first()[0])
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert after[2] == dt.datetime(2026, 12, 1, 7, 30)
