@@ -46,21 +46,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class PieceSplitter:
-    """Splits texts into pieces, remembering the chunks it has seen."""
+class PieceNumbers:
+    """Numbers the distinct pieces of texts in order of appearance."""
 
-    def __init__(self, pattern: str = PATTERN):
-        self.pattern, self.seen = regex.compile(pattern), {}
+    def __init__(self, pattern: str = PATTERN, most_chunks: int = 300_000):
+        self.pattern, self.most_chunks = regex.compile(pattern), most_chunks
+        self.pieces: dict[str, int] = {}
+        self.chunks: dict[str, bytes] = {}
 
-    def __call__(self, text: str | None) -> Iterator[list[str]]:
-        """The pieces of each chunk of a text, in order."""
-        for chunk in _CHUNK.findall(text or ""):
-            pieces = self.seen.get(chunk)
-            if pieces is None:
-                pieces = self.seen[chunk] = self.pattern.findall(chunk)
-            yield pieces
-        if len(self.seen) > 1_000_000:
-            self.seen.clear()
+    def _add(self, chunk: str) -> bytes:
+        known = self.pieces
+        numbers = [known.setdefault(p, len(known)) for p in self.pattern.findall(chunk)]
+        packed = self.chunks[chunk] = np.array(numbers, "<i4").tobytes()
+        return packed
+
+    def of(self, text: str | None) -> bytes:
+        """The numbers of a text's pieces as packed 32-bit integers."""
+        if len(self.chunks) > self.most_chunks:
+            self.chunks.clear()
+        get, add = self.chunks.get, self._add
+        return b"".join([get(chunk) or add(chunk) for chunk in _CHUNK.findall(text or "")])
 
 
 def rank_map(ranks: dict[bytes, int]) -> Column:
@@ -107,22 +112,21 @@ def _pack_pieces(batches: Iterator[pa.RecordBatch], pattern: str, chunk_chars: i
 
     ``fresh`` tells the reader to forget earlier pieces, which bounds the memory of both.
     """
-    splitter, known = PieceSplitter(pattern), {}
+    numbers = PieceNumbers(pattern)
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).to_pylist()
+        ids, texts = batch.column(0), batch.column(1)
         start = 0
         while start < len(texts):
-            fresh = not known or len(known) > most_pieces
+            fresh = not numbers.pieces or len(numbers.pieces) > most_pieces
             if fresh:
-                known = {}
-            before, size, end, rows = len(known), 0, start, []
+                numbers = PieceNumbers(pattern)
+            before, size, end, rows = len(numbers.pieces), 0, start, []
             while end < len(texts) and size < chunk_chars:
-                size += len(texts[end] or "") + 1
-                rows.append(np.fromiter((known.setdefault(p, len(known))
-                                         for pieces in splitter(texts[end]) for p in pieces),
-                                        dtype="<i4").tobytes())
+                text = texts[end].as_py() or ""
+                rows.append(numbers.of(text))
+                size += len(text) + 1
                 end += 1
-            new = list(islice(known, before, None))
+            new = list(islice(numbers.pieces, before, None))
             part = ids.slice(start, end - start)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([fresh]), pa.array([new], pa.list_(pa.string())),
@@ -152,7 +156,7 @@ def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
            text_col: str = "text", pattern: str = PATTERN, task_bytes: int = 1 << 28,
-           chunk_chars: int = 1 << 22, most_pieces: int = 2_000_000) -> DataFrame:
+           chunk_chars: int = 1 << 21, most_pieces: int = 600_000) -> DataFrame:
     """One row per document: ``id_col, n_tokens, tokens``.
 
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers, the layout of token

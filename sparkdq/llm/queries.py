@@ -14,6 +14,7 @@ from sparkdq.llm import (
     byte_bpe, chat_windows, exact_dedup, license_digests, line_quality, ngram_language, simhash,
     source_mix, subword_classifier, warc_bundles,
 )
+from sparkdq.llm.storage import stored
 from sparkdq.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -28,7 +29,7 @@ def vocabulary_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokenize every document and decode it again, as digests that prove the round trip."""
     ranks = vocabulary_ranks()
-    encoded = byte_bpe.encode(read_table(spark, base_dir, "documents"), ranks)
+    encoded = stored(byte_bpe.encode(read_table(spark, base_dir, "documents"), ranks), "tokens")
     return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decode(F.col("tokens"), ranks), 256)
                           .alias("decoded_sha256"))
