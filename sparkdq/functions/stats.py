@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 # (the exact percentile is a double, e.g. 0.0175 comes back as 0.017499999999999998).
 FENCE_DECIMALS = 6
 
-# Largest lookup, in rows, that is broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
 
 def quartile_fences(df: DataFrame, value_col: str, group_cols: Sequence[str] = (),
                     multiplier: float = 1.5, min_count: int | None = None,
@@ -61,12 +58,13 @@ def quartile_fences(df: DataFrame, value_col: str, group_cols: Sequence[str] = (
 def percent(part: Column, whole: Column, decimals: int) -> Column:
     """``100 * part / whole`` rounded half up to ``decimals`` places, as a double.
 
-    The division is done in decimal arithmetic, so a value such as 12.345 rounds to
-    12.35 (a double division would land just below and round down).  NULL when
-    ``whole`` is 0 or NULL.
+    Both are counts.  The result is rounded once, by whole-number division, so 12.345
+    gives 12.35 and 87.504999 gives 87.50.  NULL when ``whole`` is 0 or NULL.
     """
-    exact = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
-    return F.round(exact, decimals).cast("double")
+    scale = 10 ** decimals
+    doubled = part.cast("bigint") * F.lit(200 * scale) + whole.cast("bigint")
+    halves = F.call_function("div", doubled, whole.cast("bigint") * F.lit(2))
+    return F.when(whole != 0, halves / F.lit(scale)).cast("double")
 
 
 def fence_values(fences: DataFrame) -> tuple[Column, Column]:
@@ -83,20 +81,3 @@ def outside_fences(value: str, lower: str = "lower_fence", upper: str = "upper_f
     """Strictly below the lower or above the upper fence."""
     v = F.col(value).cast("double")
     return (v < F.col(lower)) | (v > F.col(upper))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS,
-                      bound_by: DataFrame | None = None, rows_per_input: int = 1) -> DataFrame:
-    """Mark a lookup for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The bound is checked with a ``limit(...).count()``, which stops reading once the
-    bound is exceeded.  For a lookup derived from a raw table (one row per key, an
-    alias table), pass that table as ``bound_by`` with the most rows it can yield per
-    input row: the raw table is counted instead of computing the derivation twice.
-    Beyond the bound the lookup is left to a shuffle join (and AQE may still broadcast
-    it from runtime statistics).
-    """
-    counted = df if bound_by is None else bound_by
-    limit = max_rows // max(rows_per_input, 1)
-    n = counted.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkdq.functions.stats import (bounded_broadcast, fence_values, outside_fences,
+from sparkdq.functions.stats import (fence_values, outside_fences,
                                      quartile_fences)
 from sparkdq.functions.text import (PLACEHOLDERS, digits_only, is_one_repeated_digit,
                                     is_placeholder, parse_date_lenient)
@@ -162,12 +162,10 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame,
                         field_name: str) -> DataFrame:
     """One row per child row whose non-NULL key matches no parent key.
 
-    The parent side is reduced to distinct keys (map-side combine) before the anti join.
-    Child rows keep their multiplicity, so the join streams them; when one key holds a
-    large share of the child rows, AQE's skew-join split divides that partition.
+    Both sides reach the anti join straight from their exchange, so that AQE can split the
+    partition of a key that holds a large share of the child rows.
     """
-    parents = (parent.select(F.col(field_name).alias("_k")).filter(F.col("_k").isNotNull())
-               .distinct())
+    parents = parent.select(F.col(field_name).alias("_k")).filter(F.col("_k").isNotNull())
     kids = child.filter(F.col(col).isNotNull())
     return kids.join(parents, kids[col] == parents["_k"], "left_anti")
 
@@ -316,24 +314,21 @@ def check_daily_revenue(daily: DataFrame) -> DataFrame:
     return daily.filter(F.col("status").isin("LOW_ANOMALY", "HIGH_ANOMALY"))
 
 
-def check_event_after_creation(listings: DataFrame, reviews: DataFrame,
-                               limit: int | None = None) -> DataFrame:
+def check_event_after_creation(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """``listing_id`` once per review dated strictly before its listing's creation.
 
     An inner equi-join with an inequality residual; AQE splits the hot listing's
-    partition when one key dominates.  ``limit`` caps the report after sorting.
+    partition when one key dominates.
     """
     lst = listings.select(F.col("listing_id").alias("_lid"), F.col("created_at").alias("_created"))
-    out = (reviews.join(lst, (reviews["listing_id"] == lst["_lid"])
-                        & (reviews["review_date"] < lst["_created"]), "inner")
-           .select("listing_id"))
-    return out.orderBy("listing_id").limit(limit) if limit else out
+    return (reviews.join(lst, (reviews["listing_id"] == lst["_lid"])
+                         & (reviews["review_date"] < lst["_created"]), "inner")
+            .select("listing_id"))
 
 
-def check_minimum_nights(listings: DataFrame, limit: int | None = None) -> DataFrame:
+def check_minimum_nights(listings: DataFrame) -> DataFrame:
     """Listings whose ``minimum_nights`` is below 1 (NULL not reported)."""
-    out = listings.filter(F.col("minimum_nights") < 1)
-    return out.orderBy("listing_id").limit(limit) if limit else out
+    return listings.filter(F.col("minimum_nights") < 1)
 
 
 def check_duplicate_orders(orders: DataFrame,
@@ -386,10 +381,9 @@ def check_currency_country(orders: DataFrame, customers: DataFrame) -> DataFrame
 def check_phone_country(customers: DataFrame, prefixes: DataFrame, col: str = "phone_number",
                         country_col: str = "country") -> DataFrame:
     """``phone_number, country, expected_prefix`` where the phone misses its country's
-    dialling prefix.  ``prefixes`` has ``country_code, phone_prefix``; the lookup is
-    broadcast after a row-count check."""
-    pre = bounded_broadcast(prefixes.select(F.col("country_code").alias("_cc"),
-                                            F.col("phone_prefix").alias("expected_prefix")))
+    dialling prefix.  ``prefixes`` has ``country_code, phone_prefix``."""
+    pre = prefixes.select(F.col("country_code").alias("_cc"),
+                          F.col("phone_prefix").alias("expected_prefix"))
     joined = customers.join(pre, customers[country_col] == pre["_cc"], "inner")
     return (joined.filter(F.col(col).isNotNull() & F.col("expected_prefix").isNotNull()
                           & ~F.col(col).startswith(F.col("expected_prefix")))

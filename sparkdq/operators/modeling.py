@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkdq.functions.stats import bounded_broadcast, percent
+from sparkdq.functions.stats import percent
 from sparkdq.functions.text import CITY_ALIASES, extract_city, parse_price, stable_key
 
 # Declared column contract of the host dimension.
@@ -114,7 +114,7 @@ def flag_calendar_event(facts: DataFrame, calendar: DataFrame, ts_col: str = "re
     """
     shifted = (calendar.select(F.date_add(F.col(date_col), offset_days).alias("_event_day"))
                .filter(F.col("_event_day").isNotNull()).distinct())
-    flagged = facts.join(bounded_broadcast(shifted, bound_by=calendar),
+    flagged = facts.join(shifted,
                          F.to_date(F.col(ts_col)) == F.col("_event_day"), "left")
     return flagged.select(
         *[F.col(c) for c in facts.columns],

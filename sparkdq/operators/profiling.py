@@ -557,18 +557,19 @@ def value_distribution(tables: Tables, columns: Mapping[str, Sequence[str]],
 def pattern_analysis(orders: DataFrame, customers: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Always six rows counting known data problems of orders and customers.
 
-    Orders are left-joined to the distinct customer ids once, and one aggregate over
-    that join counts all four order problems (a missing match is an orphan, NULL
-    customer ids included); the two customer counts share one scan of customers.
+    Orphans are found from the number of orders per customer id, so that no id brings more
+    than one row to the join (NULL ids match nothing and count as orphans); one aggregate
+    counts the other order problems, and the two customer counts share one scan.
     """
-    parents = customers.select(F.col("customer_id").alias("_cid")).distinct()
-    flagged = orders.join(parents, orders["customer_id"] == parents["_cid"], "left")
+    per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_customer.join(customers, "customer_id", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)))
     triple = ("customer_id", "order_date", "amount")
-    o = flagged.agg(
-        F.count_if(F.col("_cid").isNull()).alias("orphan_records"),
+    o = orders.agg(
         F.count_if(F.col("order_date") > F.to_date("created_at")).alias("date_inconsistency"),
         F.count_if(F.col("amount") <= 0).alias("amount_outliers"),
         (F.count(F.lit(1)) - F.count_distinct(*[F.col(c) for c in triple])).alias("potential_duplicates"))
+    o = o.withColumn("orphan_records", orphans.scalar())
     c = customers.agg(
         F.count_if((F.trim("first_name") == "") | (F.trim("last_name") == "")).alias("empty_strings"),
         F.count_if(F.col("email").isNotNull() & ~F.col("email").like("%@%.%")).alias("invalid_email"))

@@ -28,26 +28,26 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _by_bucket(df: DataFrame, keys: Sequence[str], files_per_bucket: int) -> DataFrame:
-    """Cluster rows by bucket (and a key-derived salt) so each bucket is written as at
-    most ``files_per_bucket`` files instead of one file per writing task."""
-    salt = F.pmod(F.xxhash64(F.lit("salt"), *[F.col(k) for k in keys]), F.lit(files_per_bucket))
-    return df.repartition(F.col(BUCKET_COLUMN), salt)
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Bring the rows of a bucket together; AQE gives a large bucket several tasks."""
+    return df.hint("rebalance", F.col(BUCKET_COLUMN))
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, keys: Sequence[str],
                order: Sequence[str], root: str, buckets: int = 64,
-               files_per_bucket: int = 1, bucket: Column | None = None) -> DataFrame:
+               bucket: Column | None = None) -> DataFrame:
     """Merge one batch into the keyed table at ``root``, rewriting only touched buckets.
 
     The table is stored partitioned by a hash bucket of the key.  Target rows of the
     buckets the batch touches are read (partition pruning), merged with the batch (a key
     keeps its greatest row by ``order``; rows with a NULL key are left out), materialised
     with ``checkpoint()`` in the cluster's checkpoint folder so the write does not read
-    what it overwrites, and written back with a dynamic partition overwrite, clustered so
-    that each bucket is at most ``files_per_bucket`` files.  Untouched buckets are not
-    rewritten.  A merge is idempotent, so a run interrupted during the
-    overwrite converges when it is replayed.
+    what it overwrites, and written back with a dynamic partition overwrite.  Large buckets
+    are written by several tasks, untouched ones not at all.  A batch whose columns or types
+    differ from the table's is refused before anything is written.
+
+    Spark deletes a bucket's old files before it moves the new ones in; after a crash in
+    between, restore the table before replaying the batch.
 
     ``bucket`` replaces the hash bucket with any expression that is a function of the
     key alone, e.g. ``floor(order_id / 1e6)`` for ids issued in time order, so that a
@@ -58,15 +58,15 @@ def merge_into(spark: SparkSession, batch: DataFrame, keys: Sequence[str],
                            else bucket.cast("long"))
     target = read_if_exists(spark, root)
     if target is None:
-        (_by_bucket(best, keys, files_per_bucket).write.mode("overwrite")
+        (_by_bucket(best).write.mode("overwrite")
          .partitionBy(BUCKET_COLUMN).parquet(root))
         return spark.read.parquet(root).drop(BUCKET_COLUMN)
+    incremental.align_schema(target.drop(BUCKET_COLUMN), batch, "fail")
     touched = best.select(BUCKET_COLUMN).distinct()
     affected = target.join(touched, BUCKET_COLUMN, "left_semi")
-    aligned = incremental.align_schema(affected, best, "sync_all_columns")
-    merged = (aligned.join(best.select(*keys), list(keys), "left_anti")
+    merged = (affected.join(best.select(*keys), list(keys), "left_anti")
               .unionByName(best)).checkpoint()
-    (_by_bucket(merged, keys, files_per_bucket).write.mode("overwrite")
+    (_by_bucket(merged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(root))
     return spark.read.parquet(root).drop(BUCKET_COLUMN)
 

@@ -77,11 +77,15 @@ def ingest_freshness_results(spark: SparkSession, base_dir: str,
 
 def merge_report(spark: SparkSession, report: DataFrame, root: str) -> DataFrame:
     """Merge report rows into the versioned ``source_freshness`` table on
-    (source_name, snapshotted_at); returns the merged table."""
+    (source_name, snapshotted_at); returns the merged table.
+
+    A source without a snapshot time keeps one row of its own."""
     table = VersionedTable(spark, root)
-    merged = incremental.merge_upsert(table.current(), report,
-                                      ["source_name", "snapshotted_at"])
-    return table.commit(merged)
+    at = F.coalesce("snapshotted_at", ntz_lit(_dt.datetime(1, 1, 1))).alias("_at")
+    current = table.current()
+    merged = incremental.merge_upsert(None if current is None else current.select("*", at),
+                                      report.select("*", at), ["source_name", "_at"])
+    return table.commit(merged.drop("_at"))
 
 
 def freshness_report_upsert(spark: SparkSession, base_dir: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from py4j.protocol import Py4JError
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,7 +187,7 @@ def build_rentals_models(spark: SparkSession, base_dir: str, folder: str) -> lis
         try:
             builders[model]()
             built.append(model)
-        except (ContractError, ValueError, AnalysisException, Py4JError) as exc:
+        except (ContractError, ValueError, PySparkException, Py4JError) as exc:
             # A failed model is reported and its dependants are skipped; the run goes on
             # with the models that do not depend on it.
             failed.add(model)

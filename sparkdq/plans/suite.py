@@ -23,7 +23,7 @@ from sparkdq.operators.checks import Check
 from sparkdq.plans import DEFAULT_AS_OF, catalog
 from sparkdq.plans import monitoring as monitoring_jobs
 from sparkdq.session import new_run_folder
-from sparkdq.sources.sinks import append_table
+from sparkdq.sources.sinks import append_table, path_exists, replace_run
 from sparkdq.sources.tables import Sources
 
 # Failing checks whose rows are written concurrently.
@@ -245,34 +245,46 @@ def graded_checks(spark: SparkSession, base_dir: str, as_of: _dt.datetime = DEFA
 def check_suite_results(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                         as_of: _dt.datetime = DEFAULT_AS_OF,
                         invocation_id: str | None = None) -> DataFrame:
-    """Run every declared check and append one graded result row per check to the
-    ``check_results`` table; returns the rows of this run."""
+    """Run every declared check and record one graded result row per check in the
+    ``check_results`` table, replacing those of an earlier attempt with the same run id;
+    returns the rows of this run."""
     folder = warehouse or new_run_folder(spark, "check_suite_results")
     run_id = invocation_id or default_invocation_id(as_of)
-    table = append_table(graded_checks(spark, base_dir, as_of, run_id),
-                         f"{folder}/check_results")
-    return table.filter(F.col("invocation_id") == run_id)
+    return replace_run(graded_checks(spark, base_dir, as_of, run_id),
+                       f"{folder}/check_results", f"run-{run_id}")
 
 
 def store_failures(spark: SparkSession, base_dir: str, folder: str,
                    results: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Write the violating rows of every failing or warning check to its own table
-    (replacing the previous run's rows); returns ``check_name, failures, path``."""
-    failing = {r["test_name"]: r["failure_count"] for r in
-               results.filter(F.col("test_result") != "pass")
-               .select("test_name", "failure_count").collect()}
+    (replacing the previous run's rows); returns ``check_name, failures, path``.
+
+    A check that passes again leaves its table empty; one that could not run keeps the rows
+    of its last run."""
+    graded = {r["test_name"]: r for r in
+              results.select("test_name", "test_result", "failure_count").collect()}
     tables = suite_tables(spark, base_dir)
-    to_store = [c for c in declared_checks(as_of) if c.name in failing]
 
-    def store(check: Check) -> tuple[str, int, str]:
-        path = f"{folder}/failures/{check.name}"
-        check.violations(tables).write.mode("overwrite").parquet(path)
-        return check.name, int(failing[check.name]), path
+    def path_of(check: Check) -> str:
+        return f"{folder}/failures/{check.name}"
+
+    def to_be_stored(check: Check) -> bool:
+        result = graded[check.name]["test_result"]
+        return result in ("fail", "warn") or (
+            result == "pass" and path_exists(spark, path_of(check)))
+
+    def store(check: Check) -> tuple[str, int, str] | None:
+        rows, passed = check.violations(tables), graded[check.name]["test_result"] == "pass"
+        (rows.limit(0) if passed else rows).write.mode("overwrite").parquet(path_of(check))
+        return None if passed else (
+            check.name, int(graded[check.name]["failure_count"]), path_of(check))
+
+    to_store = [c for c in declared_checks(as_of) if to_be_stored(c)]
 
     # Each check's write is an independent Spark job; submitting them from a few threads
     # lets the scheduler run them side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=STORE_PARALLELISM) as pool:
-        rows = list(pool.map(store, to_store))
+        rows = [row for row in pool.map(store, to_store) if row]
     summary = spark.createDataFrame(rows, "check_name string, failures bigint, path string")
     return append_table(summary, f"{folder}/stored_failures")
 

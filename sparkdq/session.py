@@ -6,7 +6,7 @@ join strategies and skewed partitions are re-planned from runtime statistics.
 
 Tables that jobs write go under a shared *warehouse root*: the setting
 ``spark.sparkdq.warehouse`` when present, else ``spark.sql.warehouse.dir``.  On a cluster
-both point at shared storage; nothing here falls back to a machine-local folder.
+one of them must name shared storage: Spark's own default is a local folder.
 """
 
 from __future__ import annotations
@@ -64,11 +64,6 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if configured."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the warehouse root for one run of a job.
 

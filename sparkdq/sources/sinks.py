@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkdq.functions.times import ntz_lit
 
 
 class ContractError(ValueError):
     """A DataFrame does not match its declared column contract."""
-from sparkdq.functions.times import ntz_lit
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -58,14 +58,23 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def replace_run(df: DataFrame, target: str, run: str) -> DataFrame:
+    """Add the rows of one run to a table, in place of those an earlier attempt of the same
+    run left there; returns them as stored."""
+    (df.withColumn("_run", F.lit(run)).write.mode("overwrite").partitionBy("_run")
+     .option("partitionOverwriteMode", "dynamic").parquet(target))
+    schema = T.StructType([*df.schema.fields, T.StructField("_run", T.StringType())])
+    return (df.sparkSession.read.schema(schema).parquet(target)
+            .filter(F.col("_run") == run).drop("_run"))
+
+
 def append_history(df: DataFrame, target: str, as_of: _dt.datetime,
                    stamp_col: str = "profiled_at") -> DataFrame:
-    """Append a batch stamped with ``as_of``; returns the stamped batch as stored."""
+    """Append a batch stamped with ``as_of``, replacing an earlier batch of the same time;
+    returns the stamped batch as stored."""
     stamped = df if stamp_col in df.columns else df.withColumn(
         stamp_col, ntz_lit(as_of))
-    stamped.write.mode("append").parquet(target)
-    return (df.sparkSession.read.parquet(target)
-            .filter(F.col(stamp_col) == ntz_lit(as_of)))
+    return replace_run(stamped, target, f"at-{as_of:%Y%m%dT%H%M%S%f}")
 
 
 AUDIT_SCHEMA = T.StructType([T.StructField("model_name", T.StringType(), True),
@@ -74,12 +83,10 @@ AUDIT_SCHEMA = T.StructType([T.StructField("model_name", T.StringType(), True),
 
 def audit_log(spark: SparkSession, built_tables: list[str], as_of: _dt.datetime,
               target: str) -> DataFrame:
-    """Append one ``(model_name, run_timestamp)`` row per table built; returns those rows."""
+    """Record one ``(model_name, run_timestamp)`` row per table built, replacing those of an
+    earlier attempt at the same time; returns the rows."""
     rows = spark.createDataFrame([(name, as_of) for name in built_tables], AUDIT_SCHEMA)
-    rows.write.mode("append").parquet(target)
-    return (spark.read.parquet(target)
-            .filter(F.col("run_timestamp") == ntz_lit(as_of))
-            .filter(F.col("model_name").isin(built_tables)))
+    return replace_run(rows, target, f"at-{as_of:%Y%m%dT%H%M%S%f}")
 
 
 def enforce_contract(df: DataFrame, schema: T.StructType) -> DataFrame:
