@@ -49,7 +49,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class PieceNumbers:
     """Numbers the distinct pieces of texts in order of appearance."""
 
-    def __init__(self, pattern: str = PATTERN, most_chunks: int = 300_000):
+    def __init__(self, pattern: str = PATTERN, most_chunks: int = 200_000):
         self.pattern, self.most_chunks = regex.compile(pattern), most_chunks
         self.pieces: dict[str, int] = {}
         self.chunks: dict[str, bytes] = {}
@@ -156,7 +156,7 @@ def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
            text_col: str = "text", pattern: str = PATTERN, task_bytes: int = 1 << 28,
-           chunk_chars: int = 1 << 21, most_pieces: int = 600_000) -> DataFrame:
+           chunk_chars: int = 1 << 21, most_pieces: int = 400_000) -> DataFrame:
     """One row per document: ``id_col, n_tokens, tokens``.
 
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers, the layout of token

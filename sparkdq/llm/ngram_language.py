@@ -16,8 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkdq.llm.storage import stored
+
 UNKNOWN = "und"
 _BITS = 21  # a Unicode code point
+_COUNTED = 500  # documents whose n-grams are counted together
 _CHUNK = 1 << 20  # letters counted at a time, which bounds memory for very long texts
 
 
@@ -73,19 +76,21 @@ def learn_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labelled = (docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
                 .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                         F.col(text_col).alias("text")))
-    totals = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # A stored table has a known size, so that a list of languages is broadcast.
+    totals = stored(labelled.groupBy("lang").agg(F.count("*").alias("n")), "languages")
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("n")
     sample = (labelled.join(totals, "lang")
               .filter(draw < 1_000_000 * docs_per_language).select("lang", "text"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
-                keys, counts = zip(*map(ngrams, texts))
-                keys, places = np.unique(np.concatenate(keys), return_inverse=True)
-                yield pd.DataFrame({"lang": lang, "ngram": keys,
-                                    "n": np.bincount(places, np.concatenate(counts),
-                                                     len(keys)).astype(np.int64)})
+            for start in range(0, len(frame), _COUNTED):
+                for lang, texts in frame[start:start + _COUNTED].groupby("lang")["text"]:
+                    keys, counts = zip(*map(ngrams, texts))
+                    keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+                    yield pd.DataFrame({"lang": lang, "ngram": keys,
+                                        "n": np.bincount(places, np.concatenate(counts),
+                                                         len(keys)).astype(np.int64)})
 
     counts = (sample.mapInPandas(count, "lang string, ngram bigint, n bigint")
               .groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
