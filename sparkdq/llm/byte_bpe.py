@@ -16,7 +16,8 @@ from __future__ import annotations
 import base64
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice, pairwise
 
@@ -37,7 +38,6 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 # than a text: the full pattern runs once per distinct chunk.
 _CHUNK = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _SLOTS = 1 << 16
-_NEVER = (1 << 31) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,8 +56,8 @@ class PieceNumbers:
 
     def _add(self, chunk: str) -> bytes:
         known = self.pieces
-        numbers = [known.setdefault(p, len(known)) for p in self.pattern.findall(chunk)]
-        packed = self.chunks[chunk] = np.array(numbers, "<i4").tobytes()
+        numbers = array("i", [known.setdefault(p, len(known)) for p in self.pattern.findall(chunk)])
+        packed = self.chunks[chunk] = numbers.tobytes()
         return packed
 
     def of(self, text: str | None) -> bytes:
@@ -80,30 +80,52 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
 
 
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def encode_piece(piece: Column, ranks: Column) -> Column:
     """Token ids of one piece (a non-empty string) as an array.
 
-    The work grows with the square of the piece's length in bytes.
+    The fold carries the tokens and, for each, the rank of joining it with the next one (null
+    when there is none), so that a step looks up only the two pairs that it changed.  Steps copy
+    both arrays: the work grows with the square of the piece's length in bytes, slowly.
     """
     def rank(token: Column) -> Column:
         slot = F.xxhash64(token).bitwiseAND(F.lit(_SLOTS - 1).cast("long")).cast("int")
-        return F.coalesce(F.get(ranks, slot)[token], F.lit(_NEVER))
+        return F.get(ranks, slot)[token]
+
+    def with_ranks(tokens: Column) -> Column:
+        pairs = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)),
+                           lambda token, following: F.concat(token, following))
+        return F.struct(tokens.alias("tokens"), F.transform(pairs, rank).alias("ranks"))
+
+    def join(state: Column, _: Column) -> Column:
+        """Join the pair of lowest rank, the leftmost first; keep the state when none has one."""
+        tokens, joint = state["tokens"], state["ranks"]
+
+        def at(place: Column) -> Column:
+            new = F.concat(F.get(tokens, place - 1), F.get(tokens, place))
+            return _bind(new, lambda token: F.struct(
+                F.concat(F.slice(tokens, F.lit(1), place - 1), F.array(token),
+                         F.slice(tokens, place + 2, F.size(tokens))).alias("tokens"),
+                F.concat(F.slice(joint, F.lit(1), F.greatest(place - 2, F.lit(0))),
+                         F.slice(F.array(rank(F.concat(F.get(tokens, place - 2), token))),
+                                 F.lit(1), F.least(place - 1, F.lit(1))),
+                         F.array(rank(F.concat(token, F.get(tokens, place + 1)))),
+                         F.slice(joint, place + 2, F.size(joint))).alias("ranks")))
+
+        lowest = F.array_position(joint, F.array_min(joint)).cast("int")
+        return _bind(lowest, lambda place: F.when(place.isNull(), state).otherwise(at(place)))
 
-    def join(tokens: Column, _: Column) -> Column:
-        """Join the pair of lowest rank; keep the tokens when no pair has one."""
-        pairs = F.transform(tokens, lambda token, i: F.struct(
-            rank(F.concat(token, F.get(tokens, i + 1))).alias("rank"), i.alias("at")))
-        joined = F.transform(F.array(F.array_min(pairs)), lambda best: F.when(
-            best["rank"] == _NEVER, tokens).otherwise(F.concat(
-                F.slice(tokens, F.lit(1), best["at"]),
-                F.array(F.concat(F.get(tokens, best["at"]), F.get(tokens, best["at"] + 1))),
-                F.slice(tokens, best["at"] + 3, F.size(tokens)))))
-        return F.get(joined, F.lit(0))
+    def folded(whole: Column) -> Column:
+        steps = F.sequence(F.lit(2), F.greatest(F.length(whole), F.lit(2)))
+        return F.aggregate(steps, _bind(F.split(whole, ""), with_ranks), join,
+                           lambda state: F.transform(state["tokens"], rank))
 
-    whole = F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1")
-    steps = F.sequence(F.lit(2), F.greatest(F.length(whole), F.lit(2)))
-    folded = F.aggregate(steps, F.split(whole, ""), join, lambda tokens: F.transform(tokens, rank))
-    return F.when(rank(whole) != _NEVER, F.array(rank(whole))).otherwise(folded)
+    return _bind(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), lambda whole: F.when(
+        rank(whole).isNotNull(), F.array(rank(whole))).otherwise(folded(whole)))
 
 
 def _pack_pieces(batches: Iterator[pa.RecordBatch], pattern: str, chunk_chars: int,
@@ -156,7 +178,7 @@ def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
            text_col: str = "text", pattern: str = PATTERN, task_bytes: int = 1 << 28,
-           chunk_chars: int = 1 << 21, most_pieces: int = 400_000) -> DataFrame:
+           chunk_chars: int = 1 << 20, most_pieces: int = 400_000) -> DataFrame:
     """One row per document: ``id_col, n_tokens, tokens``.
 
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers, the layout of token
@@ -172,8 +194,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     packed = rows.coalesce(tasks).mapInArrow(
         partial(_pack_pieces, pattern=pattern, chunk_chars=chunk_chars, most_pieces=most_pieces),
         f"fresh boolean, pieces array<string>, ids array<{id_type}>, texts array<binary>")
-    table = rank_map(ranks)
-    encoded = packed.withColumn("pieces", F.transform("pieces", lambda p: encode_piece(p, table)))
+    encoded = packed.withColumn("pieces", _bind(rank_map(ranks), lambda table: F.transform(
+        "pieces", lambda piece: encode_piece(piece, table))))
     return (encoded.mapInArrow(_join_tokens, f"id {id_type}, n_tokens bigint, tokens binary")
             .withColumnRenamed("id", id_col))
 
