@@ -45,19 +45,22 @@ def _misra_gries(k: int):
     """A ``mapInPandas`` function: per partition, at most ``k`` counters per column."""
     import pandas as pd
 
+    def cut_back(counts: pd.Series) -> pd.Series:
+        """The ``k`` greatest counters, less the greatest one left out."""
+        if len(counts) <= k:
+            return counts
+        counts = counts.sort_values(ascending=False, kind="stable")
+        kept = counts.iloc[:k] - counts.iloc[k]
+        return kept[kept > 0]
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, pd.Series] = {}
         for batch in batches:
             for col, part in batch.groupby("column_name", sort=False):
                 counts = part["value"].value_counts(sort=False)
                 prev = totals.get(col)
-                totals[col] = counts if prev is None else prev.add(counts, fill_value=0)
+                totals[col] = cut_back(counts if prev is None else prev.add(counts, fill_value=0))
         for col, counts in totals.items():
-            counts = counts.sort_values(ascending=False, kind="stable")
-            if len(counts) > k:
-                cut = counts.iloc[k]
-                counts = counts.iloc[:k] - cut
-                counts = counts[counts > 0]
             if len(counts):
                 yield pd.DataFrame({"column_name": col, "value": counts.index.astype(object),
                                     "est": counts.to_numpy().astype("int64")})

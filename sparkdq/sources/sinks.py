@@ -111,8 +111,8 @@ class VersionedTable:
 
     A merge or history step computes the next state from the current one; writing it
     to a new folder means no table is ever overwritten while it is being read.  The
-    current state is the folder with the greatest version, found by reading the
-    partition column of the root.
+    current state is the folder with the greatest version among those whose write was
+    completed; a table without rows is a state like any other.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -122,11 +122,10 @@ class VersionedTable:
 
     def version(self) -> int:
         if self._version is None:
-            if path_exists(self.spark, self.root):
-                latest = self.spark.read.parquet(self.root).agg(F.max("version")).first()[0]
-                self._version = int(latest or 0)
-            else:
-                self._version = 0
+            complete = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
+            files = complete.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            self._version = max((int(found.getPath().getParent().getName().split("=")[1])
+                                 for found in files.globStatus(complete) or ()), default=0)
         return self._version
 
     def current(self) -> DataFrame | None:

@@ -123,3 +123,16 @@ def test_freshness_stream_survives_restart(spark, data_root):
     for t, col, _, _ in catalog.FRESHNESS_RULES:
         values = [v for v in tables[t].column(col).to_pylist() if v is not None]
         assert got[t] == max(values)
+
+
+def test_frequent_value_summary_keeps_few_counters_and_its_error_bound():
+    import pandas as pd
+
+    from sparkdq.operators.sketches import _misra_gries
+
+    batches = [pd.DataFrame({"column_name": "c", "value": ["hot"] * 40 + [f"v{b}-{i}" for i in range(60)]})
+               for b in range(20)]
+    found = pd.concat(_misra_gries(9)(iter(batches)))
+    assert len(found) <= 9
+    estimate = found.set_index("value")["est"]["hot"]
+    assert 800 - 2000 / 10 <= estimate <= 800

@@ -66,3 +66,17 @@ def test_versioned_table_commits_new_versions(spark):
     table.commit(table.current().union(spark.createDataFrame([(2,)], "x long")))
     again = sinks.VersionedTable(spark, root)
     assert again.version() == 2 and sorted(r.x for r in again.current().collect()) == [1, 2]
+
+
+def test_empty_version_counts_and_unfinished_one_does_not(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-", dir="/tmp"), "t")
+    table = sinks.VersionedTable(spark, root)
+    row = spark.createDataFrame([(1,)], "x long")
+    table.commit(row)
+    table.commit(row.filter("x > 1"))
+    row.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/version=3")
+    again = sinks.VersionedTable(spark, root)
+    assert again.version() == 2 and again.current().count() == 0
+    again.commit(row.union(row))
+    assert sinks.VersionedTable(spark, root).current().count() == 2
