@@ -221,17 +221,15 @@ def scd2_timestamp(history: DataFrame | None, source: DataFrame, key: str,
     """Next type-2 history by the timestamp strategy.
 
     A key seen first opens a version at its ``updated_at`` (``as_of`` if NULL).  A
-    source ``updated_at`` later than the open version's (its ``valid_from`` when that
-    version has no ``updated_at``) closes it then and opens the new values then.  A key missing from the (full) source closes at ``as_of``; when it
-    returns it opens at the later of its ``updated_at`` and its last ``valid_to``.
+    source ``updated_at`` later than the open version's ``valid_from`` closes it then and
+    opens the new values then, so every version lasts some time.  A key missing from the
+    (full) source closes at ``as_of``; when it returns it opens at the later of its
+    ``updated_at`` and its last ``valid_to``.
     Replaying a batch changes nothing.
     """
-    s_upd, o_upd = F.col(f"s_{updated_at}"), F.col(f"o_{updated_at}")
-    # An open version without updated_at started at its valid_from (the run's as_of);
-    # that is the time a newer source row must beat.
-    baseline = F.coalesce(o_upd, F.col("o_valid_from"))
+    s_upd = F.col(f"s_{updated_at}")
     return _scd2(history, source, key, as_of,
-                 changed=s_upd > baseline,
+                 changed=s_upd > F.col("o_valid_from"),
                  new_from_change=s_upd,
                  first_from=F.coalesce(s_upd, _ts(as_of)),
                  return_from=F.greatest(s_upd, F.col("last_to")),

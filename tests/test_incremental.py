@@ -99,6 +99,19 @@ def test_scd2_timestamp_versions_deletes_and_returns(spark):
     assert _sorted((r.id, r.v, r.valid_from, r.valid_to) for r in replay.collect()) == got
 
 
+def test_scd2_update_dated_before_a_return_opens_no_empty_version(spark):
+    def extract(*rows):
+        return spark.createDataFrame(list(rows), "id long, v string, updated_at timestamp_ntz")
+
+    day = lambda d: dt.datetime(2026, 1, d)
+    history = None
+    for as_of, rows in [(5, [(1, "a", day(1))]), (10, []), (15, [(1, "a", day(1))]),
+                        (16, [(1, "b", day(7))]), (20, [(1, "c", day(18))])]:
+        history = incremental.scd2_timestamp(history, extract(*rows), "id", "updated_at", day(as_of))
+    found = sorted((r.valid_from, r.valid_to, r.v) for r in history.collect())
+    assert found == [(day(1), day(10), "a"), (day(10), day(18), "a"), (day(18), None, "c")]
+
+
 def test_scd2_rejects_repeated_source_keys(spark):
     src = spark.createDataFrame([(1, "a"), (1, "b")], "id long, name string")
     with pytest.raises(ValueError):
