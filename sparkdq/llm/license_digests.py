@@ -20,6 +20,8 @@ SPELLINGS = (
     ("merchantibility", "merchantability"), ("non commercial", "noncommercial"),
     ("copyright owner", "copyright holder"), ("https", "http"),
 )
+# Whose name may not be used in advertising: BSD licences put their own organization here.
+ENDORSERS = r"neither the names? of .{1,200}? nor the"
 
 
 def canonical(text: Column) -> Column:
@@ -28,7 +30,7 @@ def canonical(text: Column) -> Column:
     words = F.trim(F.regexp_replace(body, r"[^\p{L}\p{N}]+", " "))
     for found, spelling in SPELLINGS:
         words = F.replace(words, F.lit(found), F.lit(spelling))
-    return words
+    return F.regexp_replace(words, ENDORSERS, "neither the name of the copyright holder nor the")
 
 
 def known_licenses(texts: DataFrame) -> DataFrame:

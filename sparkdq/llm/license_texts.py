@@ -1,8 +1,14 @@
 """Texts of widely used licences and of the notices that refer to them, by SPDX identifier.
 
-Placeholders for names and years stand in copyright lines only, which comparison ignores.
+Long licences are files of the folder ``licenses``, named by identifier.  Placeholders for
+names and years stand in copyright lines only, which comparison ignores.
 """
 
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
 _MIT_GRANT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software \
 and associated documentation files (the "Software"), to deal in the Software without \
@@ -42,7 +48,38 @@ License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF
 express or implied. See the License for the specific language governing permissions and \
 limitations under the License."""
 
+# Addresses of the Free Software Foundation, which copies of its licences give or leave out.
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston,? MA\s+02110-1301,?\s+USA")
+_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+    "",
+)
+_END = "END OF TERMS AND CONDITIONS"
+_SHORT = 5000  # characters; shorter licences are copied with dashes in place of list numbers
+
+
+def _copies(text: str) -> set[str]:
+    """A licence in the forms in which it is handed on, with and without its appendix."""
+    terms, end, _ = text.partition(_END)
+    forms = {text, terms, terms + end}
+    forms |= {_ADDRESS.sub(address, form) for form in forms for address in _ADDRESSES}
+    if len(text) < _SHORT:
+        forms |= {re.sub(r"(?m)^\s*\d\.\s", "", form) for form in forms}
+    return forms
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    return [(file.name.removesuffix(".txt").removesuffix(".regents"), text)
+            for file in files for text in sorted(_copies(file.read_text("utf-8")))]
+
+
 LICENSE_TEXTS: list[tuple[str, str]] = [
+    *_full_texts(),
     ("Apache-2.0", _APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),

@@ -9,6 +9,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -226,3 +227,21 @@ def test_licences_are_found_in_any_layout(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: ("MIT", ["MIT"]), 2: (None, ["Apache-2.0"]),
                      3: nothing, 4: nothing, 5: nothing, 6: nothing}
     assert license_digests.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_full_licence_files_are_found(spark):
+    files = sorted(Path(license_digests.__file__).parent.joinpath("licenses").glob("*.txt"))
+    texts = {f.name.removesuffix(".txt").removesuffix(".regents"): f.read_text() for f in files}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only",
+            "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(texts)
+    cases = [*texts.items(),
+             ("Apache-2.0", texts["Apache-2.0"].partition("   APPENDIX")[0]),
+             ("GPL-2.0-only", texts["GPL-2.0-only"].replace(
+                 "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                 "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+             ("BSD-3-Clause", texts["BSD-3-Clause"].replace(
+                 "the copyright holder nor", "Example Organisation, Inc. nor")),
+             (None, texts["MPL-2.0"][:-200])]
+    docs = table(spark, [text for _, text in cases])
+    found = {r.doc_id: r.license_id for r in license_digests.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == [name for name, _ in cases]
