@@ -20,16 +20,32 @@ SPELLINGS = (
     ("merchantibility", "merchantability"), ("non commercial", "noncommercial"),
     ("copyright owner", "copyright holder"), ("https", "http"),
 )
+# Words that follow "copyright" or an item "(c)" where a licence speaks of it in a sentence.
+_IN_SENTENCE = (
+    "all|also|and|are|disclaimers?|doctrines|if|in|including|interests?|is|laws?|licenses?|like|line|"
+    "more|notices?|of|on|or|owners?|ownership|holders?|patent|permission|representations|resulting|"
+    "statements?|the (?:software|library|program)|then|those|treaty|under|you"
+)
+# A line that names who holds the rights, and the reservation of rights below it.  The GPL shows
+# a copyright statement in the middle of a line, after "version 69,".
+STATEMENT = (r"(?m)^[\W_]*(?:copyright\b|\(c\)|©)(?<!version 69,[\W_]{1,60}copyright)"
+             r"(?<!version 69,[\W_]{1,60}copyright[\W_]{1,60}\(c\))"
+             r"(?![\W_]*(?:" + _IN_SENTENCE + r")\b)[^\n]*$"
+             r"(?:\s*all rights reserved\W*$)?")
+# Names of licences that stand above their text or are left out.
+HEADING = (r"^(?:the )?(?:mit|isc|zlib|(?:(?:new|modified|simplified|revised) )?bsd(?: [23] clause)?) license"
+           r"(?: (?:mit|isc|zlib|bsd))? (?=permission|redistribution|this software)")
 # Whose name may not be used in advertising: BSD licences put their own organization here.
 ENDORSERS = r"neither the names? of .{1,200}? nor the"
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words of a text without its copyright lines, in one canonical spelling."""
-    body = F.regexp_replace(F.lower(text), r"(?m)^[\W_]*(?:copyright|\(c\)|©)[^\n]*$", " ")
+    """Lower-case words of a text without heading and copyright lines, in one canonical spelling."""
+    body = F.regexp_replace(F.lower(text), STATEMENT, " ")
     words = F.trim(F.regexp_replace(body, r"[^\p{L}\p{N}]+", " "))
     for found, spelling in SPELLINGS:
         words = F.replace(words, F.lit(found), F.lit(spelling))
+    words = F.regexp_replace(words, HEADING, "")
     return F.regexp_replace(words, ENDORSERS, "neither the name of the copyright holder nor the")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -245,3 +246,26 @@ def test_full_licence_files_are_found(spark):
     docs = table(spark, [text for _, text in cases])
     found = {r.doc_id: r.license_id for r in license_digests.scan_licenses(docs).collect()}
     assert [found[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
+def test_licences_are_found_at_any_line_width(spark):
+    names = ["MIT", "ISC", "Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"]
+    texts = {name: max((t for i, t in LICENSE_TEXTS if i == name), key=len) for name in names}
+    # Made-up holders of the rights.
+    heads = ["", "Copyright Example Authors. All rights reserved.\n\n",
+             "Copyright (c) 2020 Somebody\n(c) Example Ltd 2021\nAll rights reserved.\n\n"]
+
+    def wrapped(text, width):
+        """The text at another width, with its own copyright lines left out."""
+        body = re.sub(r"(?mi)^\W*copyright (?:\(c\)|\d|\[).*(?:\nAll rights reserved.)?$", "\n", text)
+        return "\n\n".join(textwrap.fill(part, width, break_long_words=False, break_on_hyphens=False)
+                           for part in body.split("\n\n"))
+
+    cases = [(name, head + wrapped(text, width)) for name, text in texts.items()
+             for width in range(40, 100, 3) for head in heads]
+    grant = next(t for i, t in LICENSE_TEXTS if i == "MIT" and t.startswith("Permission"))
+    cases += [("MIT", f"{heading}\n\nCopyright (c) 2020 Somebody\n\n{grant}")
+              for heading in ("MIT License", "The MIT License", "The MIT License (MIT)", "# MIT Licence")]
+    docs = table(spark, [text for _, text in cases])
+    found = {r.doc_id: r.license_id for r in license_digests.scan_licenses(docs).collect()}
+    assert [(name, text) for i, (name, text) in enumerate(cases) if found[i] != name] == []
