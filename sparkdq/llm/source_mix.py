@@ -5,57 +5,66 @@ received between ``t*w - 1`` and ``t*w + 1`` blocks after any t slots: its k-th
 released at slot ``floor(k/w)`` and due by ``ceil((k+1)/w)``.  Giving each slot to the
 released block with the earliest deadline meets all of them.
 
-Weights are whole numbers of slots in a cycle, so the schedule repeats: one cycle is worked
-out once, and every block finds its slot from it by arithmetic, at any corpus size.
+Windows follow from the weights themselves, as exact fractions, over the whole run.  Blocks are
+far fewer than documents, and the schedule needs to know one block of each source at a time.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import lcm
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdq.llm.storage import stored
 
 _NO_SOURCE = "\0"
+_ROWS = 100_000  # schedule rows handed over together
 
 
-def whole_shares(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Weights as numbers of slots adding up to ``cycle``, at least one each."""
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources need a cycle of as many slots at least")
-    if not weights:
-        return {}
-    total, spare = sum(weights.values()), cycle - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for source in by_rest[:cycle - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
-
-def cycle_schedule(shares: dict[str, int]) -> list[tuple[str, int]]:
-    """(source, block number) of every slot of one cycle, earliest deadline first."""
-    cycle = sum(shares.values())
-    releases: list[list] = [[] for _ in range(cycle)]
-    for source, share in shares.items():
-        for k in range(share):
-            due = -(-(k + 1) * cycle // share)
-            releases[k * cycle // share].append((due, source, k))
-    ready, slots = [], []
-    for released in releases:
-        for block in released:
-            heappush(ready, block)
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> Iterator[tuple[str, int, int]]:
+    """(source, block number, slot) of all blocks, by slot; earliest deadline first.
+
+    Sources without weight follow after all others.
+    """
+    if any(w < 0 for w in weights.values()):
+        raise ValueError("weights must not be negative")
+    exact = {s: Fraction(w) for s, w in weights.items() if w > 0}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    total, slot = sum(parts.values()), 0
+
+    def window(source: str, k: int) -> tuple[int, int]:
+        """First slot of the block, and the slot before which it is due."""
+        return k * total // parts[source], -(-(k + 1) * total // parts[source])
+
+    waiting = [(*window(s, 0), s, 0) for s in parts if blocks[s]]
+    heapify(waiting)
+    ready: list[tuple[int, str, int]] = []
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            heappush(ready, heappop(waiting)[1:])
         _, source, k = heappop(ready)
-        slots.append((source, k))
-    return slots
+        yield source, k, slot
+        slot += 1
+        if k + 1 < blocks[source]:
+            heappush(waiting, (*window(source, k + 1), source, k + 1))
+    for source in sorted(weights.keys() - parts.keys()):
+        for k in range(blocks[source]):
+            yield source, k, slot
+            slot += 1
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: dict[str | None, float] | None = None,
-                damping: float = 0.7, block_bytes: int = 1 << 16, cycle: int = 1000,
+                damping: float = 0.7, block_bytes: int = 1 << 16,
                 bucket_bytes: int = 1 << 26) -> DataFrame:
     """``docs`` with ``mix_slot`` and ``mix_start``: sorted by both, it is the mix.
 
@@ -78,18 +87,32 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    "mix-sizes")
     volumes = {r.source: r.volume for r in
                sizes.groupBy("source").agg(F.sum("size").alias("volume")).collect()}
-    shares = whole_shares(_wanted(volumes, weights, damping), max(cycle, len(volumes)))
-    slots = docs.sparkSession.createDataFrame(
-        [(s, k, shares[s], t) for t, (s, k) in enumerate(cycle_schedule(shares))],
-        "_source string, _turn long, _share long, _slot long")
+    wanted = _wanted(volumes, weights, damping)
+    blocks = {s: -(-volume // block_bytes) for s, volume in volumes.items()}
+
+    def slots(_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = schedule(wanted, blocks)
+        while part := list(islice(rows, _ROWS)):
+            yield pd.DataFrame(part, columns=["_source", "_block", "_slot"])
+
+    scheduled = stored(docs.sparkSession.range(0, 1, 1, 1).mapInPandas(
+        slots, "_source string, _block long, _slot long"), "mix-schedule")
 
     buckets = sum(volumes.values()) // bucket_bytes + 1
     bucket = F.pmod(F.shiftright("place", 20), F.lit(buckets))
     earlier = Window.partitionBy("source").orderBy("bucket")
-    before = stored(
+    starts = stored(
         sizes.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("bytes"))
         .select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"),
-                (F.sum("bytes").over(earlier) - F.col("bytes")).alias("_before")), "mix-buckets")
+                (F.sum("bytes").over(earlier) - F.col("bytes")).alias("_before"), "bytes"), "mix-buckets")
+    # Each bucket carries the slots of the blocks that begin or go on in it.
+    first = F.floor(F.col("_before") / block_bytes)
+    last = F.floor((F.col("_before") + F.col("bytes") - 1) / block_bytes)
+    before = stored(
+        starts.withColumn("_block", F.explode(F.sequence(first, last)))
+        .join(scheduled, ["_source", "_block"])
+        .groupBy("_source", "_bucket", "_before")
+        .agg(F.sort_array(F.collect_list("_slot")).alias("_slots")), "mix-slots")
 
     inside = Window.partitionBy("_source", "_bucket").orderBy("_place", "_size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -100,13 +123,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .join(before, ["_source", "_bucket"])
               .withColumn("mix_start", F.col("_start") + F.col("_before"))
               .withColumn("_block", F.floor(F.col("mix_start") / block_bytes)))
-    # The schedule of one cycle has a fixed number of rows, whatever the corpus holds.
-    share = slots.select("_source", "_share").distinct()
-    return (placed.join(F.broadcast(share), "_source")
-            .withColumn("_turn", F.col("_block") % F.col("_share"))
-            .join(F.broadcast(slots.drop("_share")), ["_source", "_turn"])
-            .withColumn("mix_slot", F.floor(F.col("_block") / F.col("_share")) * sum(shares.values())
-                        + F.col("_slot"))
+    at = F.col("_block") - F.floor(F.col("_before") / block_bytes)
+    return (placed.withColumn("mix_slot", F.get("_slots", at.cast("int")))
             .select(*docs.columns, "mix_slot", "mix_start"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, islice
 
 import pytest
 import zstandard
@@ -16,17 +16,30 @@ from sparkdq.llm import chat_windows, source_mix, warc_bundles
 from tests.plans import plan_text
 
 
-def test_schedule_keeps_every_source_within_one_block():
-    shares = source_mix.whole_shares({"a": 0.5, "b": 0.31, "c": 0.18, "d": 0.0001}, 100)
-    assert sum(shares.values()) == 100 and shares["d"] == 1
-    given = Counter()
-    for slot, (source, k) in enumerate(source_mix.cycle_schedule(shares), 1):
-        assert k == given[source]
+@pytest.mark.parametrize("weights", [
+    {"a": 0.5, "b": 0.31, "c": 0.18, "d": 0.0001},
+    {"a": 0.6, "b": 0.1, "c": 0.1, "d": 0.1, "e": 0.1},
+    {"big": 10.0} | {f"s{i:04}": 20 / 1999 for i in range(1999)},
+])
+def test_schedule_keeps_every_source_within_one_block_of_its_weight(weights):
+    total, given = sum(weights.values()), Counter()
+    rows = islice(source_mix.schedule(weights, dict.fromkeys(weights, 10 ** 6)), 20_000)
+    for n, (source, k, slot) in enumerate(rows, 1):
+        assert (k, slot) == (given[source], n - 1)
         given[source] += 1
-        assert all(abs(given[s] - slot * n / 100) < 1 for s, n in shares.items())
-    assert given == shares
+        seen = weights if n % 500 == 0 else [source]
+        assert all(abs(given[s] - n * weights[s] / total) < 1 + 1e-6 for s in seen)
+
+
+def test_schedule_ends_with_every_block_given_once():
+    blocks = {"a": 3, "b": 50, "none": 2, "c": 0}
+    rows = list(source_mix.schedule({"a": 0.9, "b": 0.1, "none": 0, "c": 1}, blocks))
+    assert Counter(s for s, _, _ in rows) == Counter(blocks)
+    assert [s for s, _, _ in rows[-2:]] == ["none"] * 2
+    slots = [slot for _, _, slot in rows]
+    assert slots == sorted(set(slots))
     with pytest.raises(ValueError):
-        source_mix.whole_shares({"a": 1, "b": 1}, 1)
+        list(source_mix.schedule({"a": 1, "b": -1}, {"a": 1, "b": 1}))
 
 
 def test_mix_has_every_row_once_and_meets_the_weights(spark):
@@ -34,7 +47,7 @@ def test_mix_has_every_row_once_and_meets_the_weights(spark):
         "id as doc_id", "repeat('x', 100) as text", "'clash' as mix_slot",
         "case when id % 10 < 6 then 'big' when id % 10 < 9 then 'mid' end as source")
     mixed = source_mix.mix_sources(docs, weights={"big": 2, "mid": 1, None: 1}, block_bytes=1000,
-                                   cycle=8, bucket_bytes=20_000)
+                                   bucket_bytes=20_000)
     rows = mixed.orderBy("mix_slot", "mix_start").collect()
     assert sorted(r.doc_id for r in rows) == list(range(6000))
     slots = [(slot, {r.source for r in part}) for slot, part in groupby(rows, lambda r: r.mix_slot)]
