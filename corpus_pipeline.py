@@ -39,8 +39,15 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, tokens`` in mixed order."""
-    return byte_bpe.encode(docs, vocabulary_ranks())
+    """``doc_id, n_tokens, tokens, mix_file, mix_row``: sorted by the last two, it is the mix.
+
+    Files are read in any order, so each document keeps its place in the files of the mix;
+    ``docs`` must come straight from them.
+    """
+    place = F.struct("doc_id", F.col("_metadata.file_name").alias("mix_file"),
+                     F.col("_metadata.row_index").alias("mix_row"))
+    encoded = byte_bpe.encode(docs.select(place.alias("place"), "text"), vocabulary_ranks(), "place")
+    return encoded.select("place.doc_id", "n_tokens", "tokens", "place.mix_file", "place.mix_row")
 
 
 STAGES = [

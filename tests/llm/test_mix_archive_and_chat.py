@@ -159,3 +159,20 @@ def test_pipeline_keeps_one_of_each_text_and_tokenizes_it(spark, sf_dir):
     assert len({texts[i] for i in kept}) == len(kept) > 150
     assert not {-1, -2, -3} & set(kept)
     assert docs.filter(F.col("n_tokens") == 0).count() == 0
+
+
+def test_tokenized_corpus_keeps_the_mixed_order_across_files(spark):
+    docs = spark.range(3000).selectExpr(
+        "id as doc_id", "repeat('word ', cast(1 + pow(id % 50, 2) as int)) as text",
+        "case when id % 10 < 6 then 'big' else 'small' end as source")
+    expected = [r.doc_id for r in source_mix.mix_sources(docs).orderBy("mix_slot", "mix_start").collect()]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        mixed = corpus_pipeline.stored(corpus_pipeline.mix(spark, docs, ""), "mix-test")
+    finally:
+        spark.conf.set(merging, before)
+    assert len(mixed.inputFiles()) > 4
+    tokens = corpus_pipeline.stored(corpus_pipeline.tokenize(spark, mixed, ""), "tokens-test")
+    assert [r.doc_id for r in tokens.orderBy("mix_file", "mix_row").collect()] == expected
