@@ -19,6 +19,8 @@ from sparkdq.sources.tables import read_table
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without text in any language: null, empty, or without a letter."""
     profiles = ngram_language.learn_profiles(docs)
+    if not profiles:  # no document is labelled with its language
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     language = ngram_language.language_of(profiles, F.col("text"))["lang_pred"]
     return docs.filter(language != ngram_language.UNKNOWN)
 

@@ -176,3 +176,11 @@ def test_tokenized_corpus_keeps_the_mixed_order_across_files(spark):
     assert len(mixed.inputFiles()) > 4
     tokens = corpus_pipeline.stored(corpus_pipeline.tokenize(spark, mixed, ""), "tokens-test")
     assert [r.doc_id for r in tokens.orderBy("mix_file", "mix_row").collect()] == expected
+
+
+def test_pipeline_keeps_an_unlabelled_corpus(spark, tmp_path):
+    texts = ["A plain text.", "Ein anderer Text.", "日本語", "12 3", "", None]
+    spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)],
+                          "doc_id long, text string, lang string, source string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [0, 1, 2]
