@@ -7,7 +7,7 @@ the SHA-256 digest of the whole text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdq.llm.storage import stored
@@ -46,9 +46,33 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("digest").alias("text_sha256"))
 
 
+def text_digest(text_col: str) -> Column:
+    """SHA-256 of a text; null counts as empty."""
+    return F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+
+
+def drop_rows(docs: DataFrame, marked: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the rows that ``marked`` names by id and text; columns unchanged.
+
+    ``marked`` has ``marked_id, marked_digest, stays``.  Where ``stays`` is true, one of the rows
+    with this id and text stays: the first by its other columns.
+    """
+    marked = stored(marked.select("marked_id", "marked_digest", "stays"), "dedup-marked")
+    rows = docs.withColumn("_digest", text_digest(text_col))
+    same = (F.col(id_col).eqNullSafe(F.col("marked_id"))
+            & (F.col("_digest") == F.col("marked_digest")))
+    others = F.struct(*[c for c in docs.columns if c != text_col])
+    repeated = (rows.join(marked.filter("stays"), same, "left_semi").groupBy(id_col, "_digest")
+                .agg(F.min_by(F.struct(*docs.columns), F.struct(
+                    F.to_json(others), F.col(text_col).isNull())).alias("row")))
+    return (rows.join(marked, same, "left_anti").select(docs.columns)
+            .unionByName(repeated.select("row.*")))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` drops; columns unchanged."""
-    dropped = (exact_duplicates(docs, id_col, text_col)
-               .filter(~F.col("kept")).select(id_col).distinct())
-    return docs.join(stored(dropped, "dedup-dropped"), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each text, that of the largest id; columns unchanged."""
+    copies = (exact_duplicates(docs, id_col, text_col).filter("group_size > 1")
+              .groupBy(F.col(id_col).alias("marked_id"), F.col("text_sha256").alias("marked_digest"))
+              .agg(F.count("*").alias("n"), F.first("kept").alias("stays")))
+    return drop_rows(docs, copies.filter("n > 1 or not stays"), id_col, text_col)

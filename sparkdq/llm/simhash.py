@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkdq.llm.components import connected_components
+from sparkdq.llm.exact_dedup import drop_rows, text_digest
 from sparkdq.llm.storage import stored
 
 SEED = 42
@@ -182,8 +183,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the smallest id of every group of near-duplicates; columns unchanged."""
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return (docs.join(stored(dropped, "simhash-dropped"), id_col, "left_anti")
-            .select(docs.columns))
+    """``docs`` with one row of each group of near-duplicates; columns unchanged.
+
+    The smallest id stays, and of several texts with this id the one of the smallest digest.
+    """
+    digest = text_digest(text_col)
+    rows = (docs.groupBy(F.col(id_col).alias("marked_id"), digest.alias("marked_digest"))
+            .agg(F.count("*").alias("n")))
+    found = near_duplicates(docs.select(digest.alias("marked_digest"), text_col), "marked_digest",
+                            text_col, shingle_words, max_bits)
+    members = stored(rows.join(found.select("marked_digest", "component_id").distinct(),
+                               "marked_digest"), "simhash-rows")
+    row = F.struct(F.col("marked_id").isNull().alias("unnamed"), "marked_id", "marked_digest")
+    groups = stored(members.groupBy("component_id").agg(F.sum("n").alias("size"), F.min(row).alias("first"))
+                    .filter("size > 1").drop("size"), "simhash-groups")
+    marked = members.join(groups, "component_id").withColumn("stays", row.eqNullSafe(F.col("first")))
+    return drop_rows(docs, marked.filter("n > 1 or not stays"), id_col, text_col)

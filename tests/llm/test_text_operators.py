@@ -269,3 +269,18 @@ def test_licences_are_found_at_any_line_width(spark):
     docs = table(spark, [text for _, text in cases])
     found = {r.doc_id: r.license_id for r in license_digests.scan_licenses(docs).collect()}
     assert [(name, text) for i, (name, text) in enumerate(cases) if found[i] != name] == []
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b", "c", "d"))
+    rows = [(1, one, "x"), (1, two, "x"), (2, one, "x"), (1, one, "y"),  # an id with two texts
+            (3, three, "y"), (3, three, "x"), (3, three, "x"),  # repeated rows
+            (None, two, "x"), (None, four, "x"), (None, four, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = drop(docs)
+    assert left.columns == docs.columns
+    kept = {r.text: (r.doc_id, r.source) for r in left.collect()}
+    assert left.count() == len(kept) == 4
+    assert kept[one] == ((2 if drop is exact_dedup.drop_exact_duplicates else 1), "x")
+    assert (kept[two], kept[three], kept[four]) == ((1, "x"), (3, "x"), (None, "x"))
