@@ -20,9 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkdq.llm.components import connected_components
+from sparkdq.operators.components import connected_components
 from sparkdq.llm.exact_dedup import drop_rows, text_digest
-from sparkdq.llm.storage import stored
+from sparkdq.sources.storage import stored
 
 SEED = 42
 _UPPER_TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}

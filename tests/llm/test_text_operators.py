@@ -23,7 +23,7 @@ from sparkdq.llm import (
     byte_bpe, exact_dedup, license_digests, line_quality, ngram_language, queries, simhash,
     subword_classifier,
 )
-from sparkdq.llm.components import connected_components
+from sparkdq.operators.components import connected_components
 from sparkdq.llm.license_texts import LICENSE_TEXTS
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
