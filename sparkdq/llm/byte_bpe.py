@@ -36,7 +36,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _WHITE = "\t-\r \x85\xa0  -     　"
 # White space splits the same way in a text and in its chunks, and a chunk repeats more often
 # than a text: the full pattern runs once per distinct chunk.
-_CHUNK = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+CHUNK = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _SLOTS = 1 << 16
 
 
@@ -65,7 +65,7 @@ class PieceNumbers:
         if len(self.chunks) > self.most_chunks:
             self.chunks.clear()
         get, add = self.chunks.get, self._add
-        return b"".join([get(chunk) or add(chunk) for chunk in _CHUNK.findall(text or "")])
+        return b"".join([get(chunk) or add(chunk) for chunk in CHUNK.findall(text or "")])
 
 
 def rank_map(ranks: dict[bytes, int]) -> Column:

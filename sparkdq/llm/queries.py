@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.llm import (
-    byte_bpe, chat_windows, exact_dedup, license_digests, line_quality, ngram_language, simhash,
-    source_mix, subword_classifier, warc_bundles,
+    byte_bpe, chat_windows, collocations, exact_dedup, license_digests, line_quality,
+    ngram_language, sentence_pieces, simhash, source_mix, subword_classifier, token_alignment,
+    warc_bundles,
 )
 from sparkdq.sources.storage import stored
 from sparkdq.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 KEEP_FROM = 0.3  # quality score from which a document counts as good
 
 
@@ -26,6 +29,12 @@ def vocabulary_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     return byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> bytes:
+    """Content of a file in ``tokenizer_dir`` (default: ``TOKENIZER_DIR``)."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokenize every document and decode it again, as digests that prove the round trip."""
     ranks = vocabulary_ranks()
@@ -91,3 +100,25 @@ def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def chat_training_windows(turns: DataFrame) -> DataFrame:
     """Format conversations for training and digest what the windows hold, per conversation."""
     return chat_windows.conversation_digests(chat_windows.chat_windows(turns))
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document into sentence pieces and decode it again, as digests."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = sentence_pieces.encode(read_table(spark, base_dir, "documents"), model)
+    return encoded.select(
+        "doc_id", "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return collocations.top_phrases(read_table(spark, base_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align_tokens(
+        read_table(spark, base_dir, "documents"), tokenizer_file(BYTE_TOKENIZER).decode(),
+        tokenizer_file(PIECE_MODEL))[0]
