@@ -153,7 +153,7 @@ class PieceEncoder:
         return np.array([0, *used], "i4")[np.cumsum(sizes, dtype="i8")]
 
 
-def slices(texts: pa.Array, most_chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+def slices(texts: pa.Array, most_chars: int = 1 << 19) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts of about ``most_chars`` together, with the place of the first."""
     start, part, size = 0, [], 0
     for place, text in enumerate(texts):
@@ -217,8 +217,7 @@ def decode(ids: Column, model: bytes) -> Column:
     """The text that ids stand for; null stays null."""
     @F.pandas_udf("string")
     def join(column: pd.Series) -> pd.Series:
-        known = column.dropna()
-        texts = _processor(model).decode([i.tolist() for i in known], num_threads=1)
-        return pd.Series(texts if len(known) else [], known.index, dtype=object).reindex(column.index)
+        text = _processor(model).decode  # row by row, as lists of ids take much memory
+        return column.map(lambda row: None if row is None else text(row.tolist()) if len(row) else "")
 
     return join(ids)

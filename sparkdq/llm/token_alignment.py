@@ -239,7 +239,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, id_col: str = "doc_id",
-                 text_col: str = "text", slice_chars: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
+                 text_col: str = "text", slice_chars: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
     """Align every text as a byte-level tokenizer (A) and a SentencePiece model (B) read it.
 
     ``tokenizer`` is the content of a tokenizer's JSON file.  A reads the text behind a space,
