@@ -1,7 +1,8 @@
 """Load jobs that maintain state across runs: keyed upserts, type-2 history, backfills
 and appends with schema drift.
 
-Keyed upserts rewrite only the hash buckets of the key that a batch touches.  History
+Keyed upserts rewrite only the hash buckets of the key that a batch touches and switch to the
+new files in one step.  History
 and drift appends compute the next state of their table from the stored state and the
 new batch and write it as a new version (``sparkdq.sources.sinks.VersionedTable``), so
 a run never overwrites a table it is reading and a failed run leaves the last good
@@ -11,26 +12,63 @@ version in place.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdq.operators import incremental
-from sparkdq.sources.sinks import VersionedTable, append_table, read_if_exists
-
+from sparkdq.operators.quarantine import row_checksum
+from sparkdq.sources.sinks import VersionedTable, append_table, read_if_exists, replace_run
+from sparkdq.sources.storage import stored
 
 BUCKET_COLUMN = "_bucket"
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """The hash bucket of a key, stable across runs (``xxhash64``)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
+
+
+class BucketedTable:
+    """A keyed table in buckets, each of which can be replaced without touching the others.
 
+    The files of every merge go to a folder of their own.  A small versioned index tells which
+    folder holds the current files of each bucket; committing its next version switches all
+    buckets of a merge at once.  A merge that stops before that changes nothing, and files that
+    are no longer in the index can be removed once no reader needs them.  Read it through ``rows``.
+    """
 
-def _by_bucket(df: DataFrame) -> DataFrame:
-    """Bring the rows of a bucket together; AQE gives a large bucket several tasks."""
-    return df.hint("rebalance", F.col(BUCKET_COLUMN))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.index = VersionedTable(spark, f"{self.root}/_index", "json")
+
+    def folders(self) -> dict[int, str]:
+        """The folder of every bucket (one small row a bucket)."""
+        index = self.index.current(f"{BUCKET_COLUMN} long, folder string")
+        return {} if index is None else {row[0]: row[1] for row in index.collect()}
+
+    def rows(self, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """Current rows with their bucket, of all buckets or of some; None without any files."""
+        folders = self.folders()
+        paths = [f"{self.root}/{folder}/{BUCKET_COLUMN}={bucket}" for bucket, folder in folders.items()
+                 if buckets is None or bucket in buckets]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("merge").withColumn(
+            BUCKET_COLUMN, F.col(BUCKET_COLUMN).cast("long"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write all rows of the buckets in ``rows`` and switch to them."""
+        folder = f"merge={uuid.uuid4().hex}"
+        # A large bucket is written by several tasks.
+        (rows.hint("rebalance", F.col(BUCKET_COLUMN)).write.partitionBy(BUCKET_COLUMN)
+         .parquet(f"{self.root}/{folder}"))
+        written = rows.sparkSession.read.parquet(f"{self.root}/{folder}").select(BUCKET_COLUMN).distinct()
+        folders = self.folders() | {row[0]: folder for row in written.collect()}
+        self.index.commit(self.spark.createDataFrame(
+            sorted(folders.items()), f"{BUCKET_COLUMN} long, folder string").coalesce(1))
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, keys: Sequence[str],
@@ -38,37 +76,29 @@ def merge_into(spark: SparkSession, batch: DataFrame, keys: Sequence[str],
                bucket: Column | None = None) -> DataFrame:
     """Merge one batch into the keyed table at ``root``, rewriting only touched buckets.
 
-    The table is stored partitioned by a hash bucket of the key.  Target rows of the
-    buckets the batch touches are read (partition pruning), merged with the batch (a key
-    keeps its greatest row by ``order``; rows with a NULL key are left out), materialised
-    with ``checkpoint()`` in the cluster's checkpoint folder so the write does not read
-    what it overwrites, and written back with a dynamic partition overwrite.  Large buckets
-    are written by several tasks, untouched ones not at all.  A batch whose columns or types
-    differ from the table's is refused before anything is written.
-
-    Spark deletes a bucket's old files before it moves the new ones in; after a crash in
-    between, restore the table before replaying the batch.
+    A key keeps the batch's greatest row by ``order``; rows with a NULL key are left out.  A
+    batch whose columns or types differ from the table's is refused before anything is written.
+    A stop at any moment leaves the table as it was, and a replayed batch changes nothing.
 
     ``bucket`` replaces the hash bucket with any expression that is a function of the
     key alone, e.g. ``floor(order_id / 1e6)`` for ids issued in time order, so that a
     day's batch touches few buckets.
     """
+    table = BucketedTable(spark, root)
+    current = table.rows()
+    if current is not None:
+        incremental.align_schema(current.drop(BUCKET_COLUMN), batch, "fail")
     best = incremental.latest_per_key(batch, keys, order)
-    best = best.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets) if bucket is None
-                           else bucket.cast("long"))
-    target = read_if_exists(spark, root)
-    if target is None:
-        (_by_bucket(best).write.mode("overwrite")
-         .partitionBy(BUCKET_COLUMN).parquet(root))
-        return spark.read.parquet(root).drop(BUCKET_COLUMN)
-    incremental.align_schema(target.drop(BUCKET_COLUMN), batch, "fail")
-    touched = best.select(BUCKET_COLUMN).distinct()
-    affected = target.join(touched, BUCKET_COLUMN, "left_semi")
-    merged = (affected.join(best.select(*keys), list(keys), "left_anti")
-              .unionByName(best)).checkpoint()
-    (_by_bucket(merged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(root))
-    return spark.read.parquet(root).drop(BUCKET_COLUMN)
+    merged = best = stored(best.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets) if bucket is None
+                                           else bucket.cast("long")), "merge-batch")
+    touched = {row[0] for row in best.select(BUCKET_COLUMN).distinct().collect()}
+    affected = table.rows(touched)
+    if affected is not None:
+        merged = affected.join(best.select(*keys), list(keys), "left_anti").unionByName(best)
+    if touched or current is None:
+        table.replace(merged)
+    current = table.rows()
+    return best.drop(BUCKET_COLUMN) if current is None else current.drop(BUCKET_COLUMN)
 
 
 def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], keys: Sequence[str],
@@ -76,13 +106,15 @@ def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], keys: Seque
     """Merge each batch into the keyed table at ``root`` (written after every batch).
 
     Within a batch a key keeps its greatest row by ``order`` (NULL lowest).  Rows with a
-    NULL key cannot be merged; they are appended to ``<root>_rejected``.  Replaying a
-    batch leaves the table unchanged.  Returns the final table.
+    NULL key cannot be merged; they are set aside in ``<root>_rejected``, where a replayed
+    batch, known by the checksum of these rows, replaces its own.  Returns the final table.
     """
     table = None
     for batch in batches:
         rejected = incremental.null_key_rows(batch, keys)
-        append_table(rejected, f"{root}_rejected")
+        count, checksum = row_checksum(rejected)
+        if count:
+            replace_run(rejected, f"{root}_rejected", f"rows-{count}-{checksum}")
         table = merge_into(spark, batch, keys, order, root, buckets)
     return table
 

@@ -1,9 +1,10 @@
 """Monitoring jobs: landed run documents, check results, source freshness, the quality
 score and the dashboard report.
 
-Tables written here: ``check_results`` and ``source_freshness_history`` (appended,
-reloads add nothing), ``source_freshness`` (report merged on source and snapshot time)
-and ``data_quality_score`` (merged on invocation id, new columns added).
+Tables written here: the check results (``sparkdq.plans.run_documents``) and
+``source_freshness_history`` (a run loaded again replaces its rows), ``source_freshness``
+(report merged on source and snapshot time) and ``data_quality_score`` (merged on invocation
+id, new columns added).
 """
 
 from __future__ import annotations
@@ -15,14 +16,11 @@ from pyspark.sql import functions as F
 
 from sparkdq.functions.times import ntz_lit
 from sparkdq.operators import incremental, monitoring
-from sparkdq.plans import DEFAULT_AS_OF, catalog
+from sparkdq.plans import DEFAULT_AS_OF, catalog, run_documents
 from sparkdq.session import new_run_folder
-from sparkdq.sources.sinks import VersionedTable, append_table, read_if_exists
+from sparkdq.sources.sinks import VersionedTable
 from sparkdq.sources.tables import Sources
 
-CHECK_RESULTS_KEY = ("invocation_id", "test_unique_id")
-FRESHNESS_HISTORY_KEY = ("execution_id", "unique_id")
-
 
 def _folder(spark: SparkSession, warehouse: str | None, label: str) -> str:
     return warehouse or new_run_folder(spark, label)
@@ -33,39 +31,37 @@ def flatten_latest_run_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.flatten_run_results(Sources(spark, base_dir).run_results_raw)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, keys) -> DataFrame:
-    """Append rows whose key is not in the table yet (creating it); return the table."""
-    existing = read_if_exists(spark, path)
-    return append_table(monitoring.new_rows_only(rows, existing, keys), path)
-
-
-def load_check_results(spark: SparkSession, base_dir: str, path: str,
+def load_check_results(spark: SparkSession, base_dir: str, root: str,
                        as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Ingest all landed run documents into the check results table at ``path``.
-
-    Invalid lines are skipped and counted (the count is printed with the load).
-    """
+    """Load the run documents that landed since the last load; returns the check results table."""
     src = Sources(spark, base_dir)
-    raw = src.run_results_raw
-    invalid = monitoring.invalid_lines(raw).count()
-    rows = monitoring.ingest_check_results(raw, src.manifests_raw, as_of)
-    table = append_new(spark, rows, path, CHECK_RESULTS_KEY)
-    print(f"check results: skipped {invalid} invalid run document lines")
-    return table
+    run_documents.load_run_documents(spark, src.run_results_raw, src.manifests_raw, root, as_of)
+    return run_documents.loaded_check_results(spark, root)
 
 
 def ingest_check_results(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                          as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Load every landed run document, enrich from manifests, append to
-    ``check_results``; returns the table."""
+    """Load every landed run document, enriched from its manifest, into the check results; a
+    later document of a run replaces its rows.  Returns the table."""
     folder = _folder(spark, warehouse, "check_results")
-    return load_check_results(spark, base_dir, f"{folder}/check_results", as_of)
+    return load_check_results(spark, base_dir, f"{folder}/run_documents", as_of)
+
+
+def replace_executions(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Put the rows of freshness runs in place of those that the versioned history has for the
+    same runs; returns the history."""
+    table = VersionedTable(spark, root)
+    history = table.current()
+    if history is not None:
+        rows = history.join(rows.select("execution_id").distinct(), "execution_id",
+                            "left_anti").unionByName(rows)
+    return table.commit(rows)
 
 
-def load_freshness_history(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
-    """Ingest all landed freshness documents into the history table at ``path``."""
-    rows = monitoring.ingest_freshness_results(Sources(spark, base_dir).freshness_raw)
-    return append_new(spark, rows, path, FRESHNESS_HISTORY_KEY)
+def load_freshness_history(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Ingest all landed freshness documents into the history table at ``root``."""
+    return replace_executions(
+        spark, monitoring.ingest_freshness_results(Sources(spark, base_dir).freshness_raw), root)
 
 
 def ingest_freshness_results(spark: SparkSession, base_dir: str,
@@ -120,8 +116,7 @@ def source_freshness_run(spark: SparkSession, base_dir: str, warehouse: str | No
         F.lit(f"freshness-{as_of:%Y%m%dT%H%M%S}").alias("execution_id"), "unique_id",
         "max_loaded_at", "snapshotted_at", F.col("age_seconds").alias("since_last_update"),
         F.col("status").alias("freshness_status"))
-    history = append_new(spark, measured, f"{folder}/source_freshness_history",
-                         FRESHNESS_HISTORY_KEY)
+    history = replace_executions(spark, measured, f"{folder}/source_freshness_history")
     report = merge_report(spark, monitoring.freshness_report(history),
                           f"{folder}/source_freshness")
     at = ntz_lit(as_of)
@@ -142,7 +137,7 @@ def quality_score_upsert(spark: SparkSession, base_dir: str, warehouse: str | No
                          as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Score the latest ingested check run and merge it into ``data_quality_score``."""
     folder = _folder(spark, warehouse, "data_quality_score")
-    results = load_check_results(spark, base_dir, f"{folder}/check_results", as_of)
+    results = load_check_results(spark, base_dir, f"{folder}/run_documents", as_of)
     return merge_score(spark, monitoring.quality_score(results), f"{folder}/data_quality_score")
 
 
@@ -151,7 +146,7 @@ def check_failure_trend(spark: SparkSession, base_dir: str, warehouse: str | Non
     """Failures of every check in every ingested run, with the change since the check's
     previous run: which checks regress from night to night."""
     folder = _folder(spark, warehouse, "check_failure_trend")
-    results = load_check_results(spark, base_dir, f"{folder}/check_results", as_of)
+    results = load_check_results(spark, base_dir, f"{folder}/run_documents", as_of)
     return monitoring.failure_trend(results)
 
 
@@ -159,10 +154,16 @@ def results_report(spark: SparkSession, base_dir: str, warehouse: str | None = N
                    as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The latest ingested check run, one row per check, for dashboards."""
     folder = _folder(spark, warehouse, "results_report")
-    results = load_check_results(spark, base_dir, f"{folder}/check_results", as_of)
+    results = load_check_results(spark, base_dir, f"{folder}/run_documents", as_of)
     return monitoring.results_report(results)
 
 
+def check_incidents(spark: SparkSession, base_dir: str, warehouse: str | None = None,
+                    as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """When each check broke, how long it stayed broken, and how badly."""
+    return monitoring.incidents(ingest_check_results(spark, base_dir, warehouse, as_of))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the same tables (views named after them) that state what the
 # jobs above return; the tests compare each job with its statement.
@@ -317,3 +318,18 @@ SELECT test_unique_id, test_name, invocation_id, run_at, test_result, failure_co
 FROM results JOIN run_at USING (invocation_id)
 WINDOW w AS (PARTITION BY test_unique_id ORDER BY run_at ASC NULLS FIRST, invocation_id)
 """
+
+CHECK_INCIDENTS_SQL = f"""
+WITH results AS ({INGEST_CHECK_RESULTS_SQL}),
+runs AS (SELECT invocation_id, max(detected_at) AS t FROM results GROUP BY ALL HAVING t IS NOT NULL),
+graded AS (
+  SELECT test_unique_id AS u, invocation_id AS i, t, failure_count AS f, test_result = 'pass' AS ok
+  FROM results JOIN runs USING (invocation_id) WHERE test_result IN ('pass', 'fail', 'warn', 'error')
+), starts AS (
+  SELECT *, NOT ok AND coalesce(lag(ok) OVER (PARTITION BY u ORDER BY t, i), true) AS opens FROM graded
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY u ORDER BY t, i) AS k FROM starts)
+SELECT u, arg_min(i, (t, i)) FILTER (WHERE NOT ok), min(t) FILTER (WHERE NOT ok), min(t) FILTER (WHERE ok),
+  count(*) FILTER (WHERE NOT ok), max(f) FILTER (WHERE NOT ok)
+FROM numbered WHERE k > 0 GROUP BY u, k
+"""

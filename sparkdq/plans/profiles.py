@@ -16,7 +16,7 @@ from sparkdq.functions.times import ntz_lit
 from sparkdq.operators import profiling, sketches
 from sparkdq.plans import DEFAULT_AS_OF
 from sparkdq.session import new_run_folder
-from sparkdq.sources.sinks import append_history, append_table
+from sparkdq.sources.sinks import append_history
 from sparkdq.sources.tables import Sources
 
 PROFILED_TABLES = ("shop_orders", "shop_customers")
@@ -110,7 +110,7 @@ def profiling_run(spark: SparkSession, base_dir: str, warehouse: str | None = No
             F.lit(name).alias("history_table"), "rows_appended",
             ntz_lit(as_of).alias("profiled_at"))
         summary = part if summary is None else summary.unionByName(part)
-    return append_table(summary, f"{folder}/profiling_runs")
+    return append_history(summary, f"{folder}/profiling_runs", as_of)
 
 
 # ----------------------------------------------------------- approximate profiles

@@ -23,7 +23,7 @@ from sparkdq.operators.checks import Check
 from sparkdq.plans import DEFAULT_AS_OF, catalog
 from sparkdq.plans import monitoring as monitoring_jobs
 from sparkdq.session import new_run_folder
-from sparkdq.sources.sinks import append_table, path_exists, replace_run
+from sparkdq.sources.sinks import path_exists, replace_run
 from sparkdq.sources.tables import Sources
 
 # Failing checks whose rows are written concurrently.
@@ -286,7 +286,7 @@ def store_failures(spark: SparkSession, base_dir: str, folder: str,
     with ThreadPoolExecutor(max_workers=STORE_PARALLELISM) as pool:
         rows = [row for row in pool.map(store, to_store) if row]
     summary = spark.createDataFrame(rows, "check_name string, failures bigint, path string")
-    return append_table(summary, f"{folder}/stored_failures")
+    return replace_run(summary, f"{folder}/stored_failures", f"at-{as_of:%Y%m%dT%H%M%S%f}")
 
 
 def store_check_failures(spark: SparkSession, base_dir: str, warehouse: str | None = None,

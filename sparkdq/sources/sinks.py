@@ -3,8 +3,8 @@ versioned tables.
 
 Plain Parquet has no transactions, so a table that is rewritten from its own contents
 is never overwritten while it is being read: histories are written as a new version
-(``VersionedTable``), and keyed merges materialise the buckets they rewrite first
-(``sparkdq.plans.loads.merge_into``).
+(``VersionedTable``), and keyed merges write new files for the buckets they touch
+(``sparkdq.plans.loads.BucketedTable``).
 """
 
 from __future__ import annotations
@@ -115,9 +115,10 @@ class VersionedTable:
     completed; a table without rows is a state like any other.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.file_format = file_format
         self._version: int | None = None
 
     def version(self) -> int:
@@ -128,13 +129,15 @@ class VersionedTable:
                                  for found in files.globStatus(complete) or ()), default=0)
         return self._version
 
-    def current(self) -> DataFrame | None:
+    def current(self, schema: str | None = None) -> DataFrame | None:
+        """The current state; text formats need a ``schema``."""
         v = self.version()
-        return self.spark.read.parquet(f"{self.root}/version={v}") if v else None
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.format(self.file_format).load(f"{self.root}/version={v}") if v else None
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it as stored."""
         nxt = self.version() + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/version={nxt}")
+        df.write.mode("overwrite").format(self.file_format).save(f"{self.root}/version={nxt}")
         self._version = nxt
-        return self.current()
+        return self.current(df._jdf.schema().toDDL())
