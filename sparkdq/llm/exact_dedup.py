@@ -55,18 +55,19 @@ def drop_rows(docs: DataFrame, marked: DataFrame, id_col: str, text_col: str) ->
     """``docs`` without the rows that ``marked`` names by id and text; columns unchanged.
 
     ``marked`` has ``marked_id, marked_digest, stays``.  Where ``stays`` is true, one of the rows
-    with this id and text stays: the first by its other columns.
+    with this id and text stays: the first by its other columns.  Rows travel as one value, so
+    their columns may have any names.
     """
     marked = stored(marked.select("marked_id", "marked_digest", "stays"), "dedup-marked")
-    rows = docs.withColumn("_digest", text_digest(text_col))
-    same = (F.col(id_col).eqNullSafe(F.col("marked_id"))
-            & (F.col("_digest") == F.col("marked_digest")))
-    others = F.struct(*[c for c in docs.columns if c != text_col])
-    repeated = (rows.join(marked.filter("stays"), same, "left_semi").groupBy(id_col, "_digest")
-                .agg(F.min_by(F.struct(*docs.columns), F.struct(
-                    F.to_json(others), F.col(text_col).isNull())).alias("row")))
-    return (rows.join(marked, same, "left_anti").select(docs.columns)
-            .unionByName(repeated.select("row.*")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                       text_digest(text_col).alias("digest"))
+    same = F.col("id").eqNullSafe(F.col("marked_id")) & (F.col("digest") == F.col("marked_digest"))
+    others = F.struct(*[F.col("row")[c].alias(c) for c in docs.columns if c != text_col])
+    repeated = (rows.join(marked.filter("stays"), same, "left_semi").groupBy("id", "digest")
+                .agg(F.min_by("row", F.struct(F.to_json(others), F.col("row")[text_col].isNull()))
+                     .alias("row")))
+    return rows.join(marked, same, "left_anti").select("row").unionByName(
+        repeated.select("row")).select("row.*")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",

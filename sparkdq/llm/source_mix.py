@@ -71,7 +71,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Every row appears exactly once.  While all sources last, the slots up to any point hold
     each source's weight to within one block; a source that runs out leaves its later slots
     empty.  Without ``weights`` a source weighs its bytes to the power ``damping``, which
-    lifts small sources.  Sources missing from ``weights`` get the smallest weight given.
+    lifts small sources.  Sources missing from ``weights`` get the smallest weight given, or
+    equal ones when none is given.
 
     Inside a source, documents follow a hash of their id.  Their running volume is summed
     over hash buckets of about ``bucket_bytes`` first, so that a source holding much of the
@@ -117,7 +118,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     inside = Window.partitionBy("_source", "_bucket").orderBy("_place", "_size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     start = F.sum("_size").over(inside) - F.col("_size")
-    placed = (docs.withColumns({"_source": source, "_place": place, "_size": size})
+    placed = (docs.select(F.struct("*").alias("row"), source.alias("_source"), place.alias("_place"),
+                          size.alias("_size"))
               .withColumn("_bucket", F.pmod(F.shiftright("_place", 20), F.lit(buckets)))
               .withColumn("_start", start)
               .join(before, ["_source", "_bucket"])
@@ -125,7 +127,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .withColumn("_block", F.floor(F.col("mix_start") / block_bytes)))
     at = F.col("_block") - F.floor(F.col("_before") / block_bytes)
     return (placed.withColumn("mix_slot", F.get("_slots", at.cast("int")))
-            .select(*docs.columns, "mix_slot", "mix_start"))
+            .select("row.*", "mix_slot", "mix_start"))
 
 
 def _wanted(volumes: dict[str, int], weights: dict[str | None, float] | None,
@@ -133,7 +135,7 @@ def _wanted(volumes: dict[str, int], weights: dict[str | None, float] | None,
     if weights is None:
         return {source: volume ** damping for source, volume in volumes.items()}
     given = {_NO_SOURCE if s is None else str(s): w for s, w in weights.items()}
-    return {source: given.get(source, min(given.values())) for source in volumes}
+    return {source: given.get(source, min(given.values(), default=1.0)) for source in volumes}
 
 
 def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
