@@ -109,8 +109,7 @@ def flag_calendar_event(facts: DataFrame, calendar: DataFrame, ts_col: str = "re
                         no: str = "not full moon") -> DataFrame:
     """Flag rows whose calendar date is ``offset_days`` after a calendar date.
 
-    The calendar is reduced to distinct shifted dates, so it can never multiply rows,
-    and it is broadcast only after its row count is checked.
+    The calendar is reduced to distinct shifted dates, so it can never multiply rows.
     """
     shifted = (calendar.select(F.date_add(F.col(date_col), offset_days).alias("_event_day"))
                .filter(F.col("_event_day").isNotNull()).distinct())
