@@ -1,4 +1,4 @@
-"""Quartile fences and size-checked broadcasts.
+"""Quartile fences.
 
 ``quartile_fences`` is the one routine behind every interquartile-range rule (outliers
 by group, global outliers, daily revenue anomalies).  It first counts each distinct
