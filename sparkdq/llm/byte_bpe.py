@@ -18,6 +18,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import islice, pairwise
 
@@ -26,9 +27,11 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkdq.sources.storage import stored
+
 # How vocabularies of this family split a text: contractions, words, numbers and other
 # characters, each with the space before it, and white space.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -38,6 +41,7 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 # than a text: the full pattern runs once per distinct chunk.
 CHUNK = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _SLOTS = 1 << 16
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -116,7 +120,9 @@ def encode_piece(piece: Column, ranks: Column) -> Column:
                          F.array(rank(F.concat(token, F.get(tokens, place + 1)))),
                          F.slice(joint, place + 2, F.size(joint))).alias("ranks")))
 
-        lowest = F.array_position(joint, F.array_min(joint)).cast("int")
+        # the lowest rank and its place as one number: the rank, then 32 bits for the place
+        placed = F.transform(joint, lambda rank, place: F.shiftleft(rank.cast("long"), 32) + place)
+        lowest = F.array_min(placed).bitwiseAND(F.lit((1 << 32) - 1)).cast("int") + 1
         return _bind(lowest, lambda place: F.when(place.isNull(), state).otherwise(at(place)))
 
     def folded(whole: Column) -> Column:
@@ -134,27 +140,32 @@ def _pack_pieces(batches: Iterator[pa.RecordBatch], pattern: str, chunk_chars: i
 
     ``fresh`` tells the reader to forget earlier pieces, which bounds the memory of both.
     """
-    numbers = PieceNumbers(pattern)
+    numbers, fresh, known = PieceNumbers(pattern), True, 0
+    ids, texts, size = [], [], 0
+
+    def packed(id_type: pa.DataType) -> pa.RecordBatch:
+        new = list(islice(numbers.pieces, known, None))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([fresh]), pa.array([new], pa.list_(pa.string())),
+             pa.array([ids], pa.list_(id_type)), pa.array([texts], pa.list_(pa.binary()))],
+            ["fresh", "pieces", "ids", "texts"])
+
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1)
-        start = 0
-        while start < len(texts):
-            fresh = not numbers.pieces or len(numbers.pieces) > most_pieces
-            if fresh:
-                numbers = PieceNumbers(pattern)
-            before, size, end, rows = len(numbers.pieces), 0, start, []
-            while end < len(texts) and size < chunk_chars:
-                text = texts[end].as_py() or ""
-                rows.append(numbers.of(text))
-                size += len(text) + 1
-                end += 1
-            new = list(islice(numbers.pieces, before, None))
-            part = ids.slice(start, end - start)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([fresh]), pa.array([new], pa.list_(pa.string())),
-                 pa.array([part.to_pylist()], pa.list_(part.type)),
-                 pa.array([rows], pa.list_(pa.binary()))], ["fresh", "pieces", "ids", "texts"])
-            start = end
+        id_type = batch.column(0).type
+        for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py() or ""
+            ids.append(row)
+            texts.append(numbers.of(text))
+            size += len(text) + 1
+            if size >= chunk_chars:
+                yield packed(id_type)
+                ids, texts, size = [], [], 0
+                fresh = len(numbers.pieces) > most_pieces
+                if fresh:
+                    numbers = PieceNumbers(pattern)
+                known = len(numbers.pieces)
+    if ids:
+        yield packed(id_type)
 
 
 def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,16 +187,29 @@ def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(packed, pa.binary())], ["id", "n_tokens", "tokens"])
 
 
+@contextmanager
+def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand at most ``rows`` rows at a time to Python in the jobs run inside the block."""
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
            text_col: str = "text", pattern: str = PATTERN, task_bytes: int = 1 << 28,
-           chunk_chars: int = 1 << 20, most_pieces: int = 400_000) -> DataFrame:
-    """One row per document: ``id_col, n_tokens, tokens``.
+           chunk_chars: int = 1 << 19, most_pieces: int = 400_000,
+           batch_rows: int = 32) -> DataFrame:
+    """One row per document, written to shared storage: ``id_col, n_tokens, tokens``.
 
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers, the layout of token
     files.  Texts that look like special tokens are ordinary text.  Null and empty texts have
     no tokens; repeated rows are encoded each; other columns are ignored; an empty table
     gives no rows.  Tasks are merged up to ``task_bytes`` of text while every core has one,
-    because a task encodes a piece once however often it occurs.
+    because a task encodes a piece once however often it occurs.  Rows between the steps hold
+    ``chunk_chars`` of text, so ``batch_rows`` of them at a time bound what a task buffers.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -196,8 +220,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
         f"fresh boolean, pieces array<string>, ids array<{id_type}>, texts array<binary>")
     encoded = packed.withColumn("pieces", _bind(rank_map(ranks), lambda table: F.transform(
         "pieces", lambda piece: encode_piece(piece, table))))
-    return (encoded.mapInArrow(_join_tokens, f"id {id_type}, n_tokens bigint, tokens binary")
-            .withColumnRenamed("id", id_col))
+    tokens = encoded.mapInArrow(_join_tokens, f"id {id_type}, n_tokens bigint, tokens binary")
+    with _batches_of(docs.sparkSession, batch_rows):
+        return stored(tokens.withColumnRenamed("id", id_col), "tokens")
 
 
 def decode(tokens: Column, ranks: dict[bytes, int]) -> Column:
