@@ -1,19 +1,16 @@
 """Quartile fences.
 
 ``quartile_fences`` is the one routine behind every interquartile-range rule (outliers
-by group, global outliers, daily revenue anomalies).  It first counts each distinct
-value per group with Spark's hash aggregate, which combines on the map side and so
-collapses a hot group before the shuffle, and then runs the exact ``percentile`` with a
-frequency column over those counts.  The percentile buffer therefore holds the group's
-*distinct* values, not its rows.  ``approximate=True`` swaps in ``percentile_approx``
-(Greenwald-Khanna), whose memory does not grow with the group.
+by group, global outliers, daily revenue anomalies).  Its exact quartiles come from
+``exact_quantiles``, which never holds the values of a group in one task.
+``approximate=True`` swaps in ``percentile_approx`` alone (Greenwald-Khanna).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fences are rounded before comparing so that a value lying on a fence passes
@@ -21,6 +18,59 @@ from pyspark.sql import functions as F
 FENCE_DECIMALS = 6
 
 
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float],
+                    group_cols: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
+    """Per group: ``n`` and ``quantiles``, an array of continuous quantiles of a double column.
+
+    A sketch first brackets each quantile between two values.  Then every value outside all
+    brackets is only counted, before the shuffle, and just those inside are ranked: about
+    ``8 / accuracy`` of a group's rows per quantile, sorted with spilling.  Results equal the
+    exact ``percentile``.  NULL values are ignored; without groups there is always one row.
+    """
+    values = df.filter(F.col(value_col).isNotNull()).select(
+        *group_cols, F.col(value_col).alias("_v"))
+    margin = 4 / accuracy  # several times the error of the sketch
+
+    def edge(position: float) -> Column:
+        if position <= 0:
+            return F.min("_v")
+        return F.max("_v") if position >= 1 else F.percentile_approx("_v", position, accuracy)
+
+    brackets = values.groupBy(*group_cols).agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.array(*[edge(q - margin) for q in quantiles]).alias("low"),
+        F.array(*[edge(q + margin) for q in quantiles]).alias("high")).alias("_b"))
+    if group_cols:
+        keys = brackets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], "_b")
+        same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)]
+        placed = values.join(keys, same)
+    else:
+        placed = values.withColumn("_b", brackets.select("_b").scalar())
+
+    value, places = F.col("_v"), range(len(quantiles))
+    low, high = ([F.col("_b")[side][i] for i in places] for side in ("low", "high"))
+    inside = F.greatest(F.lit(False), *[value.between(low[i], high[i]) for i in places])
+    passed = sum(((value > high[i]).cast("int") for i in places), F.lit(0))
+    # Between two brackets the values left out come first, hence NULL before the others.
+    cells = placed.groupBy(*group_cols, passed.alias("_passed"), F.when(inside, value).alias("_at")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("_b.n").alias("n"))
+    order = (Window.partitionBy(*group_cols).orderBy("_passed", F.col("_at").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = cells.withColumn("_seen", F.sum("_rows").over(order))
+
+    positions = [F.lit(float(q)) * (F.col("n") - 1) for q in quantiles]
+    found = ranked.groupBy(*group_cols).agg(
+        F.coalesce(F.first("n"), F.lit(0)).alias("n"),
+        *[F.min(F.when(F.col("_seen") > end(positions[i]), F.col("_at"))).alias(f"_{name}{i}")
+          for i in places for name, end in (("below", F.floor), ("above", F.ceil))])
+
+    def between(i: int) -> Column:
+        below, above, position = F.col(f"_below{i}"), F.col(f"_above{i}"), positions[i]
+        return F.when(below == above, below).otherwise(
+            (F.ceil(position) - position) * below + (position - F.floor(position)) * above)
+
+    return found.select(*group_cols, "n", F.array(*[between(i) for i in places]).alias("quantiles"))
+
+
 def quartile_fences(df: DataFrame, value_col: str, group_cols: Sequence[str] = (),
                     multiplier: float = 1.5, min_count: int | None = None,
                     approximate: bool = False, accuracy: int = 10_000,
@@ -41,9 +91,8 @@ def quartile_fences(df: DataFrame, value_col: str, group_cols: Sequence[str] = (
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx("_v", quarts, accuracy).alias("_q"))
     else:
-        counted = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
-        stats = counted.groupBy(*group_cols).agg(
-            F.sum("_w").alias("n"), F.percentile("_v", quarts, F.col("_w")).alias("_q"))
+        stats = (exact_quantiles(values, "_v", (0.25, 0.75), group_cols)
+                 .withColumnRenamed("quantiles", "_q"))
     if min_count is not None:
         stats = stats.filter(F.col("n") >= min_count)
     q1, q3 = F.col("_q")[0], F.col("_q")[1]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkdq.functions.stats import (fence_values, outside_fences,
+from sparkdq.functions.stats import (exact_quantiles, fence_values, outside_fences,
                                      quartile_fences)
 from sparkdq.functions.text import (PLACEHOLDERS, digits_only, is_one_repeated_digit,
                                     is_placeholder, parse_date_lenient)
@@ -228,11 +228,10 @@ def check_quantile_between(df: DataFrame, col: str, q: float, min_value: float |
                            max_value: float | None, out_col: str = "price_quantile") -> DataFrame:
     """One row with the continuous ``q`` quantile when it lies outside inclusive bounds.
 
-    Values are counted first, so the exact percentile buffers distinct values only.
+    The quantile is exact, and no task holds all distinct values.
     """
-    counted = (df.filter(F.col(col).isNotNull())
-               .groupBy(F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_w")))
-    quant = counted.agg(F.percentile("_v", F.lit(q), F.col("_w")).alias(out_col))
+    quant = (exact_quantiles(df.select(F.col(col).cast("double").alias("_v")), "_v", [q])
+             .select(F.col("quantiles")[0].alias(out_col)))
     v = F.col(out_col)
     cond = F.lit(False)
     if min_value is not None:
