@@ -24,21 +24,24 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float],
 
     A sketch first brackets each quantile between two values.  Then every value outside all
     brackets is only counted, before the shuffle, and just those inside are ranked: about
-    ``8 / accuracy`` of a group's rows per quantile, sorted with spilling.  Results equal the
-    exact ``percentile``.  NULL values are ignored; without groups there is always one row.
+    ``8 / accuracy`` of a group's rows per quantile, sorted with spilling.  Groups of up to
+    ``accuracy`` rows, where brackets could miss a neighbour, are ranked whole.  Results equal
+    the exact ``percentile``.  NULL values are ignored; without groups there is always one row.
     """
     values = df.filter(F.col(value_col).isNotNull()).select(
         *group_cols, F.col(value_col).alias("_v"))
     margin = 4 / accuracy  # several times the error of the sketch
 
-    def edge(position: float) -> Column:
-        if position <= 0:
-            return F.min("_v")
-        return F.max("_v") if position >= 1 else F.percentile_approx("_v", position, accuracy)
+    def edge(position: float, end: Column) -> Column:
+        if not 0 < position < 1:
+            return end
+        return F.when(F.count(F.lit(1)) <= accuracy, end).otherwise(
+            F.percentile_approx("_v", position, accuracy))
 
     brackets = values.groupBy(*group_cols).agg(F.struct(
-        F.count(F.lit(1)).alias("n"), F.array(*[edge(q - margin) for q in quantiles]).alias("low"),
-        F.array(*[edge(q + margin) for q in quantiles]).alias("high")).alias("_b"))
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[edge(q - margin, F.min("_v")) for q in quantiles]).alias("low"),
+        F.array(*[edge(q + margin, F.max("_v")) for q in quantiles]).alias("high")).alias("_b"))
     if group_cols:
         keys = brackets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], "_b")
         same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)]

@@ -31,6 +31,20 @@ def test_equal_to_percentile(spark, groups, accuracy):
         assert n == row.n and values == pytest.approx(row.q, rel=1e-12)
 
 
+def test_groups_of_every_size(spark):
+    """Neighbouring ranks of distinct values, in groups from a few rows to thousands."""
+    rows = spark.range(1, 20_000, 1, 5).select(
+        F.floor(F.log2("id")).alias("g"), (F.xxhash64("id") / 1e9).alias("v"))
+    for accuracy in (100, 1000, 10_000):
+        found = exact_quantiles(rows, "v", [0.25, 0.75], ["g"], accuracy)
+        wrong = (found.join(rows.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.75)))
+                                                  .alias("q")), "g")
+                 .filter((F.abs(F.col("q")[0] - F.col("quantiles")[0]) > 1e-3)
+                         | (F.abs(F.col("q")[1] - F.col("quantiles")[1]) > 1e-3)
+                         | F.col("quantiles")[0].isNull() | F.col("quantiles")[1].isNull()))
+        assert wrong.count() == 0 and found.count() == 15
+
+
 def test_without_values(spark):
     rows = spark.createDataFrame([(None,)], "v double")
     assert [tuple(r) for r in exact_quantiles(rows, "v", [0.5]).collect()] == [(0, [None])]
