@@ -202,3 +202,25 @@ def sentiment_by_superhost(facts: DataFrame, listings: DataFrame, hosts: DataFra
     total = F.sum("reviews").over(Window.partitionBy("host_is_superhost"))
     return counts.select("host_is_superhost", "review_sentiment", "reviews",
                          percent(F.col("reviews"), total, 2).alias("share_percent"))
+
+
+def host_scorecard(hosts: DataFrame, listings: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per host: listings, average price, reviews, positive share, latest review.
+
+    Reviews are counted per listing and listings per host before each join, so a listing counts
+    once however many reviews it has, and a popular listing is one row when it is joined.
+    """
+    by_listing = facts.groupBy(F.col("listing_id").alias("_reviewed")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.max("review_date").alias("last_review_date"),
+        F.count_if(F.col("review_sentiment") == "positive").alias("positive"))
+    by_host = (listings.join(by_listing, F.col("listing_id") == F.col("_reviewed"), "left")
+               .groupBy(F.col("host_id").alias("_owner")).agg(
+                   F.count(F.lit(1)).alias("listings"),
+                   F.avg(F.col("price").cast("double")).alias("average_price"),
+                   F.sum("reviews").alias("reviews"), F.sum("positive").alias("positive"),
+                   F.max("last_review_date").alias("last_review_date")))
+    return hosts.join(by_host, F.col("host_id") == F.col("_owner"), "left").select(
+        "host_id", "host_name", "is_superhost",
+        F.coalesce("listings", F.lit(0)).alias("listings"), "average_price",
+        F.coalesce("reviews", F.lit(0)).alias("reviews"),
+        (100 * F.col("positive") / F.col("reviews")).alias("positive_percent"), "last_review_date")

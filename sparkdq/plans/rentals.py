@@ -146,6 +146,14 @@ def review_sentiment_by_superhost(spark: SparkSession, base_dir: str) -> DataFra
     return modeling.sentiment_by_superhost(review_fact_source(spark, base_dir), listings, hosts)
 
 
+def host_scorecard(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the ``host_scorecard`` table of the listings and hosts dashboard and return it."""
+    hosts = modeling.stage_hosts(read_table(spark, base_dir, "raw_hosts"))
+    scores = modeling.host_scorecard(hosts, cleansed_listings(spark, base_dir),
+                                     review_fact_source(spark, base_dir))
+    return publish(scores, f"{_folder(spark, warehouse, 'host_scorecard')}/host_scorecard")
+
+
 # ----------------------------------------------------------------- nightly build
 
 MODEL_ORDER = ("dim_listings_cleansed", "dim_hosts_cleansed", "dim_listings_w_hosts",
@@ -365,3 +373,15 @@ SELECT host_is_superhost, review_sentiment, reviews,
              / sum(reviews) OVER (PARTITION BY host_is_superhost), 2)
 FROM c
 """
+
+HOST_SCORECARD_SQL = f"""
+WITH r AS (
+  SELECT listing_id, count(*) AS n, count(*) FILTER (sentiment = 'positive') AS p, max(date) AS d
+  FROM raw_reviews WHERE comments IS NOT NULL GROUP BY listing_id
+), h AS (
+  SELECT host_id, count(*) AS listings, avg(price::DOUBLE) AS price, sum(n) AS n, sum(p) AS p, max(d) AS d
+  FROM ({CLEANSED_LISTINGS_SQL}) l LEFT JOIN r USING (listing_id) GROUP BY host_id)
+SELECT id, name, is_superhost, coalesce(listings, 0)::BIGINT, price, coalesce(n, 0)::BIGINT,
+       100 * p / n, d
+FROM raw_hosts LEFT JOIN h ON id = host_id
+"""
