@@ -4,6 +4,7 @@ restarts."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 from collections import Counter
@@ -11,6 +12,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from sparkdq.operators import checks, modeling, sketches
+from sparkdq.plans import streams
+from sparkdq.session import new_run_folder
+from sparkdq.sources.tables import SCHEMAS
 from sparkdq.streaming import jobs
 
 
@@ -136,3 +140,21 @@ def test_frequent_value_summary_keeps_few_counters_and_its_error_bound():
     assert len(found) <= 9
     estimate = found.set_index("value")["est"]["hot"]
     assert 800 - 2000 / 10 <= estimate <= 800
+
+
+def _folder_tables(spark, **tables):
+    """A landing folder in which every table is a folder of several files."""
+    landing = new_run_folder(spark, "landing")
+    for name, rows in tables.items():
+        (spark.createDataFrame(rows, SCHEMAS[name]).repartition(2)
+         .write.parquet(f"{landing}/{name}.parquet"))
+    return landing
+
+
+def test_check_results_stream_from_a_table_folder(spark):
+    runs = [(json.dumps({"metadata": {"invocation_id": run}, "results": [
+        {"unique_id": "test.a", "status": "pass", "failures": 0}]}), dt.datetime(2026, 1, 1))
+        for run in ("r1", "r2", "r3")]
+    landing = _folder_tables(spark, run_results_raw=runs, manifests_raw=[])
+    got = streams.streaming_check_result_ingest(spark, landing)
+    assert sorted(r.invocation_id for r in got.collect()) == ["r1", "r2", "r3"]
