@@ -8,6 +8,7 @@ import json
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -158,3 +159,14 @@ def test_check_results_stream_from_a_table_folder(spark):
     landing = _folder_tables(spark, run_results_raw=runs, manifests_raw=[])
     got = streams.streaming_check_result_ingest(spark, landing)
     assert sorted(r.invocation_id for r in got.collect()) == ["r1", "r2", "r3"]
+
+
+def test_order_check_counts_stream_from_a_table_folder(spark):
+    at = dt.datetime(2026, 1, 1)
+    orders = [(i, None, at.date(), "PLACED", Decimal(i), "SEK", at, at) for i in range(5)]
+    landing = _folder_tables(spark, shop_orders=orders)
+    got = {r.check_name: (r.failures, r.rows_seen)
+           for r in streams.streaming_order_check_counts(spark, landing).collect()}
+    assert got["customer_id_not_null"] == (5, 5)
+    assert got["amount_min"] == (1, 5)
+    assert got["status_accepted"] == (0, 5)
