@@ -170,3 +170,11 @@ def test_order_check_counts_stream_from_a_table_folder(spark):
     assert got["customer_id_not_null"] == (5, 5)
     assert got["amount_min"] == (1, 5)
     assert got["status_accepted"] == (0, 5)
+
+
+def test_review_fact_stream_from_a_table_folder(spark):
+    # Made-up reviews, one of them twice.
+    reviews = [(i % 4, dt.datetime(2026, 1, 1), "Ann", f"stay {i % 4}", "neutral") for i in range(5)]
+    landing = _folder_tables(spark, raw_reviews=reviews)
+    got = streams.streaming_review_fact_append(spark, landing)
+    assert sorted(r.review_text for r in got.collect()) == sorted(r[3] for r in reviews)
