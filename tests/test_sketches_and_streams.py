@@ -178,3 +178,15 @@ def test_review_fact_stream_from_a_table_folder(spark):
     landing = _folder_tables(spark, raw_reviews=reviews)
     got = streams.streaming_review_fact_append(spark, landing)
     assert sorted(r.review_text for r in got.collect()) == sorted(r[3] for r in reviews)
+
+
+def test_freshness_stream_from_table_folders(spark):
+    days = [dt.datetime(2026, 11, day) for day in (1, 29, 30)]
+    landing = _folder_tables(
+        spark, raw_reviews=[(1, day, None, None, None) for day in days],
+        shop_orders=[(1, 1, None, None, None, None, day, None) for day in days],
+        shop_customers=[(1, *[None] * 8, day) for day in days[:1]])
+    got = streams.streaming_source_freshness(spark, landing, as_of=dt.datetime(2026, 12, 1))
+    assert {r.unique_id: (r.max_loaded_at, r.status) for r in got.collect()} == {
+        "raw_reviews": (days[2], "warn"), "shop_orders": (days[2], "pass"),
+        "shop_customers": (days[0], "error")}
