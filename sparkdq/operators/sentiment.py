@@ -1,17 +1,23 @@
 """Filling missing sentiment labels with a word model learned from the labelled texts.
 
 The model is multinomial naive Bayes over words and pairs of neighbouring words.  Features are
-hashed into a fixed number of slots, so the model keeps its size however large the corpus is:
-one aggregate counts labels per slot, and scoring is an expression on the text alone.
+hashed into a fixed number of slots, so the model keeps its size however large the corpus is.
+Spark finds the words; tasks hash them and add up counts or weights for many texts at a time,
+so a text's features are never rows of their own and only slot counts are shuffled.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 LABELS = ("negative", "neutral", "positive")
 SLOTS = 1 << 15
@@ -23,29 +29,54 @@ def usable_label(label: str | Column) -> Column:
     return F.when(text.isin(*LABELS), text)
 
 
-def features(text: Column) -> Column:
-    """Slots of the distinct words of a text and of its distinct pairs of neighbouring words."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}']+)"), 1)
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda word, following: F.concat_ws(" ", word, following))
-    return F.transform(F.array_distinct(F.concat(words, pairs)),
-                       lambda feature: F.pmod(F.xxhash64(feature), F.lit(SLOTS)).cast("int"))
+def words(text: Column) -> Column:
+    """The words of a text in lower case, with a space between them."""
+    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}']+)"), 1), " ")
+
+
+def features(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the distinct words and pairs of neighbouring words of each text, and the number
+    of the text that each slot belongs to.  Every text has the slot ``SLOTS`` first."""
+    slots, sizes = array("i"), array("i")
+    for text in texts:
+        found = (text or "").split()
+        distinct = dict.fromkeys([*found, *map(" ".join, pairwise(found))])
+        slots.append(SLOTS)
+        slots.extend([xxh64_intdigest(feature, 42) % SLOTS for feature in distinct])
+        sizes.append(len(distinct) + 1)
+    return np.array(slots), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _count_slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many texts of each label have each slot, over all rows of a task."""
+    seen = np.zeros(len(LABELS) * (SLOTS + 1), np.int64)
+    for frame in frames:
+        slots, texts = features(frame["words"])
+        seen += np.bincount(frame["label"].to_numpy()[texts] * (SLOTS + 1) + slots,
+                            minlength=len(seen))
+    used = np.flatnonzero(seen)
+    yield pd.DataFrame({"label": used // (SLOTS + 1), "slot": used % (SLOTS + 1), "n": seen[used]})
 
 
 def learn(texts: DataFrame, text_col: str, label_col: str) -> dict[str, list[float]]:
     """Log-probability of every slot for each label, from rows with a label; the last entry of
     each list is the label's own.  Labels that no row has are left out."""
     labelled = texts.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    slots = labelled.select(F.col(label_col).alias("label"), F.concat(
-        features(F.col(text_col)), F.array(F.lit(SLOTS))).alias("slots"))
-    counts = (slots.select("label", F.explode_outer("slots").alias("slot"))
-              .groupBy("slot", "label").agg(F.count(F.lit(1)).alias("n")))
+    number = F.array_position(F.array(*map(F.lit, LABELS)), F.col(label_col)) - 1
+    counts = (labelled.select(number.alias("label"), words(F.col(text_col)).alias("words"))
+              .mapInPandas(_count_slots, "label long, slot long, n long")
+              .groupBy("label", "slot").agg(F.sum("n").alias("n")))
     seen = {label: [0] * (SLOTS + 1) for label in LABELS}
     for row in counts.collect():  # at most SLOTS + 1 rows a label
-        seen[row.label][row.slot] = row.n
+        seen[LABELS[row.label]][row.slot] = row.n
     texts_seen = sum(n[SLOTS] for n in seen.values())
-    return {label: [math.log((k + 0.5) / (sum(n[:SLOTS]) + 0.5 * SLOTS)) for k in n[:SLOTS]]
-            + [math.log(n[SLOTS] / texts_seen)] for label, n in seen.items() if n[SLOTS]}
+    model = {}
+    for label, (*slots, labelled_so) in seen.items():
+        if labelled_so:
+            total = sum(slots) + 0.5 * SLOTS
+            model[label] = [*(math.log((n + 0.5) / total) for n in slots),
+                            math.log(labelled_so / texts_seen)]
+    return model
 
 
 def predict(text: Column, model: dict[str, list[float]]) -> Column:
@@ -54,17 +85,16 @@ def predict(text: Column, model: dict[str, list[float]]) -> Column:
     known = sorted(model)
     if not known:
         return F.lit(None).cast("string")
-    table = F.from_json(F.lit(json.dumps([[round(v, 6) for v in model[label]] for label in known])),
-                        "array<array<double>>")
+    names = np.array(known, object)
+    table = np.array([model[label] for label in known]).round(6)
 
-    def score(number: int) -> Column:
-        weights = F.get(table, F.lit(number))
-        return F.aggregate(features(text), F.get(weights, F.lit(SLOTS)),
-                           lambda total, slot: total + F.get(weights, slot))
+    @F.pandas_udf("string")
+    def likeliest(column: pd.Series) -> pd.Series:
+        slots, texts = features(column)
+        scores = [np.bincount(texts, weights[slots], len(column)) for weights in table]
+        return pd.Series(names[np.argmax(scores, axis=0)])
 
-    best = F.array_min(F.array(*[F.struct((-score(i)).alias("cost"), F.lit(label).alias("label"))
-                                 for i, label in enumerate(known)]))
-    return F.when(text.rlike(r"(?U)\S"), best["label"])
+    return F.when(text.rlike(r"(?U)\S"), likeliest(words(text)))
 
 
 def fill_sentiment(reviews: DataFrame, text_col: str, label_col: str) -> DataFrame:
@@ -72,4 +102,5 @@ def fill_sentiment(reviews: DataFrame, text_col: str, label_col: str) -> DataFra
     label = usable_label(label_col)
     model = learn(reviews.withColumn(label_col, label), text_col, label_col)
     return (reviews.withColumn("is_predicted", label.isNull())
-            .withColumn(label_col, F.coalesce(label, predict(F.col(text_col), model))))
+            .withColumn(label_col, F.coalesce(
+                label, predict(F.when(label.isNull(), F.col(text_col)), model))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,16 @@ def test_hidden_sentiment_is_found_again(spark, sf_dir):
     assert n == hidden.count() > 1000 and right / n >= 0.95
 
 
+def test_learning_sentiment_costs_the_driver_little(spark):
+    # Made-up reviews; the driver only turns the slot counts into a model.
+    rows = spark.createDataFrame([("Lovely stay", "positive"), ("It was a stay", "neutral"),
+                                  ("Awful, loud stay", "negative"), ("lovely", None)], "t string, s string")
+    start = time.process_time()
+    filled = sentiment.fill_sentiment(rows, "t", "s")
+    assert time.process_time() - start < 10
+    assert [r.s for r in filled.filter("is_predicted").collect()] == ["positive"]
+
+
 def test_blank_texts_and_unlabelled_reviews_have_no_sentiment(spark):
     rows = spark.createDataFrame([("  ", None), ("good", None), ("", "bad")], "t string, s string")
     assert [r.s for r in sentiment.fill_sentiment(rows, "t", "s").collect()] == [None] * 3
