@@ -190,3 +190,22 @@ def test_freshness_stream_from_table_folders(spark):
     assert {r.unique_id: (r.max_loaded_at, r.status) for r in got.collect()} == {
         "raw_reviews": (days[2], "warn"), "shop_orders": (days[2], "pass"),
         "shop_customers": (days[0], "error")}
+
+
+def _partitioned_table(spark, name, rows):
+    """A landing folder whose table ``name`` has a ``copy=value`` subfolder for each of two loads."""
+    landing = new_run_folder(spark, "landing")
+    for load in (0, 1):
+        (spark.createDataFrame(rows, SCHEMAS[name]).repartition(1)
+         .write.parquet(f"{landing}/{name}.parquet/copy={load}"))
+    return landing
+
+
+def test_order_check_counts_stream_from_a_partitioned_table(spark):
+    at = dt.datetime(2026, 1, 1)
+    landing = _partitioned_table(spark, "shop_orders", [
+        (i, None, at.date(), "PLACED", Decimal(i), "SEK", at, at) for i in range(5)])
+    got = {r.check_name: (r.failures, r.rows_seen)
+           for r in streams.streaming_order_check_counts(spark, landing).collect()}
+    assert got["customer_id_not_null"] == (10, 10)
+    assert got["amount_min"] == (2, 10)
