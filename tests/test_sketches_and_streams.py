@@ -209,3 +209,13 @@ def test_order_check_counts_stream_from_a_partitioned_table(spark):
            for r in streams.streaming_order_check_counts(spark, landing).collect()}
     assert got["customer_id_not_null"] == (10, 10)
     assert got["amount_min"] == (2, 10)
+
+
+def test_review_fact_stream_from_a_partitioned_table(spark):
+    # Made-up reviews.
+    reviews = [(i, dt.datetime(2026, 1, 1), "Ann", f"stay {i}", "neutral") for i in range(5)]
+    got = streams.streaming_review_fact_append(
+        spark, _partitioned_table(spark, "raw_reviews", reviews))
+    assert got.columns == ["review_id", "listing_id", "review_date", "reviewer_name", "review_text",
+                           "review_sentiment"]
+    assert sorted(r.review_text for r in got.collect()) == sorted(2 * [r[3] for r in reviews])
