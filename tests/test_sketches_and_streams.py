@@ -219,3 +219,12 @@ def test_review_fact_stream_from_a_partitioned_table(spark):
     assert got.columns == ["review_id", "listing_id", "review_date", "reviewer_name", "review_text",
                            "review_sentiment"]
     assert sorted(r.review_text for r in got.collect()) == sorted(2 * [r[3] for r in reviews])
+
+
+def test_freshness_stream_from_a_partitioned_table(spark):
+    day = dt.datetime(2026, 11, 30)
+    landing = _partitioned_table(spark, "shop_orders", [(1, 1, None, None, None, None, day, None)])
+    target = f"{landing}/latest"
+    jobs.freshness_stream(spark, landing, [("shop_orders", "loaded_at", 1, 2)], target,
+                          f"{landing}/checkpoint")
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("shop_orders", day)]
