@@ -9,6 +9,7 @@ import hashlib
 import os
 import re
 import textwrap
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -65,6 +66,24 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, corpus, ranks):
     assert byte_bpe.encode(docs.limit(0), ranks).count() == 0
 
 
+def test_tokens_of_a_long_unbroken_run_of_letters(ranks):
+    reference = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks,
+                                  special_tokens={})
+    letters = np.random.default_rng(1).choice(list("abcdefgh"), 100_000)
+    started = time.process_time()
+    for run in ("".join(letters), "a" * 50_001):
+        assert byte_bpe.encode_piece(run.encode(), ranks) == reference.encode_ordinary(run)
+    assert time.process_time() - started < 60  # minutes if the work grew with the square
+
+
+def test_tokenizing_starts_one_python_step(spark, ranks, monkeypatch):
+    plans = []
+    monkeypatch.setattr(byte_bpe, "stored", lambda df, label: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or df)
+    byte_bpe.encode(table(spark, ["one text"]), ranks)
+    assert plans[0].count("MapInArrow") == 1
+
+
 def test_exact_duplicates_equal_grouping_by_text(spark, corpus):
     docs = table(spark, ODD_TEXTS + ["x" * 300, "same start " * 30 + "a", "same start " * 30 + "b"])
     for frame in (docs, corpus):
