@@ -27,6 +27,8 @@ from sparkdq.llm import (
 from sparkdq.operators.components import connected_components
 from sparkdq.llm.license_texts import LICENSE_TEXTS
 
+from ..plans import plan_text
+
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "A b", "a  b \n c\t\n", "It's we'll  don't stop now\n",
@@ -303,3 +305,23 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
     assert left.count() == len(kept) == 4
     assert kept[one] == ((2 if drop is exact_dedup.drop_exact_duplicates else 1), "x")
     assert (kept[two], kept[three], kept[four]) == ((1, "x"), (3, "x"), (None, "x"))
+
+
+def test_only_texts_that_may_be_copies_are_moved(spark):
+    docs = spark.createDataFrame([(i, f"text {max(i, 10)}") for i in range(3000)],
+                                 "doc_id long, text string")
+    digests = docs.select("doc_id", exact_dedup.text_digest("text").alias("digest"))
+    listed = exact_dedup.with_listed_digest(digests, digests.filter("doc_id < 500")).filter("listed")
+    found = {r.doc_id for r in listed.collect()}
+    assert set(range(500)) <= found and len(found) < 510
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a corpus with many copies
+    try:
+        left = exact_dedup.drop_exact_duplicates(docs)
+        unlisted = re.split(r"\n   [:+]- ", plan_text(left, "simple"))[1]
+        assert "Scan" in unlisted and "hashpartitioning" not in unlisted
+        assert {r.doc_id for r in left.collect()} == set(range(10, 3000))
+    finally:
+        spark.conf.set(threshold, before)
