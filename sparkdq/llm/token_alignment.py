@@ -9,6 +9,9 @@ where a given number of steps leads, so that the merge falls into pieces of equa
 not depend on each other.  A whole slice of the corpus is one such merge, whatever the lengths
 of its texts; groups that run over the edge of a piece are put together afterwards.
 
+No token of either side goes on over the space in front of a word.  Words are therefore aligned
+by themselves, once for all their places in a slice, and texts put together from their words.
+
 How common a link is, is known only after all documents are read.  Slices therefore keep, for
 each distinct pair of token ids, the documents holding it.  Pairs are counted over the corpus,
 and the counts are joined back to the slices.
@@ -17,8 +20,10 @@ and the counts are joined back to the slices.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,34 +33,76 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from sparkdq.llm.byte_bpe import CHUNK
-from sparkdq.llm.sentence_pieces import SPACE, PieceEncoder, WordIds, slices
+from sparkdq.llm.sentence_pieces import SPACE, PieceEncoder, slices
 from sparkdq.sources.storage import stored
 
-
-def spelled(encode: Callable[[list[str]], list[list[int]]],
-            tokens: list[bytes]) -> Callable[[list[str]], list[list[int]]]:
-    """``encode`` without the tokens of words that they do not spell byte for byte.
-
-    The tokens of a text are then as long as the text exactly where they spell all of it.
-    """
-    def ids_of(words: list[str]) -> list[list[int]]:
-        found = encode(words)
-        for k, (word, ids) in enumerate(zip(words, found)):
-            word = word.encode()
-            if b"".join([tokens[i] for i in ids]) not in (word, b" " + word):
-                found[k] = []
-        return found
-
-    return ids_of
-
-
-def byte_level_encoder(tokenizer: str) -> Callable[[list[str]], list[list[int]]]:
-    """Ids of words by the tokenizer of a JSON file; special tokens are ordinary text."""
+_WORD_START = re.compile(rf"(?<=[^\s{SPACE}]) ")  # the space belongs to the word behind it
+# A word that ends like this, as only the last one of a text can, joins the space behind it.
+_OPEN_ENDS = {"", SPACE, *(c for c in map(chr, range(0x3001)) if c.isspace())}
+
+
+def _edges(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes, dtype="i8"))
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of every run, one run behind the other."""
+    edges = _edges(sizes)
+    return np.repeat(starts - edges[:-1], sizes) + np.arange(edges[-1])
+
+
+class WordTokens:
+    """Tokens of words with the space before them, by a function that encodes texts."""
+
+    def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes], together: int = 500):
+        self.encode, self.together = encode, together
+        self.sizes = np.array([len(token) for token in tokens], "i8")
+        self.starts, self.bytes = _edges(self.sizes)[:-1], np.frombuffer(b"".join(tokens), "u1")
+
+    def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, how many each has, and whether they spell it byte for byte.
+
+        Many words are encoded as one text, and the sizes of the tokens tell where each ends.
+        """
+        source, ids, counts = (" " + " ".join(words)).encode(), [], []
+        lengths = 1 + np.array([len(word.encode()) for word in words], "i8")
+        open_ends = [k for k, word in enumerate(words, 1) if word[-1:] in _OPEN_ENDS]
+        cuts = sorted({0, len(words), *range(0, len(words), self.together), *open_ends})
+        for start, end in zip(cuts, cuts[1:]):
+            found = np.array(self.encode(" " + " ".join(words[start:end])), "i4")
+            token_ends, word_ends = _edges(self.sizes[found]), _edges(lengths[start:end])
+            upto = np.searchsorted(token_ends, word_ends, "right") - 1
+            if np.array_equal(token_ends[upto], word_ends):
+                upto[0] = 0
+                ids.append(found)
+                counts.append(np.diff(upto))
+            else:  # a token that does not keep the bytes
+                each = [np.array(self.encode(" " + word), "i4") for word in words[start:end]]
+                ids += each
+                counts.append(np.array([len(e) for e in each]))
+        ids, counts = np.concatenate(ids), np.concatenate(counts)
+        made = self.bytes[_runs(self.starts[ids], self.sizes[ids])].tobytes()
+        ends = _edges(self.sizes[ids])[_edges(counts)]
+        spelled = np.diff(ends) == lengths
+        if not spelled.all() or made != source:
+            spelled = np.array([made[s:e] == b" " + word.encode() for word, s, e in
+                                zip(words, ends.tolist(), ends[1:].tolist())])
+        return ids, counts, spelled
+
+
+class _Numbers(dict):
+    """Numbers words from 0 in order of appearance."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def byte_level_encoder(tokenizer: str) -> Callable[[str], list[int]]:
+    """Ids of a text by the tokenizer of a JSON file; special tokens are ordinary text."""
     loaded = Tokenizer.from_str(tokenizer)
     loaded.encode_special_tokens = True
-    return lambda words: [found.ids for found in
-                          loaded.encode_batch_fast(words, add_special_tokens=False)]
+    return lambda text: loaded.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def byte_level_tokens(tokenizer: str) -> list[bytes]:
@@ -113,11 +160,11 @@ def overlaps(a: np.ndarray, b: np.ndarray,
     return tuple(np.concatenate(p) for p in zip(*parts))
 
 
-def _group_digests(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray],
-                   first: tuple[np.ndarray, np.ndarray], names: list[list[bytes]]) -> list[str]:
-    """SHA-256 of ``a1,a2|b1;a3|b2,b3`` for every text.
+def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray],
+                 first: list[np.ndarray], names: list[list[bytes]]) -> list[bytes]:
+    """``a1,a2|b1;a3|b2,b3;`` for every word.
 
-    ``groups`` holds each token's group, ``first`` where the tokens of each text begin.
+    ``groups`` holds each token's group, ``first`` where the tokens of each word begin.
     """
     n_names = len(names[0]) // 2
     last = [np.append(g[1:] != g[:-1], True) for g in groups]
@@ -128,8 +175,7 @@ def _group_digests(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray,
     written[np.arange(len(ids[1])) + before_b] = len(names[0]) + ids[1] + len(names[1]) // 2 * last[1]
     every = names[0] + names[1]
     texts, edges = [every[k] for k in written.tolist()], (first[0] + first[1]).tolist()
-    return [hashlib.sha256(b"".join(texts[s:e])[:-1]).hexdigest() if e > s else ""
-            for s, e in zip(edges, edges[1:])]
+    return [b"".join(texts[s:e]) for s, e in zip(edges, edges[1:])]
 
 
 def _pairs_of(pair: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -153,45 +199,65 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, count * 4, "zstd"), "<i4")
 
 
+def _align_words(words: list[str], sides: tuple[WordTokens, WordTokens], names: list[list[bytes]]
+                 ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, list[bytes]]:
+    """Which words both sides spell; by word the numbers of tokens of each side, groups and links;
+    the id pairs of all links, word by word; and the groups of each word as text."""
+    found = [side.of(words) for side in sides]
+    spelled = found[0][2] & found[1][2]
+    ids = [i[np.repeat(spelled, n)] for i, n, _ in found]
+    counts = [n * spelled for _, n, _ in found]
+    if not spelled.any():
+        nothing = np.zeros(len(words), "i8")
+        return spelled, [nothing] * 4, nothing[:0], [b""] * len(words)
+    ends = [np.cumsum(side.sizes[i]) for side, i in zip(sides, ids)]
+    left, right, shared = overlaps(*ends)
+    word = np.repeat(np.arange(len(words)), counts[0])[left]
+    group_ends = ends[0][left[shared]]
+    written = _group_texts(ids, [np.searchsorted(group_ends, e) for e in ends],
+                           [_edges(n) for n in counts], names)
+    return (spelled, [*counts, *(np.bincount(w, minlength=len(words)) for w in (word[shared], word))],
+            ids[0][left].astype("i8") << 32 | ids[1][right], written)
+
+
 def _align(batches: Iterator[pa.RecordBatch], tokenizer: str, model: bytes, id_type: pa.DataType,
            slice_chars: int) -> Iterator[pa.RecordBatch]:
     """Slices of documents with their alignment; links as documents by distinct pair."""
     tokens, pieces = (byte_level_tokens(tokenizer), piece_tokens(model)), PieceEncoder(model)
-    encoders = (WordIds(CHUNK.findall, spelled(byte_level_encoder(tokenizer), tokens[0])),
-                WordIds(pieces.split, spelled(pieces.encode, tokens[1])))
-    sizes = [np.array([len(t) for t in side], "i8") for side in tokens]
+    by_word = pieces.by_word  # else a text is one word
+    sides = (WordTokens(byte_level_encoder(tokenizer), tokens[0], 500 if by_word else 1),
+             WordTokens(lambda text: pieces.encode([text if by_word else text[1:]])[0], tokens[1],
+                        500 if by_word else 1))
     names = [[b"%d%s" % (k, mark) for mark in marks for k in range(len(side))]
              for side, marks in zip(tokens, ((b",", b"|"), (b",", b";")))]
     number = TaskContext.get().partitionId() << 32
     for docs, texts in _gather(batches, slice_chars):
-        packed = encoders[0].of([" " + text for text in texts]), encoders[1].of(texts)
-        kept = [[np.frombuffer(ids, "i4") for ids in side] for side in packed]
-        plain = [text != "" and all(size[ids].sum() == len(text.encode()) + 1
-                                    for size, ids in zip(sizes, pair))
-                 for text, pair in zip(texts, zip(*kept))]
-        kept = [[ids if same else ids[:0] for ids, same in zip(side, plain)] for side in kept]
-        counts = [np.array([len(ids) for ids in side]) for side in kept]
-        first = [np.append(0, np.cumsum(c)) for c in counts]
-        ids = [np.concatenate(side) for side in kept]
-        links = groups = np.zeros(len(texts), "i8")
+        known = _Numbers()
+        parts = [[] if text == "" else _WORD_START.split(text) if by_word else [text] for text in texts]
+        sizes = np.array([len(part) for part in parts])
+        words = np.fromiter(map(known.__getitem__, chain.from_iterable(parts)), "i4", sizes.sum())
+        n_a = n_b = groups = links = np.zeros(len(texts), "i8")
         pairs = n_docs = held = times = np.zeros(0, "i8")
         digests = [""] * len(texts)
-        if any(plain):
-            ends = [np.cumsum(size[i]) for size, i in zip(sizes, ids)]
-            left, right, shared = overlaps(*ends)
-            doc = np.searchsorted(first[0], left, "right") - 1
-            links = np.bincount(doc, minlength=len(texts))
-            groups = np.bincount(doc[shared], minlength=len(texts))
-            group_ends = ends[0][left[shared]]
-            digests = _group_digests(ids, tuple(np.searchsorted(group_ends, e) for e in ends),
-                                     first, names)
-            pairs, n_docs, held, times = _pairs_of(ids[0][left].astype("i8") << 32 | ids[1][right], doc)
+        if known:
+            spelled, per_word, word_pairs, written = _align_words(list(known), sides, names)
+            doc = np.repeat(np.arange(len(texts)), sizes)
+            plain = np.bincount(doc[~spelled[words]], minlength=len(texts)) == 0
+            words, doc, sizes = words[plain[doc]], doc[plain[doc]], sizes * plain
+            ends = _edges(sizes)
+            n_a, n_b, groups, links = (np.diff(_edges(c[words])[ends]) for c in per_word)
+            n_links = per_word[3]
+            at = _runs(_edges(n_links)[:-1][words], n_links[words])
+            pairs, n_docs, held, times = _pairs_of(word_pairs[at], np.repeat(doc, n_links[words]))
+            order, ends = words.tolist(), ends.tolist()
+            digests = [hashlib.sha256(b"".join(map(written.__getitem__, order[s:e]))[:-1]).hexdigest()
+                       if e > s else "" for s, e in zip(ends, ends[1:])]
         number += 1
         rows = pa.array(np.array([0, len(texts)], "i4"))
         yield pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.ListArray.from_arrays(rows, pa.array(docs, id_type)),
              *[pa.ListArray.from_arrays(rows, pa.array(column, kind)) for column, kind in (
-                 (counts[0], pa.int64()), (counts[1], pa.int64()), (groups, pa.int64()),
+                 (n_a, pa.int64()), (n_b, pa.int64()), (groups, pa.int64()),
                  (links, pa.int64()), (digests, pa.string()))],
              *[pa.ListArray.from_arrays(pa.array(np.array([0, len(pairs)], "i4")), pa.array(c, kind))
                for c, kind in ((pairs, pa.int64()), (n_docs, pa.int32()))],
@@ -239,7 +305,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, id_col: str = "doc_id",
-                 text_col: str = "text", slice_chars: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+                 text_col: str = "text", slice_chars: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
     """Align every text as a byte-level tokenizer (A) and a SentencePiece model (B) read it.
 
     ``tokenizer`` is the content of a tokenizer's JSON file.  A reads the text behind a space,

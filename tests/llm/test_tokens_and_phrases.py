@@ -136,6 +136,23 @@ def test_alignment_equals_all_overlapping_pairs(spark, texts, model):
     assert token_alignment.align_tokens(table(spark, []), json, model)[0].count() == 0
 
 
+def test_words_are_encoded_together_and_keep_their_own_tokens(model):
+    json = queries.tokenizer_file(queries.BYTE_TOKENIZER).decode()
+    words = [f"word{k}" for k in range(300)] + ["", "end\n", " two", "\n\n  x", "\u2581", "it's", "né", "\u3000"]
+    pieces = sentence_pieces.PieceEncoder(model)
+    for encode, tokens in (
+            (token_alignment.byte_level_encoder(json), token_alignment.byte_level_tokens(json)),
+            (lambda text: pieces.encode([text])[0], token_alignment.piece_tokens(model))):
+        texts = []
+        ids, counts, spelled = token_alignment.WordTokens(
+            lambda text: texts.append(text) or encode(text), tokens).of(words)
+        assert len(texts) < 20
+        ends = [0, *token_alignment.np.cumsum(counts).tolist()]
+        for word, start, end, same in zip(words, ends, ends[1:], spelled.tolist()):
+            assert ids[start:end].tolist() == encode(" " + word)
+            assert same == (b"".join(tokens[i] for i in ids[start:end]) == b" " + word.encode())
+
+
 @pytest.mark.parametrize("steps", [1, 2, 3, 7, 100])
 def test_merge_path_pieces_have_equal_work_and_keep_ties(steps):
     a, b = (token_alignment.np.array(x) for x in ([1, 2, 3, 10, 12, 20], [2, 3, 4, 5, 6, 12, 13, 20]))
