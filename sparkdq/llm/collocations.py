@@ -1,10 +1,10 @@
 """Collocations: phrases whose words stand together far more often than chance would put them.
 
-Counting every phrase of a corpus is out of proportion to what is wanted, so words come first,
-then pairs: a phrase is frequent only if all its words and neighbouring pairs are.  Slices of the
-corpus hold their words as numbers; after each count they learn which of their words or pairs
-are frequent overall, and only phrases made of those are counted in the end.  Nothing frequent
-is lost on the way.
+Counting every phrase of a corpus is out of proportion to what is wanted, so words and pairs of
+neighbours come first: a phrase is frequent only if all its words and pairs are.  Slices of the
+corpus hold their words as numbers.  Their words and pairs are counted by hash over all slices,
+each slice learns which of its own are frequent, and only phrases made of those are counted in
+the end.  Equal hashes can let a rare pair through, which costs time; nothing frequent is lost.
 
 Scoring needs the counts of what stands left and right of each cut through a phrase, and of the
 longer phrases around it.  The counts are kept as two streams, in prefix order and in suffix
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -27,7 +28,9 @@ from sparkdq.sources.storage import stored
 
 _BREAKS = ".,;:!?\n\x0b\x0c\r"  # no phrase goes on over these
 _WORD = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
-_SLICE_BITS, _PLACE_BITS = 20, 23  # of a word's number: slice within its task, word in the slice
+_SLICE_BITS = 20  # of a slice's number: its place within the task
+_PART_WORDS = 1 << 21  # words of text for each part of the hashes: what one task counts at once
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that tells a pair from its reverse
 
 
 class _Numbers(dict):
@@ -52,7 +55,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _number_words(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Slices of texts of one language: distinct words, their counts, and the text in numbers."""
+    """Slices of texts of one language: distinct words, the text in numbers, and its length."""
     task, done = TaskContext.get().partitionId(), 0
     slices: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
 
@@ -61,14 +64,13 @@ def _number_words(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterat
         for lang, (numbers, parts) in slices.items():
             codes, words = np.concatenate(parts), list(numbers)[len(_BREAKS):]
             done += 1
-            if done >> _SLICE_BITS or len(words) >> _PLACE_BITS:
-                raise ValueError("too many slices in a task or words in a slice")
-            counts = np.bincount(codes, minlength=len(words) + 1)[1:]
+            if done >> _SLICE_BITS:
+                raise ValueError("too many slices in a task")
             yield pa.RecordBatch.from_arrays(
                 [pa.array([task << _SLICE_BITS | done]), pa.array([lang]),
                  pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
-                 pa.array([counts.astype("i4")]), pa.array([_pack(codes)])],
-                ["slice", "lang", "words", "counts", "codes"])
+                 pa.array([_pack(codes)]), pa.array([np.count_nonzero(codes)])],
+                ["slice", "lang", "words", "codes", "n"])
         slices.clear()
 
     size = 0
@@ -85,33 +87,48 @@ def _number_words(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterat
     yield from rows()
 
 
-def _pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring words, their counts, and each place's pair (-1: none)."""
-    both = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-    pairs, places, counts = np.unique(codes[both].astype("i8") << 32 | codes[both + 1],
-                                      return_inverse=True, return_counts=True)
-    at = np.full(len(codes), -1, "i8")
-    at[both] = places
-    return pairs, counts, at
+def _word_hashes(lang: str, words: list[str]) -> np.ndarray:
+    """Hashes of a slice's words by their numbers; the same in every slice of a language."""
+    hashes = pd.util.hash_array(np.array([lang, *words], object), categorize=False)
+    hashes[1:] ^= hashes[0]
+    return hashes
 
 
-def _keep_frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices with their frequent words only, and the pairs of these."""
+def _pair_hashes(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return hashes[codes[:-1]] * _MIX + hashes[codes[1:]]
+
+
+def _deal_hashes(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """How often each word and pair is in a slice, by hash; ranges of hashes form the parts."""
     for batch in batches:
         for row in batch.to_pylist():
-            known = sorted((kept["place"], kept["id"]) for kept in row["kept"])
-            renamed = np.zeros(len(row["words"]) + 1, "i4")
-            renamed[[place + 1 for place, _ in known]] = np.arange(1, len(known) + 1)
-            codes = renamed[_unpack(row["codes"])]
-            codes = codes[np.append(True, (codes[1:] > 0) | (codes[:-1] > 0))]  # one gap is enough
-            pairs, counts, _ = _pairs(codes)
-            ids = np.array([0, *(number for _, number in known)], "i8")
+            codes = _unpack(row["codes"])
+            words, word = _word_hashes(row["lang"], row["words"]), codes > 0
+            hashes, counts = np.unique(
+                np.append(words[codes[word]], _pair_hashes(words, codes)[word[:-1] & word[1:]]),
+                return_counts=True)
+            part, starts = np.unique((hashes >> 32) * np.uint64(parts) >> 32, return_index=True)
+            ends = pa.array(np.append(starts, len(hashes)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["slice"]]), pa.array([row["lang"]]),
-                 pa.array([[row["words"][place] for place, _ in known]], pa.list_(pa.string())),
-                 pa.array([_pack(codes)]), pa.array([ids[pairs >> 32]]),
-                 pa.array([ids[pairs & 0xFFFFFFFF]]), pa.array([counts.astype("i4")])],
-                ["slice", "lang", "words", "codes", "first", "second", "counts"])
+                [pa.array(part.astype("i4")), pa.array([row["slice"]] * len(part), pa.int64()),
+                 pa.ListArray.from_arrays(ends, hashes.astype("u4").view("i4")),
+                 pa.ListArray.from_arrays(ends, counts.astype("i4"))],
+                ["part", "slice", "hashes", "counts"])
+
+
+def _frequent_hashes(part: pa.Table, min_count: int) -> pa.Table:
+    """The hashes of a part that reach ``min_count`` over all slices, for each slice with them."""
+    hashes, counts = (part[name].combine_chunks() for name in ("hashes", "counts"))
+    found = pd.DataFrame({"hash": hashes.flatten(), "n": counts.flatten().cast("int64")})
+    frequent = (found.groupby("hash")["n"].transform("sum") >= min_count).to_numpy()
+    ends = np.append(0, np.cumsum(hashes.value_lengths()))
+    kept = np.append(0, np.cumsum(frequent))[ends]
+    return pa.table({"slice": part["slice"], "kept": pa.ListArray.from_arrays(
+        pa.array(kept, pa.int32()), found["hash"].to_numpy()[frequent])})
+
+
+def _among(hashes: np.ndarray, kept: list[int]) -> np.ndarray:
+    return pd.Series(hashes.astype("u4").view("i4")).isin(np.array(kept, "i4")).to_numpy(copy=True)
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
@@ -119,15 +136,15 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterat
     for batch in batches:
         for row in batch.to_pylist():
             codes, words = _unpack(row["codes"]), np.array(["", *row["words"]], object)
-            pairs, _, pair_at = _pairs(codes)
-            frequent = np.zeros(len(pairs) + 1, bool)  # the last one stands for no pair
-            frequent[row["kept"] or []] = True
-            frequent[-1] = False
-            goes_on = frequent[pair_at]  # from this place to the next
-            places = np.flatnonzero(codes)
-            counts = np.bincount(codes, minlength=len(words))[1:]
-            phrases, texts, at = codes, words, places
-            yield _phrase_rows(row["lang"], words[1:], counts)
+            hashes = _word_hashes(row["lang"], row["words"])
+            frequent = _among(hashes, row["kept"])
+            frequent[0] = False  # breaks
+            word = frequent[codes]
+            goes_on = np.append(  # from this place to the next
+                word[:-1] & word[1:] & _among(_pair_hashes(hashes, codes), row["kept"]), False)
+            counts = np.bincount(codes, minlength=len(words))
+            yield _phrase_rows(row["lang"], words[frequent], counts[frequent])
+            phrases, texts, at = codes, words, np.flatnonzero(word)
             for length in range(2, most_words + 1):
                 at = at[goes_on[at + length - 2]]
                 if not len(at):
@@ -156,32 +173,18 @@ def count_phrases(docs: DataFrame, min_count: int = 100, most_words: int = 5,
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     slices = stored(texts.mapInArrow(
         partial(_number_words, slice_bytes=slice_bytes),
-        "slice bigint, lang string, words array<string>, counts array<int>, codes binary"),
-        "phrase-words")
-    totals = slices.groupBy("lang").agg(
-        F.sum(F.expr("aggregate(counts, 0L, (total, n) -> total + n)")).alias("n"))
-
-    words = slices.select("slice", "lang", F.posexplode(F.arrays_zip("words", "counts"))
-                          .alias("place", "word"))
-    same_word = Window.partitionBy("lang", "word.words")
-    number = F.shiftleft("slice", _PLACE_BITS).bitwiseOR(F.col("place"))
-    frequent = (words.select("slice", "place", F.sum("word.counts").over(same_word).alias("total"),
-                             F.min(number).over(same_word).alias("id"))
-                .filter(F.col("total") >= min_count)
-                .groupBy("slice").agg(F.collect_list(F.struct("place", "id")).alias("kept")))
-    slices = stored(slices.drop("counts").join(frequent, "slice").mapInArrow(
-        _keep_frequent_words, "slice bigint, lang string, words array<string>, codes binary, "
-        "first array<bigint>, second array<bigint>, counts array<int>"), "phrase-pairs")
-
-    pairs = slices.select("slice", F.posexplode(F.arrays_zip("first", "second", "counts"))
-                          .alias("place", "pair"))
-    same_pair = Window.partitionBy("pair.first", "pair.second")
-    frequent = (pairs.select("slice", "place", F.sum("pair.counts").over(same_pair).alias("total"))
-                .filter(F.col("total") >= min_count)
-                .groupBy("slice").agg(F.collect_list("place").alias("kept")))
-    counted = (slices.select("slice", "lang", "words", "codes").join(frequent, "slice", "left")
-               .mapInArrow(partial(_count_phrases, most_words=most_words),
-                           "lang string, phrase string, n bigint"))
+        "slice bigint, lang string, words array<string>, codes binary, n bigint"), "phrase-words")
+    totals = slices.groupBy("lang").agg(F.sum("n").alias("n"))
+
+    parts = 1 + (slices.agg(F.sum("n")).first()[0] or 0) // _PART_WORDS
+    slices = slices.drop("n")
+    frequent = (slices.mapInArrow(partial(_deal_hashes, parts=parts),
+                                  "part int, slice bigint, hashes array<int>, counts array<int>")
+                .groupBy("part").applyInArrow(lambda part: _frequent_hashes(part, min_count),
+                                              "slice bigint, kept array<int>")
+                .groupBy("slice").agg(F.flatten(F.collect_list("kept")).alias("kept")))
+    counted = slices.join(frequent, "slice").mapInArrow(
+        partial(_count_phrases, most_words=most_words), "lang string, phrase string, n bigint")
     return (stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
                    .filter(F.col("f") >= min_count), "phrase-counts"), totals)
 

@@ -10,6 +10,9 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from sentencepiece import (
     SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2,
@@ -18,6 +21,8 @@ from tokenizers import Tokenizer
 
 from sparkdq.llm import collocations, queries, sentence_pieces, token_alignment
 
+from ..plans import plan_tree
+
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, ids string, slice string"
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "A b", "a  b \n c\t\n", " It's we'll  don't stop\n", "▁ ▁x ▁",
@@ -200,3 +205,44 @@ def test_collocations_equal_brute_force(spark, sf_dir, covered):
         covered_percent=covered, slice_bytes=20_000).collect()
     assert sorted(map(tuple, found)) == expected and len(expected) > 60
     assert collocations.top_phrases(table(spark, [])).count() == 0
+
+
+def test_rare_words_and_pairs_are_found_by_hash_over_all_slices():
+    slices = pa.RecordBatch.from_pylist([
+        {"slice": number, "lang": lang, "words": words, "codes": collocations._pack(np.array(codes))}
+        for number, lang, words, codes in [(1, "en", ["a", "b", "c"], [1, 2, 3, 0]),
+                                           (2, "en", ["b", "a"], [2, 1, 0, 2, 1, 0]),
+                                           (3, "de", ["a", "b"], [1, 2, 0])]])
+    for parts in (1, 4):
+        dealt = pa.Table.from_batches(collocations._deal_hashes([slices], parts))
+        assert len(dealt) <= 3 * parts and set(dealt["part"].to_pylist()) <= set(range(parts))
+        kept, every = defaultdict(list), defaultdict(list)
+        for part in range(parts):
+            rows = dealt.filter(pc.equal(dealt["part"], part))
+            for found, min_count in ((kept, 3), (every, 1)):
+                for row in collocations._frequent_hashes(rows, min_count).to_pylist():
+                    found[row["slice"]] += row["kept"]
+        assert {k: len(v) for k, v in kept.items()} == {1: 3, 2: 3, 3: 0}  # a, b and "a b"
+        assert {k: len(v) for k, v in every.items()} == {1: 5, 2: 3, 3: 3}
+
+        def phrases(hashes):  # of at least 3 occurrences
+            rows = [{**row, "kept": hashes[row["slice"]]} for row in slices.to_pylist()]
+            counts = Counter()
+            for batch in collocations._count_phrases([pa.RecordBatch.from_pylist(rows)], 5):
+                for row in batch.to_pylist():
+                    counts[row["lang"], row["phrase"]] += row["n"]
+            return {phrase: n for phrase, n in counts.items() if n >= 3}
+        # A rare hash let through by an equal frequent one changes no count.
+        assert phrases(kept) == phrases(every) == {("en", p): 3 for p in ("a", "b", "a b")}
+
+
+def test_pairs_are_not_moved_one_by_one(spark, monkeypatch):
+    plans, stored = [], collocations.stored
+
+    def planned(df, label):
+        plans.append(plan_tree(df))
+        return stored(df, label)
+
+    monkeypatch.setattr(collocations, "stored", planned)
+    collocations.count_phrases(table(spark, ODD_TEXTS), min_count=5)
+    assert plans and not any("Generate" in plan or "Window" in plan for plan in plans)
