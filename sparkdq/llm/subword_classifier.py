op9_quality_classifier: score new words in batches and hash shared n-grams once

Symptom: Scoring documents took 770 seconds of Python CPU for each GB, nearly all of the query's time.
Evidence: In a profile of 16,000 documents, three quarters of the time went into the million distinct words: each hashed all its character n-grams again and made small arrays of its own.
Fix: Hashes of n-grams are remembered, as words share them, and the numbers of new words are added up together, thousands at a time. They stay in one array instead of a list of tuples that was converted for every batch. Scores are equal to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 820 -> 431 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 61 -> 29 s, peak JVM execution memory of a task 6 -> 6 MB; at 6 GB of input CPU 6552 -> 3365 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 160 -> 77 s, peak JVM execution memory of a task 58 -> 58 MB; with hot keys, at 0.6 GB of input CPU 327 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 5 -> 5 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from zlib import crc32
 
 import numpy as np
@@ -24,14 +25,26 @@ BUCKETS = 1 << 16
 _PAIR = 0x9E3779B1  # odd multiplier that mixes the hashes of neighbouring words
 _SAME = 0  # bucket of a pair of equal words
 _WORDS_KEPT = 500_000
+_WORDS_AT_ONCE = 10_000
 
 
-@lru_cache(maxsize=_WORDS_KEPT)
-def _word_buckets(word: str, ngram: int) -> np.ndarray:
+def _bucket(part: str) -> int:
+    return crc32(part.encode("utf-8", "replace")) % BUCKETS
+
+
+_ngram_bucket = lru_cache(maxsize=BUCKETS)(_bucket)  # words are many, but share their n-grams
+
+
+def _part_buckets(word: str, ngram: int) -> list[int]:
     """Buckets of a word and of its character n-grams, with marks at its ends."""
     marked = f"<{word}>"
-    parts = [marked, *(marked[i:i + ngram] for i in range(len(marked) - ngram + 1))]
-    return np.array([crc32(p.encode("utf-8", "replace")) % BUCKETS for p in parts], np.int32)
+    return [_bucket(marked), *[_ngram_bucket(marked[i:i + ngram])
+                               for i in range(len(marked) - ngram + 1)]]
+
+
+@lru_cache(maxsize=_WORDS_KEPT)
+def _word_buckets(word: str, ngram: int) -> np.ndarray:
+    return np.array(_part_buckets(word, ngram), np.int32)
 
 
 def _pair_buckets(words: np.ndarray) -> np.ndarray:
@@ -106,26 +119,34 @@ class _Scorer:
 
     def __init__(self, model: np.ndarray, ngram: int):
         self.model, self.ngram = model.astype(np.float64), ngram
+        self._forget()
+
+    def _forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.rows: list[tuple] = []
+        self.rows = np.empty((0, 2 + self.model.shape[1]))
 
-    def _place(self, word: str) -> int:
-        place = self.places[word] = len(self.rows)
-        buckets = _word_buckets(word, self.ngram)
-        self.rows.append((buckets[0], len(buckets), *self.model[buckets].sum(axis=0)))
-        return place
+    def _word_rows(self, words: list[str]) -> np.ndarray:
+        """Per word: its own bucket, its number of buckets, and their numbers in the model added up."""
+        parts = [_part_buckets(word, self.ngram) for word in words]
+        sizes = np.array([len(p) for p in parts])
+        buckets = np.fromiter(chain.from_iterable(parts), np.int32, sizes.sum())
+        word = np.repeat(np.arange(len(words)), sizes)
+        sums = [np.bincount(word, numbers[buckets]) for numbers in self.model.T]
+        return np.column_stack([buckets[np.cumsum(sizes) - sizes], sizes, *sums])
 
     def chances(self, texts: pd.Series) -> np.ndarray:
         if len(self.rows) > _WORDS_KEPT:
-            self.places, self.rows = {}, []
-        get, add = self.places.get, self._place
-        documents = [[p if (p := get(w)) is not None else add(w) for w in (t or "").split()]
+            self._forget()
+        places, place = self.places, self.places.setdefault
+        documents = [np.array([place(w, len(places)) for w in (t or "").split()], np.int32)
                      for t in texts]
-        table = np.array(self.rows or [(0, 0, *self.model[0])], np.float64)
+        new = list(islice(places, len(self.rows), None))
+        self.rows = np.concatenate([self.rows, *(
+            self._word_rows(new[i:i + _WORDS_AT_ONCE]) for i in range(0, len(new), _WORDS_AT_ONCE))])
         scores = np.zeros((len(documents), self.model.shape[1]))
-        for row, places in enumerate(documents):
-            if places:
-                words = table[places]
+        for row, found in enumerate(documents):
+            if len(found):
+                words = self.rows[found]
                 pairs = _pair_buckets(words[:, 0].astype(np.int64))
                 total = words[:, 2:].sum(axis=0) + self.model[pairs].sum(axis=0)
                 scores[row] = total / (words[:, 1].sum() + len(pairs))

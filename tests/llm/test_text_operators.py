@@ -6,10 +6,12 @@ Texts are made up for the tests; references are brute-force versions.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import textwrap
 import time
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -239,6 +241,28 @@ def test_scores_equal_the_sum_over_buckets():
         assert np.allclose(chances, np.exp(score) / np.exp(score).sum())
 
 
+def test_scores_do_not_depend_on_the_words_seen_before(monkeypatch):
+    model = np.random.default_rng(0).normal(size=(subword_classifier.BUCKETS, 3)).astype(np.float32)
+    texts = pd.Series(ODD_TEXTS + ["a b A b", "a", "tré s"])
+    alone = [subword_classifier._Scorer(model, 3).chances(texts[i:i + 1])[0] for i in range(len(texts))]
+    together = subword_classifier._Scorer(model, 3)
+    for _ in range(2):
+        assert (together.chances(texts) == alone).all()
+    assert together.chances(texts[:0]).shape == (0, 3)
+    monkeypatch.setattr(subword_classifier, "_WORDS_KEPT", 3)  # forgets all words each time
+    monkeypatch.setattr(subword_classifier, "_WORDS_AT_ONCE", 2)
+    assert (together.chances(texts) == alone).all() and (together.chances(texts) == alone).all()
+
+
+def test_ngrams_shared_by_words_are_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(subword_classifier, "crc32", lambda part: hashed.append(part) or zlib.crc32(part))
+    words = ["".join(letters) for letters in itertools.product("xyz", repeat=6)]
+    model = np.zeros((subword_classifier.BUCKETS, 2), np.float32)
+    subword_classifier._Scorer(model, 3).chances(pd.Series([" ".join(words)]))
+    assert len(words) <= len(hashed) <= len(words) + 3 ** 3 + 2 * 3 ** 2  # inside, and at both ends
+
+
 def test_licences_are_found_in_any_layout(spark):
     mit = next(t for i, t in LICENSE_TEXTS if i == "MIT")
     other_layout = "Copyright (c) 2020 Somebody\n" + mit.upper().replace(" ", "\n", 40).replace(",", "")
