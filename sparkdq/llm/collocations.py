@@ -13,9 +13,9 @@ order, and joined by merging sorted streams.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -26,21 +26,27 @@ from pyspark.sql import functions as F
 
 from sparkdq.sources.storage import stored
 
-_BREAKS = ".,;:!?\n\x0b\x0c\r"  # no phrase goes on over these
-_WORD = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
+_BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes on over these
+_PLAIN = bytes.maketrans(_BREAKS + ascii_uppercase.encode(),  # one mark for all breaks
+                         b"." * len(_BREAKS) + ascii_lowercase.encode())
 _SLICE_BITS = 20  # of a slice's number: its place within the task
 _PART_WORDS = 1 << 21  # words of text for each part of the hashes: what one task counts at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that tells a pair from its reverse
 
 
+def _words(text: bytes) -> list[bytes]:
+    """Words with A-Z lowered, and ``.`` for each break."""
+    return text.translate(_PLAIN).replace(b".", b" . ").split()
+
+
 class _Numbers(dict):
     """Numbers words from 1 in order of appearance; breaks are 0."""
 
     def __init__(self):
-        super().__init__({mark.encode(): 0 for mark in _BREAKS})
+        super().__init__({b".": 0})
 
     def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self) - len(_BREAKS) + 1
+        number = self[word] = len(self)
         return number
 
 
@@ -62,7 +68,7 @@ def _number_words(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterat
     def rows() -> Iterator[pa.RecordBatch]:
         nonlocal done
         for lang, (numbers, parts) in slices.items():
-            codes, words = np.concatenate(parts), list(numbers)[len(_BREAKS):]
+            codes, words = np.concatenate(parts), list(numbers)[1:]
             done += 1
             if done >> _SLICE_BITS:
                 raise ValueError("too many slices in a task")
@@ -77,7 +83,7 @@ def _number_words(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterat
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
             numbers, parts = slices.setdefault(lang.as_py(), (_Numbers(), []))
-            words = _WORD.findall(text.as_py().lower())  # bytes: lowers A-Z only
+            words = _words(text.as_py())
             parts.append(np.fromiter(map(numbers.__getitem__, words), "i4", len(words)))
             parts.append(np.zeros(1, "i4"))
             size += len(text.as_py()) + 1

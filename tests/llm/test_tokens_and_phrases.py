@@ -207,6 +207,14 @@ def test_collocations_equal_brute_force(spark, sf_dir, covered):
     assert collocations.top_phrases(table(spark, [])).count() == 0
 
 
+def test_words_end_at_blanks_and_breaks_only():
+    marks = "".join(map(chr, range(256))) + "\u2003\u3000é"
+    for text in [*ODD_TEXTS[1:], "", marks, "".join(f"A{mark}b {mark}" for mark in marks)]:
+        expected = re.findall(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]", text.encode().lower())
+        expected = [b"." if re.fullmatch(rb"[.,;:!?\n-\r]", word) else word for word in expected]
+        assert collocations._words(text.encode()) == expected
+
+
 def test_rare_words_and_pairs_are_found_by_hash_over_all_slices():
     slices = pa.RecordBatch.from_pylist([
         {"slice": number, "lang": lang, "words": words, "codes": collocations._pack(np.array(codes))}
